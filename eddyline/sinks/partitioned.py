@@ -10,6 +10,7 @@ watermark pass through the driver; the rows stay on the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,15 @@ class MinuteLanding:
         self.create_table()
         marker = f"{self.state_path}/batch_id={batch_id}"
         if not exists(self.spark, f"{marker}/_SUCCESS"):
-            data_cols = [f.name for f in self.schema.fields]
+            data_cols = [f.name for f in self.schema.fields] + list(PARTITION_COLUMNS)
+            # One file per partition per task: the rows are hashed on the partition values
+            # into an explicit number of write tasks (several per core), which adaptive
+            # execution does not coalesce, so many small minute partitions are written in
+            # parallel rather than by a single task.
+            tasks = self.spark.sparkContext.defaultParallelism * 4
             (
                 rows.select(*data_cols)
-                .repartition(*PARTITION_COLUMNS)
+                .repartition(tasks, *PARTITION_COLUMNS)
                 .write.mode("append")
                 .partitionBy(*PARTITION_COLUMNS)
                 .parquet(self.path)
@@ -92,15 +98,23 @@ class MinuteLanding:
         due = F.lit(wm) > start + F.make_dt_interval(secs=F.lit(self.commit_delay_s))
         return parts.where(due).select(*PARTITION_COLUMNS, "last_batch")
 
-    def commit_due(self) -> list[tuple]:
-        """Register and mark every due partition not yet committed since its last landing."""
-        due = self.due_partitions().collect()
-        commits_path = f"{self.state_path}/commits"
-        pending = []
-        for r in due:
-            done = f"{commits_path}/{r.dt}_{r.hr}_{r.mi}_{r.last_batch}"
-            if not exists(self.spark, done):
-                pending.append((r.dt, r.hr, r.mi, done))
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_landing_commits"
+
+    def commit_due(self, batch_id: int | None = None) -> list[tuple]:
+        """Register and mark every due partition not committed since it last received rows.
+
+        Pending partitions come from an anti join of the due list with the commit records, so
+        only partition names reach the driver. Registration is one catalog statement per 500
+        partitions; markers are created by a few threads; the commit records are appended as
+        one small table per round.
+        """
+        due = self.due_partitions()
+        if exists(self.spark, self.commits_path):
+            done = self.spark.read.parquet(self.commits_path).select(*PARTITION_COLUMNS, "last_batch")
+            due = due.join(done, [*PARTITION_COLUMNS, "last_batch"], "left_anti")
+        pending = [(r.dt, r.hr, r.mi, r.last_batch) for r in due.collect()]
         if not pending:
             return []
         for chunk_start in range(0, len(pending), 500):
@@ -109,9 +123,14 @@ class MinuteLanding:
                 f"PARTITION (dt='{dt}', hr='{hr}', mi='{mi}')" for dt, hr, mi, _ in chunk
             )
             self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {specs}")
-        for dt, hr, mi, done in pending:
-            touch(self.spark, f"{self.path}/dt={dt}/hr={hr}/mi={mi}/_SUCCESS")
-            touch(self.spark, done)
+        markers = [f"{self.path}/dt={dt}/hr={hr}/mi={mi}/_SUCCESS" for dt, hr, mi, _ in pending]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda m: touch(self.spark, m), markers))
+        round_id = max(b for *_, b in pending)
+        records = self.spark.createDataFrame(
+            pending, "dt string, hr string, mi string, last_batch bigint"
+        )
+        records.write.mode("append").parquet(f"{self.commits_path}/round={round_id}")
         return [(dt, hr, mi) for dt, hr, mi, _ in pending]
 
     def landed(self) -> DataFrame:

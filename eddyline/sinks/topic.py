@@ -21,7 +21,8 @@ def json_value(cols: Sequence[str]) -> Column:
 def as_messages(rows: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
     """Kafka writer columns: binary ``key`` (null unless given) and binary ``value``."""
     key_col = key.cast("binary") if key is not None else F.lit(None).cast("binary")
-    return rows.select(key_col.alias("key"), value.cast("binary").alias("value"), "*")
+    rest = [c for c in rows.columns if c not in ("key", "value")]
+    return rows.select(key_col.alias("key"), value.cast("binary").alias("value"), *rest)
 
 
 def upsert_messages(changes: DataFrame, cols: Sequence[str], op_col: str = "_op") -> DataFrame:

@@ -97,7 +97,7 @@ def decode_json_objects(messages: DataFrame, topic: str, text_schema: StructType
     """
     schema = text_schema
     if "_corrupt_record" not in schema.fieldNames():
-        schema = StructType(schema.fields).add("_corrupt_record", "string")
+        schema = StructType(list(schema.fields)).add("_corrupt_record", "string")
     parsed = select_topic(messages, topic).withColumn(
         "j", F.from_json("text", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
     )
@@ -130,7 +130,7 @@ def decode_behavior_json(messages: DataFrame, topic: str = "user_behavior") -> D
 
 
 def decode_csv_fields(
-    messages: DataFrame, topic: str, names: list[str], delimiter: str = ","
+    messages: DataFrame, topic: str, names: list[str], delimiter: str = ",", keep: list[str] | None = None
 ) -> Decoded:
     """Integer CSV messages split by position into ``names``, spaces around fields trimmed.
 
@@ -145,27 +145,30 @@ def decode_csv_fields(
     for v in values:
         good = good & v.isNotNull()
     typed = rows.select("*", *[v.alias(n) for v, n in zip(values, names)])
-    ok = typed.where(good).select("partition", "offset", *names)
+    ok = typed.where(good).select("partition", "offset", *names, *(keep or []))
     return Decoded(ok, _quarantine(typed, ~good))
 
 
 def decode_timed_csv(
-    messages: DataFrame, topic: str, names: list[str], watermark: str = "5 seconds"
+    messages: DataFrame, topic: str, names: list[str], watermark: str = "5 seconds", keep: list[str] | None = None
 ) -> Decoded:
-    """CSV events whose last field is epoch seconds; adds ``event_time`` with a watermark."""
-    decoded = decode_csv_fields(messages, topic, names)
+    """CSV events whose last field is epoch seconds; adds ``event_time`` with a watermark.
+
+    ``keep`` carries message columns (such as the append ``timestamp``) into the rows.
+    """
+    decoded = decode_csv_fields(messages, topic, names, keep=keep)
     rows = decoded.rows.withColumn("event_time", epoch_seconds_to_timestamp(F.col(names[-1])))
     return Decoded(rows.withWatermark("event_time", watermark), decoded.quarantine)
 
 
-def decode_orders_csv(messages: DataFrame, topic: str = "order_csv") -> Decoded:
+def decode_orders_csv(messages: DataFrame, topic: str = "order_csv", keep: list[str] | None = None) -> Decoded:
     """Order events ``user_id,order_id,ts`` with event time and a 5 s watermark."""
-    return decode_timed_csv(messages, topic, ["user_id", "order_id", "ts"])
+    return decode_timed_csv(messages, topic, ["user_id", "order_id", "ts"], keep=keep)
 
 
-def decode_order_items_csv(messages: DataFrame, topic: str = "order_item_csv") -> Decoded:
+def decode_order_items_csv(messages: DataFrame, topic: str = "order_item_csv", keep: list[str] | None = None) -> Decoded:
     """Order-item events ``order_id,item_id,ts`` with event time and a 5 s watermark."""
-    return decode_timed_csv(messages, topic, ["order_id", "item_id", "ts"])
+    return decode_timed_csv(messages, topic, ["order_id", "item_id", "ts"], keep=keep)
 
 
 def decode_nested_change(messages: DataFrame, topic: str = "table_change") -> Decoded:
