@@ -344,3 +344,158 @@ def user_latest_document_upsert(
     body_schema = "user_id bigint, item_id bigint, behavior string, category_id bigint, ts bigint"
     parsed = docs.select("doc_id", F.from_json("body", body_schema).alias("b"))
     return parsed.select("doc_id", *[F.col(f"b.{c}").alias(c) for c in DOCUMENT_FIELDS])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what several jobs return, over the feeds registered as views under
+# their own names. The tests run them in DuckDB and compare with the Spark jobs.
+
+CURRENT_LABELS_CTE = """
+current_labels AS (
+    SELECT * FROM behavior_dim
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY update_time DESC) = 1
+)"""
+
+DISTINCT_USERS_PER_BEHAVIOR_SQL = f"""
+WITH {CURRENT_LABELS_CTE},
+counts AS (
+    SELECT behavior, count(DISTINCT user_id) AS count_unique_user
+    FROM user_behavior GROUP BY behavior
+)
+SELECT l.c_name AS behavior, c.count_unique_user, c.behavior AS e_name
+FROM counts c LEFT JOIN current_labels l ON c.behavior = l.e_name
+"""
+
+DISTINCT_USERS_PER_DAY_SQL = r"""
+WITH cleaned AS (
+    SELECT CAST(make_timestamp(ts * 1000000) AS DATE) AS day,
+           lower(regexp_replace(behavior, '^\s+|\s+$', '', 'g')) AS code,
+           user_id
+    FROM user_behavior
+    WHERE ts IS NOT NULL AND ts <= 253402300799
+)
+SELECT day, code, count(DISTINCT user_id) AS count_unique_user
+FROM cleaned WHERE code IS NOT NULL AND code <> ''
+GROUP BY day, code
+"""
+
+BEHAVIOR_COUNT_CHANGES_SQL = """
+WITH snap AS (
+    SELECT behavior,
+           count(DISTINCT CASE WHEN ts < 1772625600 THEN user_id END) AS a,
+           max(CASE WHEN ts < 1772625600 THEN 1 ELSE 0 END) AS in_a,
+           count(DISTINCT user_id) AS b
+    FROM user_behavior GROUP BY behavior
+)
+SELECT '+I' AS op, behavior, b AS count_unique_user FROM snap WHERE in_a = 0
+UNION ALL SELECT '-U', behavior, a FROM snap WHERE in_a = 1 AND a <> b
+UNION ALL SELECT '+U', behavior, b FROM snap WHERE in_a = 1 AND a <> b
+"""
+
+BEHAVIOR_FILE_INGEST_SQL = """
+SELECT event_seq, user_id, item_id, behavior, category_id,
+       CASE WHEN ts <= 253402300799 THEN make_timestamp(ts * 1000000) END AS ts
+FROM user_behavior
+"""
+
+LABEL_LOOKUP_SQL = f"""
+WITH {CURRENT_LABELS_CTE}
+SELECT e.event_seq, e.user_id, e.item_id, e.category_id, e.behavior, e.ts, l.c_name
+FROM user_behavior e LEFT JOIN current_labels l ON e.behavior = l.e_name
+"""
+
+LABEL_AS_OF_EVENT_TIME_SQL = """
+WITH versions AS (
+    SELECT e_name, c_name, update_time AS valid_from,
+           lead(update_time) OVER (PARTITION BY id ORDER BY update_time) AS valid_to
+    FROM behavior_dim
+)
+SELECT e.event_seq, e.user_id, e.item_id, e.category_id, e.behavior, e.ts, v.c_name
+FROM user_behavior e LEFT JOIN versions v
+  ON e.behavior = v.e_name
+ AND v.valid_from <= to_timestamp(e.ts)
+ AND (v.valid_to IS NULL OR to_timestamp(e.ts) < v.valid_to)
+"""
+
+CATEGORY_LOOKUP_CTE = """
+probed AS (
+    SELECT e.event_seq, e.user_id, e.category_id,
+           CAST(e.category_id AS VARCHAR) AS probe_key,
+           CASE WHEN k.key IS NOT NULL THEN k.key
+                WHEN e.category_id IS NOT NULL THEN CAST(e.category_id AS VARCHAR) END AS kv_key,
+           CASE WHEN k.key IS NOT NULL THEN k.value
+                WHEN e.category_id IS NOT NULL THEN '' END AS kv_value
+    FROM user_behavior e LEFT JOIN kv_store k ON CAST(e.category_id AS VARCHAR) = k.key
+)"""
+
+CATEGORY_KV_LOOKUP_SQL = f"""
+WITH {CATEGORY_LOOKUP_CTE}
+SELECT event_seq, category_id, probe_key, kv_key, kv_value FROM probed
+"""
+
+CATEGORY_NAME_EVENT_COUNTS_SQL = f"""
+WITH {CATEGORY_LOOKUP_CTE}
+SELECT kv_value AS category_name, count(*) AS events, count(DISTINCT user_id) AS distinct_users
+FROM probed GROUP BY kv_value
+"""
+
+REDELIVERY_DEDUP_SQL = "SELECT DISTINCT * FROM user_behavior"
+
+FIRST_ROW_PER_USER_SQL = """
+SELECT * FROM user_behavior
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_seq) = 1
+"""
+
+LAST_ROW_PER_USER_SQL = """
+SELECT * FROM user_behavior
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_seq DESC) = 1
+"""
+
+FIRST_VALUES_PER_USER_SQL = """
+SELECT user_id,
+       arg_min(item_id, event_seq) FILTER (WHERE item_id IS NOT NULL) AS item_id,
+       arg_min(behavior, event_seq) FILTER (WHERE behavior IS NOT NULL) AS behavior,
+       arg_min(category_id, event_seq) FILTER (WHERE category_id IS NOT NULL) AS category_id,
+       arg_min(ts, event_seq) FILTER (WHERE ts IS NOT NULL) AS ts
+FROM user_behavior GROUP BY user_id
+"""
+
+LAST_VALUES_PER_USER_SQL = """
+SELECT user_id,
+       arg_max(item_id, event_seq) FILTER (WHERE item_id IS NOT NULL) AS item_id,
+       arg_max(behavior, event_seq) FILTER (WHERE behavior IS NOT NULL) AS behavior,
+       arg_max(category_id, event_seq) FILTER (WHERE category_id IS NOT NULL) AS category_id,
+       arg_max(ts, event_seq) FILTER (WHERE ts IS NOT NULL) AS ts
+FROM user_behavior GROUP BY user_id
+"""
+
+TAGGED_USERS_SQL = """
+WITH keyed AS (
+    SELECT *, coalesce(CAST(user_id AS VARCHAR), '') AS rowkey,
+           row_number() OVER (PARTITION BY coalesce(CAST(user_id AS VARCHAR), '') ORDER BY event_seq) AS rn
+    FROM user_behavior
+)
+SELECT event_seq, user_id, item_id, category_id, behavior, ts, rowkey,
+       CAST(CASE WHEN rn = 1 AND rowkey NOT IN (SELECT rowkey FROM seen_rowkeys) THEN -1 ELSE 1 END AS INTEGER)
+           AS is_duplicate
+FROM keyed
+"""
+
+NEW_KEYS_FIRST_ROWS_SQL = """
+SELECT event_seq, user_id, item_id, category_id, behavior, ts, rowkey
+FROM (SELECT *, coalesce(CAST(user_id AS VARCHAR), '') AS rowkey FROM user_behavior)
+WHERE rowkey NOT IN (SELECT rowkey FROM seen_rowkeys)
+QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY event_seq) = 1
+"""
+
+USER_LATEST_ROW_SQL = """
+SELECT user_id, item_id, behavior, category_id, ts FROM user_behavior
+WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_seq DESC) = 1
+"""
+
+USER_LATEST_DOCUMENT_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS doc_id, user_id, item_id, behavior, category_id, ts FROM user_behavior
+WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_seq DESC) = 1
+"""

@@ -216,3 +216,67 @@ def resumable_topic_landing(spark: SparkSession, data_dir: str, out_dir: str | N
     for _ in range(2):
         land_topic_stream(spark, topic_log(spark, data_dir, streaming=True), out, available_now=True)
     return spark.read.parquet(f"{out}/messages").select("topic", "partition", "offset", "value", "timestamp")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What several jobs return, as plain SQL over the topic log registered as a view.
+
+_TIMED_CSV_CTE = """
+{name} AS (
+    SELECT "partition", "offset", TRY_CAST(trim(p[1]) AS BIGINT) AS {c1},
+           TRY_CAST(trim(p[2]) AS BIGINT) AS {c2}, TRY_CAST(trim(p[3]) AS BIGINT) AS ts
+    FROM (SELECT "partition", "offset", string_split(decode(value), ',') AS p
+          FROM topic_log WHERE topic = '{topic}')
+    WHERE len(p) = 3
+      AND TRY_CAST(trim(p[1]) AS BIGINT) IS NOT NULL
+      AND TRY_CAST(trim(p[2]) AS BIGINT) IS NOT NULL
+      AND TRY_CAST(trim(p[3]) AS BIGINT) IS NOT NULL
+)"""
+
+ORDERS_CTE = _TIMED_CSV_CTE.format(name="orders", c1="user_id", c2="order_id", topic="order_csv")
+ITEMS_CTE = _TIMED_CSV_CTE.format(name="items", c1="order_id", c2="item_id", topic="order_item_csv")
+
+ORDER_ITEM_PAIRS_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}
+SELECT o.user_id, o.order_id, o.ts, i.order_id AS order_id0, i.item_id, i.ts AS ts0
+FROM orders o JOIN items i ON o.order_id = i.order_id
+"""
+
+ORDER_ITEM_LEFT_PAIRS_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}
+SELECT o.user_id, o.order_id, o.ts, i.order_id AS order_id0, i.item_id, i.ts AS ts0
+FROM orders o LEFT JOIN items i ON o.order_id = i.order_id
+"""
+
+ORDER_ITEM_WITHIN_TEN_SECONDS_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}
+SELECT o.user_id, o.order_id, o.ts, i.order_id AS order_id0, i.item_id, i.ts AS ts0
+FROM orders o JOIN items i
+  ON o.order_id = i.order_id AND i.ts BETWEEN o.ts - 10 AND o.ts + 10
+"""
+
+ITEMS_PER_ORDER_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}
+SELECT o.order_id, count(i.order_id) AS item_messages
+FROM (SELECT DISTINCT order_id FROM orders) o LEFT JOIN items i ON o.order_id = i.order_id
+GROUP BY o.order_id
+"""
+
+ORDER_EVENTS_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT "partition", "offset", user_id, order_id, ts, make_timestamp(ts * 1000000) AS event_time FROM orders
+"""
+
+ORDER_ITEM_EVENTS_SQL = f"""
+WITH {ITEMS_CTE}
+SELECT "partition", "offset", order_id, item_id, ts, make_timestamp(ts * 1000000) AS event_time FROM items
+"""
+
+BEHAVIOR_TOPIC_FROM_OFFSET_100_SQL = """
+SELECT "partition", "offset", decode(value) AS value, "timestamp"
+FROM topic_log WHERE topic = 'user_behavior' AND "offset" >= 100
+"""
+
+ALL_TOPIC_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", value, "timestamp" FROM topic_log
+"""
