@@ -62,6 +62,6 @@ def read_table(
         data_dir,
         schema,
         streaming=True,
-        pathGlobFilter=f"{name}.parquet",
+        pathGlobFilter=f"{name}*.parquet",
         maxFilesPerTrigger="1",
     )
