@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation for the distinct-count estimate. 0.005 keeps every estimate
-# within 2% with a wide margin (four standard errors) at about 48 KB of sketch per group.
-APPROX_RSD = 0.005
+# Log2 of the number of buckets of the distinct-count sketch. 2^16 buckets give a relative
+# standard error of about 0.4%, so a 2% bound holds with five standard errors of margin; the
+# sketch is exact for small groups and at most 64 KB for large ones.
+SKETCH_LG_K = 16
 
 
 def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
@@ -25,16 +26,27 @@ def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str) -
     return df.groupBy(*keys).agg(F.count_distinct(F.col(col)).alias(name))
 
 
+def distinct_sketches(df: DataFrame, keys: Sequence[str], col: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """A mergeable HyperLogLog sketch (binary) of the distinct non-null ``col`` per group.
+
+    Sketches of separate batches or partitions combine with ``hll_union_agg``, so a stream
+    or an incremental job keeps one bounded sketch per group instead of every distinct value.
+    """
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("sketch"))
+
+
 def approx_count_distinct_by(
-    df: DataFrame, keys: Sequence[str], col: str, name: str, rsd: float = APPROX_RSD
+    df: DataFrame, keys: Sequence[str], col: str, name: str, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
-    """Estimated distinct non-null ``col`` per group (HyperLogLog++), as a double.
+    """Estimated distinct non-null ``col`` per group, as a double.
 
-    State per group is a fixed-size sketch, so this works on streams and at volumes where
-    exact distinct state is too large. Repeated rows never change a sketch.
+    State per group is a bounded sketch, so this works on streams and at volumes where exact
+    distinct state is too large. Repeated rows never change a sketch; a group with no
+    non-null value estimates 0.
     """
-    return df.groupBy(*keys).agg(
-        F.approx_count_distinct(F.col(col), rsd).cast("double").alias(name)
+    sketches = distinct_sketches(df, keys, col, lg_k)
+    return sketches.select(
+        *keys, F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias(name)
     )
 
 
