@@ -65,3 +65,24 @@ def read_table(
         pathGlobFilter=f"{name}*.parquet",
         maxFilesPerTrigger="1",
     )
+
+
+def partition_stream(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    start: str,
+    partition_col: str = "dt",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Follow a partitioned Parquet table as partitions appear, from ``start`` on.
+
+    ``schema`` includes the partition columns, which stay strings (``hr=09`` is not turned
+    into 9). Rows in partitions before ``start``, or in the null partition, are never read.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    from pyspark.sql import functions as F
+
+    return reader.parquet(root).where(F.col(partition_col) >= F.lit(start))

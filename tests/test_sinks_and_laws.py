@@ -120,3 +120,12 @@ def test_one_row_and_amount_sum(spark, scratch_dir):
     assert topics.behavior_topic_one_row_to_database(spark, _dir(), scratch_dir).count() == 1
     amounts = orders_cdc.order_amount_per_user(spark, _dir())
     assert amounts.where("amount_cents IS NULL").count() == 0
+
+
+def test_top2_changes_fold_to_top2(spark, scratch_dir):
+    from eddyline.operators.changelog import apply_keyed
+
+    changes = clicks.top2_clicks_per_theme_changes(spark, _dir("odd"), scratch_dir)
+    seq = changes.withColumn("_pos", F.lit(0))
+    folded = apply_keyed(seq, ["theme_id", "rank"], ["_pos"]).select("theme_id", "clk_cnt", "rank")
+    assert rows_of_spark(folded) == rows_of_spark(clicks.top2_clicks_per_theme(spark, _dir("odd")))

@@ -92,3 +92,23 @@ def test_resumable_landing_after_stop(spark, scratch_dir):
     keys = landed.groupBy("topic", "partition", "offset").count()
     assert keys.where(F.col("count") > 1).count() == 0
     assert landed.count() == pq.read_table(os.path.join(src, "topic_log.parquet")).num_rows
+
+
+def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
+    from eddyline.plans.common import behavior_events, seen_rowkeys
+    from eddyline.streaming.dedup import run_dedup_tag_stream
+
+    src = os.path.join(data_root(), "odd")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    paths = _split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
+    for i, p in enumerate(paths):
+        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    out = os.path.join(scratch_dir, "out")
+    run_dedup_tag_stream(spark, behavior_events(spark, feed, streaming=True), seen_rowkeys(spark, src), out, run_id=7)
+    streamed = spark.read.parquet(os.path.join(out, "tagged_all")).drop("batch_id")
+    batch = behavior.dedup_tag_users(spark, src, os.path.join(scratch_dir, "batch"), run_id=1)
+    assert streamed.where("is_duplicate = -1").count() == batch.where("is_duplicate = -1").count()
+    assert streamed.count() == batch.count()
+    firsts = streamed.where("is_duplicate = -1").groupBy("rowkey").count()
+    assert firsts.where("count > 1").count() == 0
