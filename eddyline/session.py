@@ -67,3 +67,14 @@ def new_run_id() -> str:
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder owned by one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/eddyline/{job}/{run_id or new_run_id()}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilled to local disk, checkpointed
+    incrementally). Exact distinct and join state grows with the data, so it must not live
+    in executor memory. Applies to queries started afterwards with new checkpoints."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eddyline.operators.refresh import RefreshingDimension
 from eddyline.plans.behavior import label_counts, result_table
 from eddyline.plans.common import behavior_dim_now, behavior_events
+from eddyline.session import use_rocksdb_state
 
 # The label dimension is reloaded at most this often (the database lookup cache TTL).
 LABEL_TTL_SECONDS = 10.0
@@ -43,6 +44,7 @@ def run_distinct_users_stream(
     With ``available_now`` it processes the files present and stops (call it again to resume
     from the checkpoint); otherwise it keeps running and returns the query handle.
     """
+    use_rocksdb_state(spark)
     table = result_table(spark, out)
     labels = RefreshingDimension(lambda: behavior_dim_now(spark, data_dir), label_ttl_seconds)
 
