@@ -25,6 +25,9 @@ def round_robin_partitions(df: DataFrame, n: int, col: str = "partition") -> Dat
     rows in the partitions before it. Only the per-partition counts (one row per Spark
     partition) are combined, through a small broadcast table, so the rows themselves are
     never shuffled or gathered.
+
+    The input is read twice (counts, then placement), so it must be deterministic: a file scan
+    or a checkpointed DataFrame, not the unsorted output of a shuffle.
     """
     mid = F.monotonically_increasing_id()
     tagged = df.withColumn("_rid", mid)

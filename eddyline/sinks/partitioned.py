@@ -32,6 +32,9 @@ class MinuteLanding:
     schema: StructType
     watermark_delay_s: int = 5
     commit_delay_s: int = 60
+    # Files written per minute partition and batch. One suits small minutes; at volume, size it
+    # so each file holds a few hundred MB, which also splits a hot minute over several tasks.
+    files_per_partition: int = 1
 
     @property
     def state_path(self) -> str:
@@ -59,14 +62,20 @@ class MinuteLanding:
         marker = f"{self.state_path}/batch_id={batch_id}"
         if not exists(self.spark, f"{marker}/_SUCCESS"):
             data_cols = [f.name for f in self.schema.fields] + list(PARTITION_COLUMNS)
-            # One file per partition per task: the rows are hashed on the partition values
-            # into an explicit number of write tasks (several per core), which adaptive
-            # execution does not coalesce, so many small minute partitions are written in
-            # parallel rather than by a single task.
+            # Rows are hashed on the partition values (plus a deterministic salt of the row,
+            # when more than one file per partition is wanted) into an explicit number of
+            # write tasks, several per core. Adaptive execution does not coalesce an explicit
+            # count, so many small minutes are written in parallel, and a hot minute is split
+            # over ``files_per_partition`` tasks. The salt is a hash of the row, so a retried
+            # task routes every row exactly as the first attempt did.
             tasks = self.spark.sparkContext.defaultParallelism * 4
+            keys = [F.col(c) for c in PARTITION_COLUMNS]
+            if self.files_per_partition > 1:
+                salt = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.lit(self.files_per_partition))
+                keys.append(salt)
             (
                 rows.select(*data_cols)
-                .repartition(tasks, *PARTITION_COLUMNS)
+                .repartition(tasks, *keys)
                 .write.mode("append")
                 .partitionBy(*PARTITION_COLUMNS)
                 .parquet(self.path)

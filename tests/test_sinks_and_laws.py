@@ -129,3 +129,10 @@ def test_top2_changes_fold_to_top2(spark, scratch_dir):
     seq = changes.withColumn("_pos", F.lit(0))
     folded = apply_keyed(seq, ["theme_id", "rank"], ["_pos"]).select("theme_id", "clk_cnt", "rank")
     assert rows_of_spark(folded) == rows_of_spark(clicks.top2_clicks_per_theme(spark, _dir("odd")))
+
+
+def test_salted_landing_splits_minutes_and_keeps_rows(spark, scratch_dir):
+    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
+    landing = MinuteLanding(spark, os.path.join(scratch_dir, "salted"), "t_salted", schemas.THEME_CLICK, files_per_partition=3)
+    landing.land_batch(rows, "event_time", 0)
+    assert rows_of_spark(landing.landed()) == rows_of_spark(rows.drop("event_time"))
