@@ -80,6 +80,23 @@ def distinct_users_per_behavior(
     return table.current().select("behavior", "count_unique_user", "e_name")
 
 
+def distinct_users_per_behavior_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The flagship run as a stream over the behaviour files, stopped and restarted.
+
+    The first run processes the files present and stops; the second resumes from the
+    checkpoint and finds nothing new, leaving the result table unchanged. Returns the table.
+    """
+    from eddyline.streaming.flagship import current_result, run_distinct_users_stream
+
+    prepare(spark)
+    out = output_dir(spark, "distinct_users_per_behavior_stream", out_dir)
+    run_distinct_users_stream(spark, data_dir, out)
+    run_distinct_users_stream(spark, data_dir, out)
+    return current_result(spark, out)
+
+
 def result_table(spark: SparkSession, out: str) -> KeyedTable:
     """The flagship's result table, keyed by code. A running distinct count never falls, so
     the largest count is the current one, whatever order batches are replayed in."""
