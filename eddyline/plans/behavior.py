@@ -15,7 +15,6 @@ from eddyline.operators.aggregates import (
     first_values,
     last_values,
 )
-from eddyline.operators.changelog import op_rank
 from eddyline.operators.dedup import (
     drop_redeliveries,
     first_rows_of_new_keys,
@@ -280,7 +279,7 @@ def dedup_tag_users(
     tagged = tag_duplicates(ev, "rowkey", "event_seq", store.keys_before(run_id, batch_id))
     all_rows = BatchLog(spark, f"{out}/tagged_all/run_id={run_id}")
     all_rows.write_batch(tagged, batch_id)
-    written = spark.read.parquet(all_rows.batch_path(batch_id))
+    written = all_rows.read_batch(batch_id)
     firsts = written.where(F.col("is_duplicate") == -1)
     BatchLog(spark, f"{out}/tagged_new/run_id={run_id}").write_batch(firsts, batch_id)
     store.add(firsts.select("rowkey"), run_id, batch_id)
@@ -307,7 +306,7 @@ def dedup_across_runs(
     new_rows = first_rows_of_new_keys(ev, "rowkey", "event_seq", store.keys_before(run_id, batch_id))
     log = BatchLog(spark, f"{out}/output/run_id={run_id}")
     log.write_batch(new_rows, batch_id)
-    written = spark.read.parquet(log.batch_path(batch_id))
+    written = log.read_batch(batch_id)
     store.add(written.select("rowkey"), run_id, batch_id)
     return written.select(*EVENT_COLUMNS, "rowkey")
 

@@ -26,3 +26,15 @@ def touch(spark: SparkSession, path: str) -> None:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern that hold a ``_SUCCESS`` marker, in sorted order.
+
+    One glob call lists them all, so the driver touches only metadata.
+    """
+    fs, p = _fs_path(spark, f"{pattern.rstrip('/')}/_SUCCESS")
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)

@@ -1,17 +1,20 @@
 """A store of keys seen by deduplication runs, for exactly-once "first sighting" across runs.
 
-Keys are appended per (run id, batch id). A batch reads every key stored before it except its
+Keys are appended per (run id, batch id), each attempt in its own folder; only committed
+attempts count. A batch reads every key stored before it except its
 own, so a retried batch produces the same output as its first attempt, while a later run sees
 everything earlier runs stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from eddyline.sinks.files import exists, is_committed
+from eddyline.sinks.files import committed_folders
 
 STORED = StructType(
     [
@@ -33,13 +36,16 @@ class SeenKeyStore:
     def _folder(self, run_id: int, batch_id: int) -> str:
         return f"{self.path}/run_id={run_id}/batch_id={batch_id}"
 
+    def _committed(self, pattern: str) -> list[str]:
+        return committed_folders(self.spark, f"{self.path}/{pattern}/attempt=*")
+
     def keys_before(self, run_id: int, batch_id: int) -> DataFrame:
         """Keys seen before this batch: earlier stores plus this store minus this batch's own."""
         parts = []
         if self.earlier is not None:
             parts.append(self.earlier.select(F.col(self.earlier.columns[0]).alias("rowkey")))
-        if exists(self.spark, self.path):
-            stored = self.spark.read.schema(STORED).parquet(self.path)
+        if self._committed("run_id=*/batch_id=*"):
+            stored = self.stored()
             parts.append(
                 stored.where(~((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))).select("rowkey")
             )
@@ -53,12 +59,15 @@ class SeenKeyStore:
     def add(self, keys: DataFrame, run_id: int, batch_id: int) -> bool:
         """Store the new keys of one batch (column ``rowkey``); a committed batch is kept."""
         folder = self._folder(run_id, batch_id)
-        if is_committed(self.spark, folder):
+        if committed_folders(self.spark, f"{folder}/attempt=*"):
             return False
         keys.select("rowkey", F.current_timestamp().alias("first_seen")).write.mode(
-            "overwrite"
-        ).parquet(folder)
+            "errorifexists"
+        ).parquet(f"{folder}/attempt={uuid.uuid4().hex}")
         return True
 
     def stored(self) -> DataFrame:
-        return self.spark.read.schema(STORED).parquet(self.path)
+        """Every committed key with the run and batch that stored it."""
+        attempts = self._committed("run_id=*/batch_id=*")
+        schema = STORED.add("attempt", StringType())
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*attempts).drop("attempt")

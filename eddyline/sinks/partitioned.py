@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eddyline.sinks.files import exists, touch
+from eddyline.sinks.tables import BatchLog
 
 PARTITION_COLUMNS = ("dt", "hr", "mi")
 
@@ -40,6 +41,11 @@ class MinuteLanding:
     def state_path(self) -> str:
         return f"{self.path.rstrip('/')}/_landing_state"
 
+    @property
+    def state(self) -> BatchLog:
+        """Per landed batch: the partitions it touched and their largest event time."""
+        return BatchLog(self.spark, self.state_path)
+
     def create_table(self) -> None:
         """Register the table (external, partitioned) in the catalog if it is missing."""
         cols = ", ".join(
@@ -59,8 +65,7 @@ class MinuteLanding:
         re-evaluated, so a retry after a crash between landing and commit completes the work.
         """
         self.create_table()
-        marker = f"{self.state_path}/batch_id={batch_id}"
-        if not exists(self.spark, f"{marker}/_SUCCESS"):
+        if self.state.committed_attempt(batch_id) is None:
             data_cols = [f.name for f in self.schema.fields] + list(PARTITION_COLUMNS)
             # Rows are hashed on the partition values (plus a deterministic salt of the row,
             # when more than one file per partition is wanted) into an explicit number of
@@ -83,12 +88,12 @@ class MinuteLanding:
             touched = rows.where(F.col("dt").isNotNull()).groupBy(*PARTITION_COLUMNS).agg(
                 F.max(event_time).alias("max_time")
             )
-            touched.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(marker)
+            self.state.write_batch(touched, batch_id)
         return self.commit_due()
 
     def watermark(self):
         """Largest event time landed so far, less the watermark delay (None before any)."""
-        state = self.spark.read.parquet(self.state_path)
+        state = self.state.read()
         return state.agg(
             (F.max("max_time") - F.make_dt_interval(secs=F.lit(self.watermark_delay_s))).alias("wm")
         ).first()["wm"]
@@ -97,7 +102,7 @@ class MinuteLanding:
         """Partitions whose minute start plus the commit delay lies before the watermark, with
         the batch that last touched them."""
         wm = self.watermark()
-        state = self.spark.read.parquet(self.state_path)
+        state = self.state.read()
         parts = state.groupBy(*PARTITION_COLUMNS).agg(F.max("batch_id").alias("last_batch"))
         if wm is None:
             return parts.where(F.lit(False))

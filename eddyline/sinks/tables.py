@@ -1,7 +1,7 @@
 """Tables written by micro-batch, safe to replay.
 
-``BatchLog`` stores each batch under its own ``batch_id`` folder and skips a batch that is
-already committed, so a retried or replayed batch never doubles rows. ``KeyedTable`` builds an
+``BatchLog`` stores each batch under its own ``batch_id`` folder (one sub-folder per attempt)
+and skips a batch that is already committed, so a retried or replayed batch never doubles rows. ``KeyedTable`` builds an
 upsert target on it: every batch appends its changes, and the current table is the fold of
 all changes per key (the last change by the given order wins, deletes remove the key). Folding
 by order, not by arrival, makes a replay of any old batch a no-op.
@@ -12,17 +12,23 @@ take the same per-batch changes through a staging table and its own MERGE statem
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators.changelog import apply_keyed
-from eddyline.sinks.files import is_committed
+from eddyline.sinks.files import committed_folders
 
 
 class BatchLog:
-    """An append-only table of micro-batches, idempotent per batch id."""
+    """An append-only table of micro-batches, idempotent per batch id.
+
+    Each attempt at a batch writes a new folder ``batch_id=<b>/attempt=<id>``; the first
+    attempt that commits (its ``_SUCCESS`` marker exists) is the batch, later attempts are
+    skipped, and an attempt that died is ignored by readers. Nothing is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,23 +37,33 @@ class BatchLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
-        """Write one batch; returns False when that batch was already committed.
+    def committed_attempt(self, batch_id: int) -> str | None:
+        found = committed_folders(self.spark, f"{self.batch_path(batch_id)}/attempt=*")
+        return found[0] if found else None
 
-        An uncommitted folder of the same batch id (an attempt that died) is replaced.
-        """
-        target = self.batch_path(batch_id)
-        if is_committed(self.spark, target):
+    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Write one batch; returns False when that batch was already committed."""
+        if self.committed_attempt(batch_id) is not None:
             return False
-        rows.write.mode("overwrite").parquet(target)
+        rows.write.mode("errorifexists").parquet(f"{self.batch_path(batch_id)}/attempt={uuid.uuid4().hex}")
         return True
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The committed rows of one batch."""
+        attempt = self.committed_attempt(batch_id)
+        if attempt is None:
+            raise FileNotFoundError(f"batch {batch_id} of {self.path} is not committed")
+        return self.spark.read.parquet(attempt)
+
     def read(self, schema=None) -> DataFrame:
         """All committed rows, with the ``batch_id`` they came in."""
-        reader = self.spark.read
+        attempts = committed_folders(self.spark, f"{self.path}/batch_id=*/attempt=*")
+        if not attempts:
+            raise FileNotFoundError(f"no committed batch in {self.path}")
+        reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path)
+        return reader.parquet(*attempts).drop("attempt")
 
 
 class KeyedTable:

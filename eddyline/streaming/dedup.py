@@ -38,7 +38,7 @@ def run_dedup_tag_stream(
         keyed = batch.withColumn("rowkey", user_rowkey(F.col("user_id")))
         tagged = tag_duplicates(keyed, "rowkey", "event_seq", store.keys_before(run_id, batch_id))
         all_rows.write_batch(tagged, batch_id)
-        written = spark.read.parquet(all_rows.batch_path(batch_id))
+        written = all_rows.read_batch(batch_id)
         firsts = written.where(F.col("is_duplicate") == -1)
         new_rows.write_batch(firsts, batch_id)
         store.add(firsts.select("rowkey"), run_id, batch_id)

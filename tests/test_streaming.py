@@ -106,7 +106,7 @@ def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
         os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
     out = os.path.join(scratch_dir, "out")
     run_dedup_tag_stream(spark, behavior_events(spark, feed, streaming=True), seen_rowkeys(spark, src), out, run_id=7)
-    streamed = spark.read.parquet(os.path.join(out, "tagged_all")).drop("batch_id")
+    streamed = spark.read.parquet(os.path.join(out, "tagged_all")).drop("batch_id", "attempt")
     batch = behavior.dedup_tag_users(spark, src, os.path.join(scratch_dir, "batch"), run_id=1)
     assert streamed.where("is_duplicate = -1").count() == batch.where("is_duplicate = -1").count()
     assert streamed.count() == batch.count()
