@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators.aggregates import retractable_sum
-from eddyline.operators.cdc import decode_canal, encode_canal
+from eddyline.operators.cdc import SQL_TIME_FORMAT, decode_canal, encode_canal
 from eddyline.plans.common import output_dir, prepare, topic_log
 from eddyline.schemas import ORDER_COLUMNS
 from eddyline.sinks.tables import BatchLog, KeyedTable
@@ -75,13 +75,14 @@ def order_amount_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the current-state order changes (inserts and update-afters) as JSON messages.
 
-    Withdrawals and deletes publish nothing, so deletes are lost on this topic. Returns the
+    Withdrawals and deletes publish nothing, so deletes are lost on this topic. Times are
+    written as ``yyyy-MM-dd HH:mm:ss``, as the change topic carries them. Returns the
     published messages with their source position.
     """
     prepare(spark)
     out = output_dir(spark, "order_status_topic_sink", out_dir)
     changes = order_changes(spark, data_dir).rows
-    msgs = upsert_messages(changes, ORDER_COLUMNS)
+    msgs = upsert_messages(changes, ORDER_COLUMNS, time_format=SQL_TIME_FORMAT)
     published = as_messages(msgs.select(*POSITION, "id", "status", "value"), F.col("value"))
     log = BatchLog(spark, f"{out}/order_status_topic")
     log.write_batch(published, 0)

@@ -13,9 +13,15 @@ from eddyline.sinks.tables import BatchLog
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def json_value(cols: Sequence[str]) -> Column:
-    """A JSON object of the given columns; nulls are written as JSON null, not left out."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_KEEP_NULLS)
+def json_value(cols: Sequence[str], time_format: str | None = None) -> Column:
+    """A JSON object of the given columns; nulls are written as JSON null, not left out.
+
+    Timestamps are written in ``time_format`` when given (ISO-8601 otherwise).
+    """
+    options = dict(JSON_KEEP_NULLS)
+    if time_format:
+        options["timestampFormat"] = time_format
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), options)
 
 
 def as_messages(rows: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
@@ -25,11 +31,13 @@ def as_messages(rows: DataFrame, value: Column, key: Column | None = None) -> Da
     return rows.select(key_col.alias("key"), value.cast("binary").alias("value"), *rest)
 
 
-def upsert_messages(changes: DataFrame, cols: Sequence[str], op_col: str = "_op") -> DataFrame:
+def upsert_messages(
+    changes: DataFrame, cols: Sequence[str], op_col: str = "_op", time_format: str | None = None
+) -> DataFrame:
     """Messages for an append-only topic fed by an updating result: inserts and update-afters
     are published, withdrawals and deletes are lost (the topic has no tombstones)."""
     kept = upserts_only(changes, op_col)
-    return kept.withColumn("value", json_value(cols))
+    return kept.withColumn("value", json_value(cols, time_format))
 
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -136,3 +136,16 @@ def test_salted_landing_splits_minutes_and_keeps_rows(spark, scratch_dir):
     landing = MinuteLanding(spark, os.path.join(scratch_dir, "salted"), "t_salted", schemas.THEME_CLICK, files_per_partition=3)
     landing.land_batch(rows, "event_time", 0)
     assert rows_of_spark(landing.landed()) == rows_of_spark(rows.drop("event_time"))
+
+
+def test_order_status_messages_are_the_upserts(spark, scratch_dir):
+    import json
+
+    msgs = orders_cdc.order_status_topic_sink(spark, _dir("odd"), scratch_dir)
+    decoded = orders_cdc.canal_decode(spark, _dir("odd"))
+    assert msgs.count() == decoded.where("op IN ('+I', '+U')").count()
+    for r in msgs.limit(20).collect():
+        body = json.loads(r.value)
+        assert list(body) == ["id", "user_id", "status", "amount", "remark", "update_time"]
+        assert body["id"] == r.id and body["status"] == r.status
+        assert body["update_time"] is None or len(body["update_time"]) == 19
