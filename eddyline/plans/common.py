@@ -58,3 +58,23 @@ def seen_rowkeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or a fresh run folder in the shared folder."""
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
+
+
+FEEDS = {
+    "user_behavior": schemas.BEHAVIOR_FILE,
+    "topic_log": schemas.TOPIC_MESSAGE,
+    "theme_click_log": schemas.THEME_CLICK,
+    "purchase_log": schemas.PURCHASE,
+    "behavior_dim": schemas.BEHAVIOR_DIM,
+    "kv_store": schemas.KV_STORE,
+    "wide_rows": schemas.WIDE_ROWS,
+    "seen_rowkeys": schemas.SEEN_ROWKEYS,
+}
+
+
+def register_feed_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Expose every feed of a data folder as a temporary view under its own name, with its
+    declared schema, so that jobs can also be written in Spark SQL."""
+    for name, schema in FEEDS.items():
+        read_table(spark, data_dir, name, schema).createOrReplaceTempView(name)
+    return list(FEEDS)

@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
 
 
 def _norm(v):
@@ -55,3 +56,15 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only={only_a} sql-only={only_b}"
+
+
+def split_table(src: str, dst_dir: str, name: str, parts: int) -> list[str]:
+    """Write a table as several files named ``<name>-<i>.parquet``; returns their paths."""
+    table = pq.read_table(src)
+    step = (table.num_rows + parts - 1) // parts
+    paths = []
+    for i in range(parts):
+        path = os.path.join(dst_dir, f"{name}-{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        paths.append(path)
+    return paths

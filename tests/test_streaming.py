@@ -13,22 +13,10 @@ from eddyline.sources.topics import decode_order_items_csv, decode_orders_csv
 from eddyline.streaming.flagship import current_result, run_distinct_users_stream
 from eddyline.streaming.landing import land_topic_stream
 from eddyline.streaming.stateful import eager_left_join_stream
-from tests.compare import rows_of_spark
+from tests.compare import rows_of_spark, split_table
 from tests.conftest import data_root
 
 
-def _split_table(src: str, dst_dir: str, name: str, parts: int) -> list[str]:
-    """Write a table as several files named ``<name>-<i>.parquet``; returns their paths."""
-    table = pq.read_table(src)
-    step = (table.num_rows + parts - 1) // parts
-    paths = []
-    for i in range(parts):
-        path = os.path.join(dst_dir, f"{name}-{i}.parquet")
-        pq.write_table(table.slice(i * step, step), path)
-        paths.append(path)
-    return paths
-
-
 def _copy_dims(src_dir: str, dst_dir: str) -> None:
     for name in ("behavior_dim",):
         pq.write_table(pq.read_table(os.path.join(src_dir, f"{name}.parquet")), os.path.join(dst_dir, f"{name}.parquet"))
@@ -41,7 +29,7 @@ def test_flagship_stream_restart_equals_batch(spark, scratch_dir):
     os.makedirs(feed)
     os.makedirs(staged)
     _copy_dims(src, feed)
-    parts = _split_table(os.path.join(src, "user_behavior.parquet"), staged, "user_behavior", 3)
+    parts = split_table(os.path.join(src, "user_behavior.parquet"), staged, "user_behavior", 3)
     out = os.path.join(scratch_dir, "out")
     os.rename(parts[0], os.path.join(feed, os.path.basename(parts[0])))
     run_distinct_users_stream(spark, feed, out)
@@ -57,7 +45,7 @@ def test_eager_left_join_stream_folds_to_left_join(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    _split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)
+    split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)
     log = topic_log(spark, feed, streaming=True)
     orders = decode_orders_csv(log, keep=["timestamp"]).rows
     items = decode_order_items_csv(log, keep=["timestamp"]).rows
@@ -80,7 +68,7 @@ def test_resumable_landing_after_stop(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    _split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 4)
+    split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 4)
     out = os.path.join(scratch_dir, "landing")
     stream = topic_log(spark, feed, streaming=True)
     q = land_topic_stream(spark, stream, out, available_now=False, trigger_interval="1 second")
@@ -101,7 +89,7 @@ def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "odd")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    paths = _split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
+    paths = split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
     for i, p in enumerate(paths):
         os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
     out = os.path.join(scratch_dir, "out")
