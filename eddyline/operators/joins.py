@@ -60,7 +60,9 @@ def interval_join(
     """Inner equi-join where the right time lies within [left + lower, left + upper], inclusive.
 
     Times may be timestamps or epoch seconds. On streams both sides need a watermark; Spark
-    then evicts state older than the bound and the output stays append-only.
+    then evicts state older than the bound and the output stays append-only. A row is dropped
+    as late when it is behind the watermark of the previous micro-batch, so a stream equals
+    the batch join whenever no row arrives more than the watermark delay behind its side.
     """
     renamed = suffix_clashes(left.columns, right)
     mapping = dict(zip(right.columns, renamed.columns))
