@@ -18,6 +18,7 @@ from eddyline.sources.topics import Decoded, decode_json_objects
 
 ROW_MAPS = ArrayType(MapType(StringType(), StringType()))
 
+# Only the envelope fields the decoder uses are parsed; the JSON reader skips the others.
 ENVELOPE_TEXT = (
     StructType()
     .add("data", ROW_MAPS)
@@ -25,9 +26,6 @@ ENVELOPE_TEXT = (
     .add("type", StringType())
     .add("es", StringType())
     .add("id", StringType())
-    .add("ts", StringType())
-    .add("database", StringType())
-    .add("table", StringType())
 )
 
 # The typed columns of shop.orders and how each text value converts.

@@ -117,3 +117,35 @@ def test_mirror_and_amounts_match_plain_python(spark, folder, scratch_dir):
         cents[row[1]] += sign * (round(row[3] * 100) if row[3] is not None else 0)
     want = Counter((u, cents[u]) for u in users)
     assert rows_of_spark(orders_cdc.order_amount_per_user(spark, data_dir)) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_encode_then_decode_keeps_the_table(spark, folder):
+    from pyspark.sql import functions as F
+
+    from eddyline.operators.cdc import decode_canal
+    from eddyline.operators.changelog import apply_keyed, op_rank
+
+    data_dir = os.path.join(data_root(), folder)
+    order = ["es", "canal_id", "element"]
+    source = orders_cdc.order_changes(spark, data_dir).rows.where("id IS NOT NULL")
+    before = apply_keyed(source.select("id", *order, "_op", *FIELDS[1:]), ["id"], order).select(*FIELDS)
+
+    # Each envelope is published as its own message; the message keeps its source change's
+    # place (partition, offset, element, withdrawal first) so the fold runs in source order.
+    place = F.col("offset") * 100000 + F.col("element") * 2 + op_rank(F.col("op"))
+    msgs = orders_cdc.canal_encode(spark, data_dir).select(
+        F.col("value").cast("binary").alias("value"), F.lit("canal_orders").alias("topic"), "partition", place.alias("offset")
+    )
+    src_place = source.select("partition", place_of_source(F).alias("offset"), *order)
+    again = decode_canal(msgs, "canal_orders").rows.drop(*order).join(src_place, ["partition", "offset"])
+    after = apply_keyed(
+        again.select("id", *order, F.col("offset").alias("place"), "_op", *FIELDS[1:]), ["id"], [*order, "place"]
+    ).select(*FIELDS)
+    assert rows_of_spark(before) == rows_of_spark(after)
+
+
+def place_of_source(F):
+    from eddyline.operators.changelog import op_rank
+
+    return F.col("offset") * 100000 + F.col("element") * 2 + op_rank(F.col("_op"))

@@ -120,3 +120,28 @@ def test_nested_change_jobs(spark, folder):
     assert rows_of_spark(topics.nested_change_parse(spark, data_dir)) == parsed
     assert rows_of_spark(topics.parameter_scaled_product(spark, data_dir)) == scaled
     assert rows_of_spark(topics.nested_change_wide_lookup(spark, data_dir)) == looked
+
+
+def _java_split(text):
+    """Pieces of ``text`` split on ',' as Java does, with UTF-16 lengths."""
+    if text is None or text == "":
+        return [(None, 0)]
+    parts = re.split(",", text)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return [(p, len(p.encode("utf-16-be")) // 2) for p in parts]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_split_jobs(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    inner, left = Counter(), Counter()
+    for m in _messages(data_dir, "order_item_csv"):
+        pieces = _java_split(m["value"].decode("utf-8"))
+        for pos, (w, n) in enumerate(pieces):
+            inner[(m["partition"], m["offset"], pos, w, n)] += 1
+            left[(m["partition"], m["offset"], pos, w, n)] += 1
+        if not pieces:
+            left[(m["partition"], m["offset"], None, None, None)] += 1
+    assert rows_of_spark(topics.split_order_item_fields(spark, data_dir)) == inner
+    assert rows_of_spark(topics.split_order_item_fields_left(spark, data_dir)) == left
