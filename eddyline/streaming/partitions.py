@@ -1,0 +1,34 @@
+"""Minute-partitioned landing of a click stream, committing partitions as time passes.
+
+Each micro-batch appends its rows under ``dt/hr/mi`` and then commits every partition whose
+minute is over by more than the commit delay at the current watermark; a partition that gets
+late rows is committed again. Progress is checkpointed and each batch's landing is recorded by
+batch id, so a restart neither skips nor repeats a batch's commit work.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from eddyline.sinks.partitioned import MinuteLanding
+
+
+def run_minute_landing_stream(
+    clicks: DataFrame,
+    landing: MinuteLanding,
+    with_minutes,
+    checkpoint: str,
+    available_now: bool = True,
+    trigger_interval: str = "60 seconds",
+):
+    """Land a stream of click rows; ``with_minutes`` adds ``event_time`` and ``dt/hr/mi``."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landing.land_batch(with_minutes(batch), "event_time", batch_id)
+
+    writer = clicks.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.trigger(processingTime=trigger_interval).start()
