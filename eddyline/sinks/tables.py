@@ -88,23 +88,55 @@ class KeyedTable:
             changes = changes.withColumn(self.op_col, F.lit("+U"))
         return self.log.write_batch(changes, batch_id)
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.log.path}/_snapshots"
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        found = committed_folders(self.log.spark, f"{self.snapshots_path}/upto=*/attempt=*")
+        if not found:
+            return None
+        upto = lambda f: int(f.rsplit("/upto=", 1)[1].split("/", 1)[0])
+        best = max(found, key=upto)
+        return upto(best), best
+
+    def _changes_after(self, upto: int | None) -> DataFrame:
+        changes = self.log.read()
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") > upto)
+        return changes.drop("batch_id")
+
     def current(self) -> DataFrame:
-        """The table as it stands after every recorded batch."""
-        changes = self.log.read().drop("batch_id")
+        """The table as it stands after every recorded batch.
+
+        Reads the latest compacted snapshot (if any) plus the batches recorded after it, and
+        folds them per key.
+        """
+        snap = self._latest_snapshot()
+        changes = self._changes_after(snap[0] if snap else None)
+        if snap:
+            base = self.log.spark.read.parquet(snap[1]).select(*changes.columns)
+            changes = base.unionByName(changes)
         return apply_keyed(changes, self.keys, self.order, self.op_col)
 
+    def compact(self, upto_batch: int) -> bool:
+        """Fold every batch up to ``upto_batch`` into a snapshot that later reads start from.
 
-def jdbc_append(
-    rows: DataFrame,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-    batch_rows: int = 5000,
-) -> None:
-    """Append rows to a database table, flushing every ``batch_rows`` rows per task."""
-    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table).option(
-        "batchsize", str(batch_rows)
-    )
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.mode("append").save()
+        Reads then cost the live rows plus the newer batches, not the whole history. Batches
+        stay in place (a replayed old batch is still recognised and skipped); a snapshot that
+        already covers ``upto_batch`` is kept.
+        """
+        snap = self._latest_snapshot()
+        if snap and snap[0] >= upto_batch:
+            return False
+        changes = self.log.read().where(F.col("batch_id") <= upto_batch)
+        if snap:
+            changes = changes.where(F.col("batch_id") > snap[0])
+        changes = changes.drop("batch_id")
+        if snap:
+            changes = self.log.spark.read.parquet(snap[1]).select(*changes.columns).unionByName(changes)
+        folded = apply_keyed(changes, self.keys, self.order, self.op_col)
+        rows = folded.withColumn(self.op_col, F.lit("+I")).select(*changes.columns)
+        target = f"{self.snapshots_path}/upto={upto_batch}/attempt={uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(target)
+        return True

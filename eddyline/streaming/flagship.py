@@ -18,6 +18,8 @@ from eddyline.session import use_rocksdb_state
 
 # The label dimension is reloaded at most this often (the database lookup cache TTL).
 LABEL_TTL_SECONDS = 10.0
+# The result table is compacted every this many micro-batches, so reads stay short.
+COMPACT_EVERY = 50
 
 
 def distinct_users_stream(events: DataFrame) -> DataFrame:
@@ -50,6 +52,8 @@ def run_distinct_users_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert_batch(label_counts(batch, labels.get()), batch_id)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            table.compact(batch_id)
 
     writer = (
         distinct_users_stream(behavior_events(spark, data_dir, streaming=True))

@@ -149,3 +149,19 @@ def test_order_status_messages_are_the_upserts(spark, scratch_dir):
         assert list(body) == ["id", "user_id", "status", "amount", "remark", "update_time"]
         assert body["id"] == r.id and body["status"] == r.status
         assert body["update_time"] is None or len(body["update_time"]) == 19
+
+
+def test_keyed_table_compaction_keeps_content(spark, scratch_dir):
+    table = KeyedTable(spark, os.path.join(scratch_dir, "c"), keys=["user_id"], order=["event_seq"])
+    events = behavior.behavior_events(spark, _dir("odd"))
+    for b in range(3):
+        table.upsert_batch(behavior.latest_rows(events.where(f"event_seq % 3 = {b}")), b)
+    full = rows_of_spark(table.current())
+    assert table.compact(1)
+    assert rows_of_spark(table.current()) == full
+    table.upsert_batch(behavior.latest_rows(events.where("event_seq % 3 = 0")), 0)  # replayed old batch
+    assert table.compact(2) and not table.compact(2)
+    assert rows_of_spark(table.current()) == full
+    deletes = table.current().limit(5).withColumn("_op", F.lit("-D")).withColumn("event_seq", F.lit(10**12))
+    table.upsert_batch(deletes, 3)
+    assert table.current().count() == len(list(full.elements())) - 5
