@@ -81,3 +81,17 @@ def test_table_aggregate_matches_native_top2(spark):
 
     py = table_aggregate(df, ["name"], top2, "name string, cnt int, rank int")
     assert sorted(tuple(r) for r in py.collect()) == sorted(tuple(r) for r in group_top_k(df, "name", "cnt", 2).collect())
+
+
+def test_fan_out_routes_one_result(spark, scratch_dir):
+    from eddyline.sinks.fanout import fan_out
+    from eddyline.sinks.tables import BatchLog
+
+    df = spark.createDataFrame([(1, -1), (2, 1), (3, 1)], "id int, tag int")
+    all_rows, firsts = BatchLog(spark, os.path.join(scratch_dir, "all")), BatchLog(spark, os.path.join(scratch_dir, "new"))
+    counts = fan_out(df, {
+        "all": (None, lambda d: all_rows.write_batch(d, 0)),
+        "new": (F.col("tag") == -1, lambda d: firsts.write_batch(d, 0)),
+    })
+    assert counts == {"all": 3, "new": 1}
+    assert all_rows.read().count() == 3 and firsts.read().count() == 1
