@@ -47,15 +47,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _has_delimited_only(spark: SparkSession, data_dir: str, name: str) -> bool:
+    from eddyline.sinks.files import exists
+
+    base = data_dir.rstrip("/")
+    return not exists(spark, f"{base}/{name}.parquet") and exists(spark, f"{base}/{name}.csv")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, streaming: bool = False
 ) -> DataFrame:
     """Read a named feed of a data folder with its declared schema.
 
-    As a stream the folder is watched for the feed's own files only (``pathGlobFilter``), so
-    the feeds can share one landing folder.
+    A feed delivered as delimited text (``<name>.csv``, a file or a folder of files, no header)
+    is read by position with the same declared schema. As a stream the folder is watched for
+    the feed's own files only (``pathGlobFilter``), so the feeds can share one landing folder.
     """
     if not streaming:
+        if _has_delimited_only(spark, data_dir, name):
+            return csv_scan(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
         return parquet_scan(spark, table_path(data_dir, name), schema)
     return parquet_scan(
         spark,

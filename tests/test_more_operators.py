@@ -95,3 +95,23 @@ def test_fan_out_routes_one_result(spark, scratch_dir):
     })
     assert counts == {"all": 3, "new": 1}
     assert all_rows.read().count() == 3 and firsts.read().count() == 1
+
+
+def test_flagship_from_delimited_files(spark, scratch_dir):
+    import pyarrow.csv as pacsv
+    import pyarrow.parquet as pq
+
+    from eddyline.plans import behavior
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_root
+
+    src = os.path.join(data_root(), "odd")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    pq.write_table(pq.read_table(os.path.join(src, "behavior_dim.parquet")), os.path.join(feed, "behavior_dim.parquet"))
+    events = pq.read_table(os.path.join(src, "user_behavior.parquet"))
+    pacsv.write_csv(events, os.path.join(feed, "user_behavior.csv"), pacsv.WriteOptions(include_header=False))
+    from_csv = behavior.distinct_users_per_behavior(spark, feed)
+    from_parquet = behavior.distinct_users_per_behavior(spark, src)
+    # delimited text cannot tell an empty string from a missing value, so compare the other groups
+    assert rows_of_spark(from_csv.where("e_name <> ''")) == rows_of_spark(from_parquet.where("e_name <> ''"))
