@@ -140,3 +140,19 @@ class KeyedTable:
         target = f"{self.snapshots_path}/upto={upto_batch}/attempt={uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(target)
         return True
+
+
+def jdbc_append(
+    rows: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_rows: int = 5000,
+) -> None:
+    """Append rows to a database table, flushing every ``batch_rows`` rows per task."""
+    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table).option(
+        "batchsize", str(batch_rows)
+    )
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode("append").save()

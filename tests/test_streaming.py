@@ -121,3 +121,22 @@ def test_minute_landing_stream_commits_like_batch(spark, scratch_dir):
     committed = rows_of_spark(landing.committed_partitions())
     batch = clicks.partition_commit_status(spark, src).where("committed").select("dt", "hr", "mi")
     assert committed == rows_of_spark(batch)
+
+
+def test_behavior_topic_ingest_stream_equals_batch(spark, scratch_dir):
+    from eddyline.streaming.ingest import run_behavior_topic_ingest
+
+    src = os.path.join(data_root(), "odd")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    for i, p in enumerate(split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)):
+        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    out = os.path.join(scratch_dir, "out")
+    run_behavior_topic_ingest(spark, topic_log(spark, feed, streaming=True), out)
+    run_behavior_topic_ingest(spark, topic_log(spark, feed, streaming=True), out)  # restart: nothing new
+    streamed = spark.read.parquet(os.path.join(out, "behavior_sink")).drop("batch_id", "attempt")
+    batch = topics.behavior_topic_ingest(spark, src, os.path.join(scratch_dir, "batch"))
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).where("topic = 'user_behavior'").count()
+    total = spark.read.parquet(os.path.join(src, "topic_log.parquet")).where("topic = 'user_behavior'").count()
+    assert quarantined + streamed.count() == total
