@@ -10,6 +10,7 @@ watermark pass through the driver; the rows stay on the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddyline.sinks.files import exists, touch
+from eddyline.sinks.files import committed_folders, exists, glob_files, move, touch
 from eddyline.sinks.tables import BatchLog
 
 PARTITION_COLUMNS = ("dt", "hr", "mi")
@@ -61,36 +62,54 @@ class MinuteLanding:
         """Append one batch and commit every partition that became due; returns the commits.
 
         ``rows`` carries the table's columns, ``dt``/``hr``/``mi`` and the event-time column.
-        A batch already landed (its marker exists) is not written again, but commits are
-        re-evaluated, so a retry after a crash between landing and commit completes the work.
+        The batch is first written whole into its own staging attempt (committed or not at
+        all by Spark's write protocol), then its files are moved into the table's partition
+        folders, skipping any already moved, and finally the batch is recorded. A retry after
+        a crash anywhere in between finishes the same batch without writing a row twice, and
+        re-evaluates the commits.
         """
         self.create_table()
         if self.state.committed_attempt(batch_id) is None:
-            data_cols = [f.name for f in self.schema.fields] + list(PARTITION_COLUMNS)
-            # Rows are hashed on the partition values (plus a deterministic salt of the row,
-            # when more than one file per partition is wanted) into an explicit number of
-            # write tasks, several per core. Adaptive execution does not coalesce an explicit
-            # count, so many small minutes are written in parallel, and a hot minute is split
-            # over ``files_per_partition`` tasks. The salt is a hash of the row, so a retried
-            # task routes every row exactly as the first attempt did.
-            tasks = self.spark.sparkContext.defaultParallelism * 4
-            keys = [F.col(c) for c in PARTITION_COLUMNS]
-            if self.files_per_partition > 1:
-                salt = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.lit(self.files_per_partition))
-                keys.append(salt)
-            (
-                rows.select(*data_cols)
-                .repartition(tasks, *keys)
-                .write.mode("append")
-                .partitionBy(*PARTITION_COLUMNS)
-                .parquet(self.path)
-            )
+            staging = f"{self.path.rstrip('/')}/_staging/batch_id={batch_id}"
+            done = committed_folders(self.spark, f"{staging}/attempt=*")
+            attempt = done[0] if done else self._stage(rows, f"{staging}/attempt={uuid.uuid4().hex}")
+            self._publish(attempt)
             touched = rows.where(F.col("dt").isNotNull()).groupBy(*PARTITION_COLUMNS).agg(
                 F.max(event_time).alias("max_time")
             )
             self.state.write_batch(touched, batch_id)
         return self.commit_due()
 
+    def _stage(self, rows: DataFrame, attempt: str) -> str:
+        data_cols = [f.name for f in self.schema.fields] + list(PARTITION_COLUMNS)
+        # Rows are hashed on the partition values (plus a deterministic salt of the row, when
+        # more than one file per partition is wanted) into an explicit number of write tasks,
+        # several per core. Adaptive execution does not coalesce an explicit count, so many
+        # small minutes are written in parallel, and a hot minute is split over
+        # ``files_per_partition`` tasks. The salt is a hash of the row, so a retried task
+        # routes every row exactly as the first attempt did.
+        tasks = self.spark.sparkContext.defaultParallelism * 4
+        keys = [F.col(c) for c in PARTITION_COLUMNS]
+        if self.files_per_partition > 1:
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.lit(self.files_per_partition))
+            keys.append(salt)
+        (
+            rows.select(*data_cols)
+            .repartition(tasks, *keys)
+            .write.mode("errorifexists")
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(attempt)
+        )
+        return attempt
+
+    def _publish(self, attempt: str) -> None:
+        """Move a staged attempt's data files into the table (file names are unique per job)."""
+        files = glob_files(self.spark, f"{attempt.rstrip('/')}/dt=*/hr=*/mi=*/part-*")
+        root = self.path.rstrip("/")
+        moves = [(f, root + f[f.index("/dt=", f.index("/attempt=")):]) for f in files]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda m: move(self.spark, *m), moves))
+
     def watermark(self):
         """Largest event time landed so far, less the watermark delay (None before any)."""
         state = self.state.read()

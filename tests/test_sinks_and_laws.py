@@ -165,3 +165,20 @@ def test_keyed_table_compaction_keeps_content(spark, scratch_dir):
     deletes = table.current().limit(5).withColumn("_op", F.lit("-D")).withColumn("event_seq", F.lit(10**12))
     table.upsert_batch(deletes, 3)
     assert table.current().count() == len(list(full.elements())) - 5
+
+
+def test_landing_recovers_from_a_crash_mid_publish(spark, scratch_dir):
+    from eddyline.sinks.files import glob_files, move
+
+    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
+    landing = MinuteLanding(spark, os.path.join(scratch_dir, "crash"), "t_crash", schemas.THEME_CLICK)
+    landing.create_table()
+    # the first attempt staged the batch and moved half of its files before the process died
+    attempt = landing._stage(rows, os.path.join(landing.path, "_staging", "batch_id=0", "attempt=first"))
+    files = glob_files(spark, f"{attempt}/dt=*/hr=*/mi=*/part-*")
+    for f in files[: len(files) // 2]:
+        move(spark, f, landing.path + f[f.index("/dt=", f.index("/attempt=")):])
+    landing.land_batch(rows, "event_time", 0)  # the retry
+    assert rows_of_spark(landing.landed()) == rows_of_spark(rows.drop("event_time"))
+    landing.land_batch(rows, "event_time", 0)  # a replay of a finished batch
+    assert landing.landed().count() == rows.count()
