@@ -130,15 +130,19 @@ def behavior_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change between two snapshots of distinct users per behaviour.
 
     Snapshot A covers events before the boundary, B all events. Both come from one scan and
-    one aggregation; behaviours new in B give ``+I``, changed counts a ``-U``/``+U`` pair.
+    one shuffle of distinct pairs; behaviours new in B give ``+I``, changed counts a
+    ``-U``/``+U`` pair.
     """
     prepare(spark)
     ev = behavior_events(spark, data_dir)
-    in_a = F.col("ts").isNotNull() & (F.col("ts") < COUNT_SNAPSHOT_BOUNDARY)
-    snap = ev.groupBy("behavior").agg(
-        F.count_distinct(F.when(in_a, F.col("user_id"))).alias("a"),
-        F.max(in_a.cast("int")).alias("in_a"),
-        F.count_distinct("user_id").alias("b"),
+    in_a = (F.col("ts").isNotNull() & (F.col("ts") < COUNT_SNAPSHOT_BOUNDARY)).cast("int")
+    # One pass to distinct (behaviour, user) pairs, each flagged when it occurs before the
+    # boundary; both snapshots are then plain counts over those pairs (no row expansion).
+    pairs = ev.groupBy("behavior", "user_id").agg(F.max(in_a).alias("in_a"))
+    snap = pairs.groupBy("behavior").agg(
+        F.count(F.when(F.col("in_a") == 1, F.col("user_id"))).alias("a"),
+        F.max("in_a").alias("in_a"),
+        F.count("user_id").alias("b"),
     )
     change = lambda op, n: F.struct(F.lit(op).alias("op"), F.col("behavior"), F.col(n).alias("count_unique_user"))
     changes = (
@@ -213,8 +217,11 @@ def category_name_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct users per looked-up category name."""
     prepare(spark)
     rows = category_lookup_rows(spark, data_dir)
-    return rows.groupBy(F.col("kv_value").alias("category_name")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("distinct_users")
+    # Rows are first counted per (name, user), then per name: one shuffle of partial counts,
+    # no row expansion for mixing a distinct count with a plain one.
+    pairs = rows.groupBy(F.col("kv_value").alias("category_name"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("category_name").agg(
+        F.sum("n").alias("events"), F.count("user_id").alias("distinct_users")
     )
 
 

@@ -61,3 +61,11 @@ def test_scans_are_pruned_and_filtered(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     plan = _plan(behavior.behavior_label_lookup(spark, d))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [behavior.behavior_count_changes, behavior.category_name_event_counts, clicks.theme_clicks_per_minute]
+)
+def test_mixed_counts_do_not_expand_rows(spark, job):
+    plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Expand" not in plan
