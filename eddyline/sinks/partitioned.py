@@ -117,6 +117,14 @@ class MinuteLanding:
             (F.max("max_time") - F.make_dt_interval(secs=F.lit(self.watermark_delay_s))).alias("wm")
         ).first()["wm"]
 
+    def close_input(self) -> list[tuple]:
+        """Commit every landed partition, due or not: the end of a bounded input.
+
+        The watermark never passes the last minutes of a finished input, so they would stay
+        open; call this once the input is known to be complete.
+        """
+        return self.commit_due(all_partitions=True)
+
     def due_partitions(self) -> DataFrame:
         """Partitions whose minute start plus the commit delay lies before the watermark, with
         the batch that last touched them."""
@@ -135,7 +143,7 @@ class MinuteLanding:
     def commits_path(self) -> str:
         return f"{self.path.rstrip('/')}/_landing_commits"
 
-    def commit_due(self, batch_id: int | None = None) -> list[tuple]:
+    def commit_due(self, all_partitions: bool = False) -> list[tuple]:
         """Register and mark every due partition not committed since it last received rows.
 
         Pending partitions come from an anti join of the due list with the commit records, so
@@ -143,7 +151,10 @@ class MinuteLanding:
         partitions; markers are created by a few threads; the commit records are appended as
         one small table per round.
         """
-        due = self.due_partitions()
+        if all_partitions:
+            due = self.state.read().groupBy(*PARTITION_COLUMNS).agg(F.max("batch_id").alias("last_batch"))
+        else:
+            due = self.due_partitions()
         if exists(self.spark, self.commits_path):
             done = self.spark.read.parquet(self.commits_path).select(*PARTITION_COLUMNS, "last_batch")
             due = due.join(done, [*PARTITION_COLUMNS, "last_batch"], "left_anti")

@@ -182,3 +182,14 @@ def test_landing_recovers_from_a_crash_mid_publish(spark, scratch_dir):
     assert rows_of_spark(landing.landed()) == rows_of_spark(rows.drop("event_time"))
     landing.land_batch(rows, "event_time", 0)  # a replay of a finished batch
     assert landing.landed().count() == rows.count()
+
+
+def test_closing_a_bounded_input_commits_the_last_minutes(spark, scratch_dir):
+    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
+    landing = MinuteLanding(spark, os.path.join(scratch_dir, "closed"), "t_closed", schemas.THEME_CLICK)
+    landing.land_batch(rows, "event_time", 0)
+    open_before = landing.landed().where("dt IS NOT NULL").select("dt", "hr", "mi").distinct().count() - landing.committed_partitions().count()
+    assert open_before > 0
+    closed = landing.close_input()
+    assert len(closed) == open_before
+    assert landing.committed_partitions().count() == landing.landed().where("dt IS NOT NULL").select("dt", "hr", "mi").distinct().count()
