@@ -49,3 +49,37 @@ def run_dedup_tag_stream(
         q.awaitTermination()
         return q
     return writer.trigger(processingTime="2 seconds").start()
+
+
+def run_first_rows_stream(
+    spark: SparkSession,
+    events: DataFrame,
+    out: str,
+    run_id: int,
+    key: str = "user_id",
+    seq: str = "event_seq",
+    available_now: bool = True,
+):
+    """Emit each key's earliest row once, append-only, as events arrive in micro-batches.
+
+    Per batch, the earliest row of every key not emitted before is appended to ``out/first``
+    and its key stored; a key is never emitted again, so the output is never revised. Null
+    keys form one group. Equals the batch pick when batches arrive in ``seq`` order.
+    """
+    from eddyline.operators.dedup import first_rows_of_new_keys
+
+    store = SeenKeyStore(spark, f"{out}/emitted_keys")
+    emitted = BatchLog(spark, f"{out}/first")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.withColumn("rowkey", user_rowkey(F.col(key)))
+        firsts = first_rows_of_new_keys(keyed, "rowkey", seq, store.keys_before(run_id, batch_id))
+        emitted.write_batch(firsts, batch_id)
+        store.add(emitted.read_batch(batch_id).select("rowkey"), run_id, batch_id)
+
+    writer = events.writeStream.foreachBatch(emit).option("checkpointLocation", f"{out}/_checkpoint")
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.trigger(processingTime="2 seconds").start()

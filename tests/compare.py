@@ -58,9 +58,11 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     return f"spark-only={only_a} sql-only={only_b}"
 
 
-def split_table(src: str, dst_dir: str, name: str, parts: int) -> list[str]:
+def split_table(src: str, dst_dir: str, name: str, parts: int, sort_by: str | None = None) -> list[str]:
     """Write a table as several files named ``<name>-<i>.parquet``; returns their paths."""
     table = pq.read_table(src)
+    if sort_by:
+        table = table.sort_by(sort_by)
     step = (table.num_rows + parts - 1) // parts
     paths = []
     for i in range(parts):

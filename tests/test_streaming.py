@@ -140,3 +140,19 @@ def test_behavior_topic_ingest_stream_equals_batch(spark, scratch_dir):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).where("topic = 'user_behavior'").count()
     total = spark.read.parquet(os.path.join(src, "topic_log.parquet")).where("topic = 'user_behavior'").count()
     assert quarantined + streamed.count() == total
+
+
+def test_first_rows_stream_is_append_only_and_equals_batch(spark, scratch_dir):
+    from eddyline.plans.common import behavior_events
+    from eddyline.streaming.dedup import run_first_rows_stream
+
+    src = os.path.join(data_root(), "odd")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    for i, p in enumerate(split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3, sort_by="event_seq")):
+        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    out = os.path.join(scratch_dir, "out")
+    run_first_rows_stream(spark, behavior_events(spark, feed, streaming=True), out, run_id=1)
+    emitted = spark.read.parquet(os.path.join(out, "first")).drop("batch_id", "attempt")
+    assert emitted.groupBy("rowkey").count().where("count > 1").count() == 0  # never emitted twice
+    assert rows_of_spark(emitted.drop("rowkey")) == rows_of_spark(behavior.keep_first_row_per_user(spark, src))
