@@ -71,4 +71,4 @@ def first_rows_of_new_keys(df: DataFrame, rowkey: str, seq: str, seen_keys: Data
     """For each key not in ``seen_keys``, its row with the smallest ``seq``, once."""
     firsts = keep_first_row(df, rowkey, seq)
     seen = seen_keys.select(F.col(seen_keys.columns[0]).alias(rowkey))
-    return firsts.join(seen, rowkey, "left_anti")
+    return firsts.join(seen, rowkey, "left_anti").select(*df.columns)

@@ -59,16 +59,19 @@ def run_first_rows_stream(
     key: str = "user_id",
     seq: str = "event_seq",
     available_now: bool = True,
+    earlier_keys: DataFrame | None = None,
 ):
     """Emit each key's earliest row once, append-only, as events arrive in micro-batches.
 
-    Per batch, the earliest row of every key not emitted before is appended to ``out/first``
-    and its key stored; a key is never emitted again, so the output is never revised. Null
-    keys form one group. Equals the batch pick when batches arrive in ``seq`` order.
+    Per batch, the earliest row of every key not emitted before (nor among ``earlier_keys``,
+    keys stored by earlier runs) is appended to ``out/first`` and its key stored; a key is
+    never emitted again, so the output is never revised. Null keys form one group. Equals the
+    batch pick when batches arrive in ``seq`` order; with ``earlier_keys`` it is the streaming
+    form of first sightings across runs.
     """
     from eddyline.operators.dedup import first_rows_of_new_keys
 
-    store = SeenKeyStore(spark, f"{out}/emitted_keys")
+    store = SeenKeyStore(spark, f"{out}/emitted_keys", earlier_keys)
     emitted = BatchLog(spark, f"{out}/first")
 
     def emit(batch: DataFrame, batch_id: int) -> None:

@@ -156,3 +156,19 @@ def test_first_rows_stream_is_append_only_and_equals_batch(spark, scratch_dir):
     emitted = spark.read.parquet(os.path.join(out, "first")).drop("batch_id", "attempt")
     assert emitted.groupBy("rowkey").count().where("count > 1").count() == 0  # never emitted twice
     assert rows_of_spark(emitted.drop("rowkey")) == rows_of_spark(behavior.keep_first_row_per_user(spark, src))
+
+
+def test_first_sightings_across_runs_stream(spark, scratch_dir):
+    from eddyline.plans.common import behavior_events, seen_rowkeys
+    from eddyline.streaming.dedup import run_first_rows_stream
+
+    src = os.path.join(data_root(), "sf0.001")
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    for i, p in enumerate(split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 2, sort_by="event_seq")):
+        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    out = os.path.join(scratch_dir, "out")
+    run_first_rows_stream(spark, behavior_events(spark, feed, streaming=True), out, run_id=1, earlier_keys=seen_rowkeys(spark, src))
+    emitted = spark.read.parquet(os.path.join(out, "first")).drop("batch_id", "attempt")
+    batch = behavior.dedup_across_runs(spark, src, os.path.join(scratch_dir, "batch"), run_id=1)
+    assert rows_of_spark(emitted) == rows_of_spark(batch)
