@@ -155,6 +155,29 @@ def behavior_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest and enrichment
 
 
+def behavior_dim_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    jdbc_url: str | None = None,
+    jdbc_table: str = "behavior_dim",
+    jdbc_properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The behaviour label table as it stands now: per id, its row with the latest update time.
+
+    The table is read with its declared schema, from the database when ``jdbc_url`` is given
+    (only the declared columns are selected), otherwise from the data folder's copy.
+    """
+    from eddyline import schemas
+    from eddyline.sources.database import current_versions, jdbc_scan
+
+    prepare(spark)
+    if jdbc_url:
+        history = jdbc_scan(spark, jdbc_url, jdbc_table, schemas.BEHAVIOR_DIM, jdbc_properties)
+    else:
+        history = behavior_dim_history(spark, data_dir)
+    return current_versions(history, "id", "update_time").select("id", "c_name", "e_name", "update_time")
+
+
 def file_ingest_rows(events: DataFrame) -> DataFrame:
     """Behaviour rows in the sink's column order with ``ts`` as event time (seconds, UTC)."""
     return events.select(
@@ -415,6 +438,11 @@ UNION ALL SELECT '-U', behavior, a FROM snap WHERE in_a = 1 AND a <> b
 UNION ALL SELECT '+U', behavior, b FROM snap WHERE in_a = 1 AND a <> b
 """
 
+BEHAVIOR_DIM_SNAPSHOT_SQL = """
+SELECT id, c_name, e_name, update_time FROM behavior_dim
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY update_time DESC) = 1
+"""
+
 BEHAVIOR_FILE_INGEST_SQL = """
 SELECT event_seq, user_id, item_id, behavior, category_id,
        CASE WHEN ts <= 253402300799 THEN make_timestamp(ts * 1000000) END AS ts
