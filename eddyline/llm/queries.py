@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eddyline.llm.decontamination import find_benchmark_passages
 from eddyline.llm.packing import pack_documents
+from eddyline.llm.repeated_passages import remove_repeated_passages
 from eddyline.llm.token_counts import count_tokens
 
 
@@ -27,3 +30,24 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), end_id=2, window=4096)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 20 words or more from earlier ones, and the hash of what
+    is left."""
+    cleaned = remove_repeated_passages(table(spark, data_dir, "documents"), k=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every document that lie in ten-word runs of benchmark items, and those items."""
+    found = find_benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.concat_ws(",", "near_items").alias("near_items"),
+    )
