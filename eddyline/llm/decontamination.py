@@ -10,22 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+from eddyline.llm.columns import words_of
+
 BLOCK_WORDS = 2_000_000  # benchmark words whose index entries are broadcast at once
 END = ""  # closes each document's words; its position is their number
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text with A-Z lowered; none for null."""
-    ascii_only = F.octet_length(text) == F.char_length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
-
-
 def window_words(items: DataFrame, window: int) -> DataFrame:
     """Every word of every window: the item, the window's number, the word and its position."""
     size = F.least(F.lit(window), F.size("item_words"))

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.llm.decontamination import find_benchmark_passages
+from eddyline.llm.language_id import identify_languages
+from eddyline.llm.license_scan import scan_licenses
 from eddyline.llm.packing import pack_documents
 from eddyline.llm.repeated_passages import remove_repeated_passages
 from eddyline.llm.token_counts import count_tokens
+from eddyline.llm.url_filters import CONTENT_RULES, judge_urls, site_rule
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +25,28 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+LANGUAGES = ["de", "en", "es", "fr"]
+
+
+def page_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address and declared language of the pages that documents were taken from: a page's
+    address carries its document's number as the last number of the path."""
+    return table(spark, data_dir, "pages").select(
+        F.regexp_extract("url", r"://[^/?#]+/[^?#]*?(\d+)[^\d?#]*(?:[?#]|$)", 1).try_cast("long").alias("doc_id"),
+        F.col("url").alias("address"),
+        F.regexp_extract("html", r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-z]{2})""", 1).alias("declared"),
+    ).filter("doc_id IS NOT NULL")
+
+
+def languages_of(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return identify_languages(docs, LANGUAGES, page_evidence(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from its text, its page's markup and its host."""
+    return languages_of(spark, table(spark, data_dir, "documents"), data_dir)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 4096-token context."""
     return count_tokens(table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"), limit=4096)
@@ -51,3 +76,27 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.concat_ws(",", "near_items").alias("near_items"),
     )
+
+
+# Sites that the crawl keeps or leaves out whatever their addresses look like.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's address may be used. A site rule decides where one fits; elsewhere
+    addresses of pages without prose are blocked, and ``reason`` names the pattern."""
+    rules = [*(site_rule(site, verdict) for site, verdict in SITE_RULES.items()), *CONTENT_RULES]
+    judged = judge_urls(table(spark, data_dir, "pages"), rules)
+    by_site = F.col("rule").isin(*SITE_RULES)
+    return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict", F.col("rule").alias("reason"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and where."""
+    return scan_licenses(table(spark, data_dir, "documents"))

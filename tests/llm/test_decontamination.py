@@ -59,7 +59,7 @@ def test_near_match_repeated_rows_and_extra_columns(spark):
     d = spark.createDataFrame(docs, "doc_id int, text string, item_id int, words int")
     b = spark.createDataFrame([("a", item), ("a", item), (None, "other")], "item_id string, text string")
     assert result(find_benchmark_passages(d, b, window=10)) == [(1, 20, 0, []), (2, 1, 1, []), (2, 19, 19, ["a"])]
-    near = find_benchmark_passages(d, b, window=10).filter("doc_id = 1").first()
+    near = find_benchmark_passages(d.filter("doc_id = 1"), b, window=10).first()
     assert near["near_items"] == ["a"]
 
 
