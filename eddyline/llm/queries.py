@@ -14,6 +14,7 @@ from eddyline.llm.packing import pack_documents
 from eddyline.llm.repeated_passages import remove_repeated_passages
 from eddyline.llm.token_counts import count_tokens
 from eddyline.llm.url_filters import CONTENT_RULES, judge_urls, site_rule
+from eddyline.llm.vector_search import nearest_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +101,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, and where."""
     return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
