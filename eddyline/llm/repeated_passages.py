@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eddyline.llm.words import Words, mixed, slices
 
 PLACE = [("id", "<i8"), ("copy", "<i4"), ("start", "<i8"), ("end", "<i8")]
+SLICE_BYTES = 6 << 20  # text whose windows are held at once
 NO_ID = np.iinfo(np.int64).max  # rows without an id count as the last document
 
 
@@ -228,7 +229,7 @@ def remove_repeated_passages(
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 if out := list(spread(part, k, buckets)):
                     columns = zip(*out)
                     kinds = (pa.int32(), pa.binary(), pa.binary())
@@ -236,7 +237,7 @@ def remove_repeated_passages(
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 n_words, n_removed, text = kept_text(part)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), text],
