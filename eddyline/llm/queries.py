@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eddyline.llm.decontamination import find_benchmark_passages
 from eddyline.llm.language_id import identify_languages
 from eddyline.llm.license_scan import scan_licenses
+from eddyline.llm.near_duplicates import near_duplicate_groups
 from eddyline.llm.packing import pack_documents
 from eddyline.llm.repeated_passages import remove_repeated_passages
 from eddyline.llm.token_counts import count_tokens
@@ -106,3 +107,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: three-word shingles, 90 percent alike."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), n=3, percent=90)
