@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eddyline.llm.decontamination import find_benchmark_passages
 from eddyline.llm.language_id import identify_languages
+from eddyline.llm.language_model import score_texts
 from eddyline.llm.license_scan import scan_licenses
 from eddyline.llm.near_duplicates import near_duplicate_groups
 from eddyline.llm.packing import pack_documents
@@ -112,3 +113,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: three-word shingles, 90 percent alike."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(table(spark, data_dir, "documents"), held_out)

@@ -117,7 +117,7 @@ def pack(ids: np.ndarray, copies: np.ndarray, starts: np.ndarray, texts: list[by
     """Strings of words with the document and word position that each one starts at."""
     parts = [np.diff(ids, prepend=0).astype("<i8"), copies.astype("<i4"), starts.astype("<i4")]
     head = np.array([len(texts)], "<i8").tobytes()
-    return zstandard.compress(head + b"".join(p.tobytes() for p in parts) + b"\n".join(texts), 1)
+    return zstandard.compress(head + b"".join(p.tobytes() for p in parts) + b"\n".join(texts), 5)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -212,9 +212,17 @@ def kept_text(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, k: int = 20, id_column: str = "doc_id", text_column: str = "text", buckets: int | None = None
+    docs: DataFrame,
+    k: int = 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    buckets: int | None = None,
+    carried: tuple[str, ...] = (),
+    respace: bool = True,
 ) -> DataFrame:
-    """One row for each input row: its id, ``n_words``, ``n_removed`` and the remaining ``text``.
+    """One row for each input row: its id, the ``carried`` columns, ``n_words``, ``n_removed`` and the
+    remaining ``text``, its words joined by one space. Without ``respace``, texts that lose nothing
+    stay as they are.
 
     A word goes when a window of ``k`` words around it starts earlier elsewhere: in a document with a
     smaller id, or before in the same one. Windows are judged on the input. Ids are whole numbers.
@@ -225,7 +233,12 @@ def remove_repeated_passages(
     """
     buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[id_column].dataType
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.hash(text_column).alias("copy"), F.col(text_column).alias("text"))
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.hash(text_column).alias("copy"),
+        F.col(text_column).alias("text"),
+        *([F.struct(*carried).alias("rest")] if carried else []),
+    )
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,22 +252,26 @@ def remove_repeated_passages(
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 n_words, n_removed, text = kept_text(part)
+                if not respace:
+                    text = pc.if_else(pa.array(n_removed == 0), part.column("text"), text)
+                rest = [c for c in part.schema.names if c == "rest"]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), text],
-                    [id_column, "n_words", "n_removed", "text"],
+                    [part.column("id"), *map(part.column, rest), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), text],
+                    ["id", *rest, "n_words", "n_removed", "text"],
                 )
 
     ranges = (
-        rows.mapInArrow(sent, "bucket int, packed binary, known binary")
+        rows.drop("rest").mapInArrow(sent, "bucket int, packed binary, known binary")
         .groupBy("bucket")
         .applyInArrow(lambda t: repeated_places(t, k), "id long, copy int, start long, end long")
         .groupBy(F.col("id").alias("range_id"), F.col("copy").alias("range_copy"))
         .agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     )
     same = (F.coalesce("id", F.lit(int(NO_ID))) == F.col("range_id")) & (F.col("copy") == F.col("range_copy"))
+    kinds = "id long, " + (f"rest {rows.schema['rest'].dataType.simpleString()}, " if carried else "")
     return (
         rows.join(ranges, same, "left")
-        .select("id", "text", "ranges")
-        .mapInArrow(cleaned, f"`{id_column}` long, n_words long, n_removed long, text string")
-        .withColumn(id_column, F.col(id_column).cast(kind))
+        .drop("copy", "range_id", "range_copy")
+        .mapInArrow(cleaned, kinds + "n_words long, n_removed long, text string")
+        .select(F.col("id").cast(kind).alias(id_column), *(f"rest.{c}" for c in carried), "n_words", "n_removed", "text")
     )
