@@ -20,8 +20,13 @@ from eddyline.session import run_dir
 
 
 def k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
-    """The cluster of each point; clusters without points are dropped."""
-    centres = points[rng.choice(len(points), k, replace=False)]
+    """The cluster of each point. Centres start far apart; clusters without points are dropped."""
+    centres = points[rng.integers(len(points))][None]
+    apart = ((points - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k and apart.sum() > 0:
+        centres = np.vstack([centres, points[rng.choice(len(points), p=apart / apart.sum())]])
+        apart = np.minimum(apart, ((points - centres[-1]) ** 2).sum(axis=1))
+    k = len(centres)
     for _ in range(rounds):
         near = nearest(points, centres)
         total = np.zeros_like(centres)
@@ -39,7 +44,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class ClusterTree:
     """Nodes with a centre each; ``children`` of a leaf are empty."""
 
-    def __init__(self, sample: np.ndarray, branching: int = 16, leaf_size: int = 64, seed: int = 0):
+    def __init__(self, sample: np.ndarray, branching: int = 4, leaf_size: int = 1500, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.centres, self.children = [sample.mean(axis=0)], [[]]
         open_nodes = [(0, sample)]
@@ -130,7 +135,7 @@ def nearest_vectors(
     vectors: DataFrame,
     is_query: str,
     k: int = 20,
-    recall: float = 0.97,
+    recall: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     sample_rows: int = 20_000,
