@@ -32,6 +32,7 @@ TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 TEXTS = 1 << (64 - TOKEN_BITS)
 HUB_ROUNDS = 3  # before all pairs that are still open are compared
 FEW_PAIRS = 3  # pairs for each entry of the index that may be compared at once
+FEW_ROWS = 1_000_000  # of three numbers each, that may be broadcast
 NO_ID = (1 << 63) - 1
 SLICE_BYTES = 6 << 20
 
@@ -120,8 +121,11 @@ def classes_of(band: np.ndarray, percent: int) -> np.ndarray:
     return 1 + (2 ** np.maximum(band, 0)) * (100 - percent) // 400
 
 
-def signatures(sets: Shingles, ranks: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of each text: its rare prefix n-grams, and pairs of frequent ones."""
+def signatures(
+    sets: Shingles, ranks: np.ndarray, frequent: int, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys with the text of each: its rare prefix n-grams, and pairs of frequent ones; and how
+    many frequent n-grams each text's prefix holds."""
     rank = ranks[cell_of(sets.tokens)].astype(np.uint64)
     order = np.argsort((sets.text.astype(np.uint64) << np.uint64(50)) | (rank << np.uint64(44)) | (sets.tokens >> np.uint64(6)), kind="stable")
     tokens, text, rank = sets.tokens[order], sets.text[order], rank[order]
@@ -131,6 +135,7 @@ def signatures(sets: Shingles, ranks: np.ndarray, frequent: int, percent: int) -
     longest = prefix + np.max([np.where(b >= 0, classes_of(b, percent), 0) for b in reached], axis=0)
     rare = (rank < frequent) & (place < longest[text])
     out_text, out_key = [text[rare]], [mixed(tokens[rare])]
+    held = np.bincount(text[(rank >= frequent) & (place < longest[text])], minlength=len(sets.counts))
     for band in reached:
         classes = classes_of(band, percent)
         chosen = (rank >= frequent) & (place < (prefix + classes)[text]) & (band[text] >= 0)
@@ -145,7 +150,7 @@ def signatures(sets: Shingles, ranks: np.ndarray, frequent: int, percent: int) -
             pair = mixed(token[:-step][near] * np.uint64(0x9E3779B97F4A7C15) + token[step:][near])
             out_text.append(t[step:][near])
             out_key.append(mixed(pair + band[t[step:][near]].astype(np.uint64)))
-    return np.concatenate(out_text), np.concatenate(out_key).view(np.int64)
+    return np.concatenate(out_text), np.concatenate(out_key).view(np.int64), held
 
 
 def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -157,7 +162,7 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for part in parts(batches):
             sets = Shingles(part.column("text"), n)
             nodes = sets.nodes()
-            text, keys = signatures(sets, ranks, frequent, percent)
+            text, keys, held = signatures(sets, ranks, frequent, percent)
             first = np.zeros(len(nodes), bool)
             first[np.unique(nodes, return_index=True)[1]] = True
             text, keys = text[first[text]], keys[first[text]]
@@ -169,12 +174,13 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     part.column("copy"),
                     pa.array(nodes, mask=sets.counts == 0),
                     pa.array(sets.counts, pa.int64()),
+                    pa.array(held, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys)),
                 ],
-                ["id", "copy", "node", "size", "keys"],
+                ["id", "copy", "node", "size", "frequent", "keys"],
             )
 
-    return docs.mapInArrow(profile, "id long, copy long, node long, size long, keys array<long>")
+    return docs.mapInArrow(profile, "id long, copy long, node long, size long, frequent long, keys array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, salts: int = 32) -> DataFrame:
@@ -216,6 +222,26 @@ def open_pairs(index: DataFrame, turn: int, every: bool, percent: int) -> DataFr
     return pairs.filter((F.col("root_a") != F.col("root_b")) & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
+def with_enough_keys(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share as many prefix n-grams as similar sets must: one more than the classes of
+    the larger set's band. Shared frequent ones may not show as keys, so all of them count as shared."""
+    side = lambda s: nodes.select(*(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "frequent", "keys")))
+    both = pairs.join(side("a"), F.col("a") == F.col("node_a")).join(side("b"), F.col("b") == F.col("node_b"))
+    band = F.floor(F.log2(F.greatest("size_a", "size_b")) + 1e-9)
+    classes = 1 + F.floor(F.pow(F.lit(2), band) * (100 - percent) / 400)
+    shared = F.size(F.array_intersect("keys_a", "keys_b")) + F.least("frequent_a", "frequent_b")
+    return both.filter(shared > classes).select("a", "b")
+
+
+def texts_of(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """One text for each node of the pairs. The rows to take are broadcast while they are few enough."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = needed.join(nodes.select("node", "place.*"), "node")
+    if needed.count() <= FEW_ROWS:
+        needed = F.broadcast(needed)
+    return rows.withColumn("id", F.coalesce("id", F.lit(NO_ID))).join(needed, ["id", "copy"]).select("node", "text")
+
+
 def near_duplicate_groups(
     docs: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -243,12 +269,13 @@ def near_duplicate_groups(
     index.join(shared.select("key"), "key").distinct().write.parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
 
-    # One text for each node in the index.
     place = F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "copy")
-    holder = profile.groupBy("node").agg(F.min(place).alias("place")).join(index.select("node").distinct(), "node")
-    texts = rows.withColumn("id", F.coalesce("id", F.lit(NO_ID))).join(holder.select("node", "place.*"), ["id", "copy"])
-    texts.dropDuplicates(["node"]).select("node", "text").write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
+    nodes = (
+        index.groupBy("node").agg(F.collect_list("key").alias("keys"))
+        .join(profile.groupBy("node").agg(F.min(place).alias("place"), F.first("size").alias("size"), F.first("frequent").alias("frequent")), "node")
+    )
+    nodes.write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
 
     links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
@@ -263,9 +290,11 @@ def near_duplicate_groups(
         if not held:
             break
         last = turn == HUB_ROUNDS or pairs <= FEW_PAIRS * held
-        verified(open_pairs(labelled.join(state.select("key"), "key"), turn, last, percent), texts, n, percent).write.parquet(
-            f"{path}/links/{turn}"
-        )
+        pairs = open_pairs(labelled.join(state.select("key"), "key"), turn, last, percent)
+        with_enough_keys(pairs, nodes, percent).write.parquet(f"{path}/pairs/{turn}")
+        pairs = spark.read.parquet(f"{path}/pairs/{turn}")
+        texts_of(pairs, nodes, rows).write.parquet(f"{path}/texts/{turn}")
+        verified(pairs, spark.read.parquet(f"{path}/texts/{turn}"), n, percent).write.parquet(f"{path}/links/{turn}")
         links = links.union(spark.read.parquet(f"{path}/links/{turn}"))
         roots = connected_components(links)
         if last:
