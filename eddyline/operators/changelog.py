@@ -63,16 +63,13 @@ def flatten(changes: DataFrame, op_col: str = "_op") -> DataFrame:
     return changes.drop(op_col)
 
 
-def apply_keyed(
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    op_col: str = "_op",
+def last_changes(
+    changes: DataFrame, keys: Sequence[str], order: Sequence[str], op_col: str = "_op"
 ) -> DataFrame:
-    """Fold changes into the current table: per key, the last change by ``order`` wins.
+    """The last change of each key by ``order``, deletes included.
 
-    A key whose last change is a withdrawal is absent. At equal positions ``-U`` sorts before
-    ``+U``. The pick is a max over a struct, aggregated partially before the shuffle.
+    At equal positions ``-U`` sorts before ``+U``. The pick is a max over a struct, aggregated
+    partially before the shuffle.
     """
     data_cols = [c for c in changes.columns if c not in keys and c != op_col]
     packed = F.struct(
@@ -83,14 +80,21 @@ def apply_keyed(
         *[F.col(c).alias(f"_d_{c}") for c in data_cols if c in order],
     )
     last = changes.groupBy(*keys).agg(F.max(packed).alias("_last"))
-    out = last.where(F.col(f"_last.{op_col}").isin(*ADDS))
-    return out.select(
-        *keys,
-        *[
-            (F.col(f"_last._d_{c}") if c in order else F.col(f"_last.{c}")).alias(c)
-            for c in data_cols
-        ],
-    )
+    kept = [(F.col(f"_last._d_{c}") if c in order else F.col(f"_last.{c}")).alias(c) for c in data_cols]
+    return last.select(*keys, *kept, F.col(f"_last.{op_col}").alias(op_col))
+
+
+def apply_keyed(
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    op_col: str = "_op",
+) -> DataFrame:
+    """Fold changes into the current table: per key, the last change by ``order`` wins.
+
+    A key whose last change is a withdrawal is absent.
+    """
+    return last_changes(changes, keys, order, op_col).where(F.col(op_col).isin(*ADDS)).drop(op_col)
 
 
 def apply_keyless(changes: DataFrame, op_col: str = "_op") -> DataFrame:

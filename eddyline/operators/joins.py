@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.functions.scalars import split_pieces
-from eddyline.operators.sizing import broadcast_if_small
 
 
 def suffix_clashes(taken: Sequence[str], right: DataFrame, suffix: str = "0") -> DataFrame:
@@ -85,15 +84,13 @@ def lookup_join(
     event_key: str,
     dim_key: str,
     how: str = "left",
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Enrich events from a dimension as it stands now (left join by default).
 
-    The dimension is broadcast only after its row count is checked; a larger one is joined
-    with a shuffle. Null keys never match. Output rows are never revised later.
+    Spark broadcasts the dimension when its bytes stay under ``spark.sql.autoBroadcastJoinThreshold``
+    and shuffles both sides otherwise. Null keys never match. Output rows are never revised later.
     """
-    side = broadcast_if_small(dim, max_broadcast_rows) if max_broadcast_rows else broadcast_if_small(dim)
-    return events.join(side, events[event_key] == side[dim_key], how)
+    return events.join(dim, events[event_key] == dim[dim_key], how)
 
 
 def kv_lookup(
@@ -110,9 +107,7 @@ def kv_lookup(
     like a stored empty value); a null probe gives nulls in all three columns.
     """
     probed = events.withColumn("probe_key", probe)
-    side = broadcast_if_small(
-        store.select(F.col(key_col).alias("_kv_key"), F.col(value_col).alias("_kv_value"))
-    )
+    side = store.select(F.col(key_col).alias("_kv_key"), F.col(value_col).alias("_kv_value"))
     joined = probed.join(side, probed["probe_key"] == side["_kv_key"], "left")
     hit = F.col("_kv_key").isNotNull()
     has_probe = F.col("probe_key").isNotNull()
@@ -146,9 +141,9 @@ def as_of_join(
 
     For each dimension id the version in effect is its latest at or before the event time.
     The join is an equi-join on the key plus a range condition on validity intervals, so no
-    event is compared with versions of other keys; the (small, checked) history is broadcast.
+    event is compared with versions of other keys.
     """
-    intervals = broadcast_if_small(version_intervals(history, id_col, version_col))
+    intervals = version_intervals(history, id_col, version_col)
     timed = events.withColumn("_event_time", event_time)
     cond = (
         (timed[event_key] == intervals[dim_key])

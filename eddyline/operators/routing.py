@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddyline.operators.sizing import broadcast_if_small
 
 
 def fixed_partitions(df: DataFrame, n: int, col: str = "partition") -> DataFrame:
@@ -42,7 +41,7 @@ def round_robin_partitions(df: DataFrame, n: int, col: str = "partition") -> Dat
             F.lit(0),
         ),
     ).select("_pid", "_start")
-    placed = tagged.join(broadcast_if_small(offsets), "_pid")
+    placed = tagged.join(F.broadcast(offsets), "_pid")
     return placed.withColumn(
         col, F.pmod(F.col("_start") + F.col("_idx"), F.lit(n)).cast("int")
     ).drop("_rid", "_pid", "_idx", "_start")

@@ -77,7 +77,7 @@ def distinct_users_per_behavior(
     out = output_dir(spark, "distinct_users_per_behavior", out_dir)
     rows = label_counts(distinct_users_counts(behavior_events(spark, data_dir)), behavior_dim_now(spark, data_dir))
     table = result_table(spark, out)
-    table.upsert_batch(rows, 0)
+    table.upsert(rows)
     return table.current().select("behavior", "count_unique_user", "e_name")
 
 
@@ -192,14 +192,13 @@ def file_ingest_rows(events: DataFrame) -> DataFrame:
 def behavior_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the behaviour files and write them to the behaviour sink table.
 
-    Columns bind to the sink by position in its order; a rerun into the same folder replaces
-    the batch instead of appending it twice. Returns the written table.
+    Columns bind to the sink by position in its order. A rerun into the same folder replaces the
+    table's content with the files as they are then. Returns the written table.
     """
     prepare(spark)
     out = output_dir(spark, "behavior_file_ingest", out_dir)
     sink = BatchLog(spark, f"{out}/behavior_sink")
-    sink.write_batch(file_ingest_rows(behavior_events(spark, data_dir)), 0)
-    return sink.read().drop("batch_id")
+    return sink.add(file_ingest_rows(behavior_events(spark, data_dir)))
 
 
 def behavior_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,11 +349,11 @@ def latest_rows(events: DataFrame) -> DataFrame:
 
 
 def user_latest_row_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep one current row per user (the latest event) in a keyed table; replays are no-ops."""
+    """Keep one current row per user (the latest event) in a keyed table; each run adds what is new."""
     prepare(spark)
     out = output_dir(spark, "user_latest_row_upsert", out_dir)
     table = KeyedTable(spark, f"{out}/user_latest", keys=["user_id"], order=["event_seq"])
-    table.upsert_batch(latest_rows(behavior_events(spark, data_dir)), 0)
+    table.upsert(latest_rows(behavior_events(spark, data_dir)))
     return table.current().select("user_id", "item_id", "behavior", "category_id", "ts")
 
 
@@ -384,7 +383,7 @@ def user_latest_document_upsert(
     prepare(spark)
     out = output_dir(spark, "user_latest_document_upsert", out_dir)
     index = KeyedTable(spark, f"{out}/user_index", keys=["doc_id"], order=["event_seq"])
-    upsert_documents(index, user_documents(behavior_events(spark, data_dir)), 0, BulkPolicy())
+    upsert_documents(index, user_documents(behavior_events(spark, data_dir)), index.log.next_batch(), BulkPolicy())
     docs = index.current()
     body_schema = "user_id bigint, item_id bigint, behavior string, category_id bigint, ts bigint"
     parsed = docs.select("doc_id", F.from_json("body", body_schema).alias("b"))

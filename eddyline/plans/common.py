@@ -15,18 +15,24 @@ def prepare(spark: SparkSession) -> None:
     apply_recommended_conf(spark)
 
 
-def behavior_events(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+def behavior_events(
+    spark: SparkSession, data_dir: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The behaviour log as delivered in files, with its declared schema."""
-    return read_table(spark, data_dir, "user_behavior", schemas.BEHAVIOR_FILE, streaming)
+    return read_table(spark, data_dir, "user_behavior", schemas.BEHAVIOR_FILE, streaming, files_per_batch)
 
 
-def topic_log(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+def topic_log(
+    spark: SparkSession, data_dir: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The stored topic log in Kafka's reader layout."""
-    return read_table(spark, data_dir, "topic_log", schemas.TOPIC_MESSAGE, streaming)
+    return read_table(spark, data_dir, "topic_log", schemas.TOPIC_MESSAGE, streaming, files_per_batch)
 
 
-def theme_clicks(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "theme_click_log", schemas.THEME_CLICK, streaming)
+def theme_clicks(
+    spark: SparkSession, data_dir: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    return read_table(spark, data_dir, "theme_click_log", schemas.THEME_CLICK, streaming, files_per_batch)
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def orders_mirror_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_dir(spark, "orders_mirror_upsert", out_dir)
     changes = order_changes(spark, data_dir).rows.where(F.col("id").isNotNull())
     table = KeyedTable(spark, f"{out}/orders_mirror", keys=["id"], order=CHANGE_ORDER)
-    table.upsert_batch(changes.select("id", *CHANGE_ORDER, "_op", *[c for c in ORDER_COLUMNS if c != "id"]), 0)
+    table.upsert(changes.select("id", *CHANGE_ORDER, "_op", *[c for c in ORDER_COLUMNS if c != "id"]))
     return table.current().select(*ORDER_COLUMNS)
 
 
@@ -85,5 +85,4 @@ def order_status_topic_sink(spark: SparkSession, data_dir: str, out_dir: str | N
     msgs = upsert_messages(changes, ORDER_COLUMNS, time_format=SQL_TIME_FORMAT)
     published = as_messages(msgs.select(*POSITION, "id", "status", "value"), F.col("value"))
     log = BatchLog(spark, f"{out}/order_status_topic")
-    log.write_batch(published, 0)
-    return log.read().select(*POSITION, "id", "status", F.col("value").cast("string").alias("value"))
+    return log.add(published).select(*POSITION, "id", "status", F.col("value").cast("string").alias("value"))

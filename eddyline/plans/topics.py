@@ -34,19 +34,28 @@ BEHAVIOR_ROW = ["user_id", "item_id", "behavior", "category_id", "ts"]
 # ---------------------------------------------------------------- behaviour topic
 
 
+POSITION = ["partition", "offset"]
+
+
+def not_held(rows: DataFrame, log: BatchLog, keys: list[str]) -> DataFrame:
+    """The rows whose keys no earlier batch of the log holds."""
+    return rows.join(log.read().select(*keys), keys, "left_anti") if log.committed_batches() else rows
+
+
 def behavior_topic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode JSON behaviour messages, quarantine the undecodable, append rows to the sink.
 
     The sink stands in for the database table (a JDBC target takes the same batch through
     :func:`eddyline.sinks.tables.jdbc_append`, flushing every 5,000 rows; a stream adds a 2 s
-    trigger). Returns the decoded rows as appended.
+    trigger). A later run appends the messages whose offsets the sink lacks. Returns the sink's rows.
     """
     prepare(spark)
     out = output_dir(spark, "behavior_topic_ingest", out_dir)
     decoded = decode_behavior_json(topic_log(spark, data_dir))
-    BatchLog(spark, f"{out}/quarantine").write_batch(decoded.quarantine, 0)
+    quarantine = BatchLog(spark, f"{out}/quarantine")
+    quarantine.add(not_held(decoded.quarantine, quarantine, POSITION))
     sink = BatchLog(spark, f"{out}/behavior_sink")
-    sink.write_batch(decoded.rows, 0)
+    sink.add(not_held(decoded.rows, sink, POSITION))
     return sink.read().drop("batch_id")
 
 
@@ -58,8 +67,7 @@ def behavior_topic_one_row_to_database(
     out = output_dir(spark, "behavior_topic_one_row_to_database", out_dir)
     rows = decode_behavior_json(topic_log(spark, data_dir)).rows.select(*BEHAVIOR_ROW).limit(n)
     sink = BatchLog(spark, f"{out}/behavior_sink")
-    sink.write_batch(rows, 0)
-    return sink.read().drop("batch_id")
+    return sink.add(rows)
 
 
 def topic_offset_replay(spark: SparkSession, data_dir: str) -> DataFrame:

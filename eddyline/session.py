@@ -35,28 +35,13 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The folder that the driver and all executors share, for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). There is no
-    fallback to a machine-local folder: on a cluster only a shared file system survives the loss
-    of an executor.
+    It is ``spark.checkpoint.dir``, or the context's checkpoint directory; a session that names
+    neither uses ``spark.sql.warehouse.dir``, where its tables live.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
-        # A single-machine session (tests, a laptop) has no cluster folder to share; it gets
-        # its own scratch folder, set once for the whole session.
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="eddyline-")
-        spark.sparkContext.setCheckpointDir(base)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
-            "before running jobs that write tables or checkpoints"
-        )
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (base or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_id() -> str:

@@ -29,6 +29,6 @@ def fan_out(result: DataFrame, routes: dict[str, Route]) -> dict[str, int]:
         kept.unpersist()
 
 
-def console(truncate: bool = False) -> Callable[[DataFrame], None]:
-    """A writer that prints the rows, as a console sink does."""
-    return lambda df: df.show(n=1_000_000, truncate=truncate)
+def console(rows: int = 20, truncate: bool = False) -> Callable[[DataFrame], None]:
+    """A writer that prints a glimpse of the result: its first ``rows`` rows."""
+    return lambda df: df.show(n=rows, truncate=truncate)

@@ -23,21 +23,20 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+def first_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Of the attempt folders that match a glob pattern, the one of each parent folder that was
+    committed first (by its ``_SUCCESS`` marker), so that every reader takes the same attempt.
 
-
-def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching a glob pattern that hold a ``_SUCCESS`` marker, in sorted order.
-
-    One glob call lists them all, so the driver touches only metadata.
+    One glob call lists them all; only metadata passes through the driver.
     """
     fs, p = _fs_path(spark, f"{pattern.rstrip('/')}/_SUCCESS")
-    found = fs.globStatus(p)
-    if found is None:
-        return []
-    return sorted(str(st.getPath().getParent().toString()) for st in found)
+    first: dict[str, tuple[int, str]] = {}
+    for status in fs.globStatus(p) or []:
+        attempt = status.getPath().getParent()
+        mine = (status.getModificationTime(), str(attempt.toString()))
+        parent = str(attempt.getParent().toString())
+        first[parent] = min(first.get(parent, mine), mine)
+    return sorted(attempt for _, attempt in first.values())
 
 
 def glob_files(spark: SparkSession, pattern: str) -> list[str]:

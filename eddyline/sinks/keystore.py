@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from eddyline.sinks.files import committed_folders
+from eddyline.sinks.files import first_attempts
 
 STORED = StructType(
     [
@@ -37,7 +37,7 @@ class SeenKeyStore:
         return f"{self.path}/run_id={run_id}/batch_id={batch_id}"
 
     def _committed(self, pattern: str) -> list[str]:
-        return committed_folders(self.spark, f"{self.path}/{pattern}/attempt=*")
+        return first_attempts(self.spark, f"{self.path}/{pattern}/attempt=*")
 
     def keys_before(self, run_id: int, batch_id: int) -> DataFrame:
         """Keys seen before this batch: earlier stores plus this store minus this batch's own."""
@@ -59,7 +59,7 @@ class SeenKeyStore:
     def add(self, keys: DataFrame, run_id: int, batch_id: int) -> bool:
         """Store the new keys of one batch (column ``rowkey``); a committed batch is kept."""
         folder = self._folder(run_id, batch_id)
-        if committed_folders(self.spark, f"{folder}/attempt=*"):
+        if first_attempts(self.spark, f"{folder}/attempt=*"):
             return False
         keys.select("rowkey", F.current_timestamp().alias("first_seen")).write.mode(
             "errorifexists"
@@ -69,5 +69,5 @@ class SeenKeyStore:
     def stored(self) -> DataFrame:
         """Every committed key with the run and batch that stored it."""
         attempts = self._committed("run_id=*/batch_id=*")
-        schema = STORED.add("attempt", StringType())
+        schema = StructType([*STORED.fields, StructField("attempt", StringType())])
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*attempts).drop("attempt")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddyline.sinks.files import committed_folders, exists, glob_files, move, touch
+from eddyline.sinks.files import first_attempts, exists, glob_files, move, touch
 from eddyline.sinks.tables import BatchLog
 
 PARTITION_COLUMNS = ("dt", "hr", "mi")
@@ -71,7 +71,7 @@ class MinuteLanding:
         self.create_table()
         if self.state.committed_attempt(batch_id) is None:
             staging = f"{self.path.rstrip('/')}/_staging/batch_id={batch_id}"
-            done = committed_folders(self.spark, f"{staging}/attempt=*")
+            done = first_attempts(self.spark, f"{staging}/attempt=*")
             attempt = done[0] if done else self._stage(rows, f"{staging}/attempt={uuid.uuid4().hex}")
             self._publish(attempt)
             touched = rows.where(F.col("dt").isNotNull()).groupBy(*PARTITION_COLUMNS).agg(

@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators.changelog import apply_keyed
-from eddyline.sinks.files import committed_folders
+from eddyline.operators.changelog import apply_keyed, last_changes
+from eddyline.sinks.files import first_attempts
 
 
 class BatchLog:
@@ -38,9 +38,18 @@ class BatchLog:
         return f"{self.path}/batch_id={batch_id}"
 
     def committed_attempt(self, batch_id: int) -> str | None:
-        found = committed_folders(self.spark, f"{self.batch_path(batch_id)}/attempt=*")
+        found = first_attempts(self.spark, f"{self.batch_path(batch_id)}/attempt=*")
         return found[0] if found else None
 
+    def committed_batches(self) -> dict[int, str]:
+        """The committed attempt of each batch."""
+        found = first_attempts(self.spark, f"{self.path}/batch_id=*/attempt=*")
+        return {int(f.rsplit("/batch_id=", 1)[1].split("/", 1)[0]): f for f in found}
+
+    def next_batch(self) -> int:
+        """A batch id after all committed ones, for a run that is not part of a stream."""
+        return max(self.committed_batches(), default=-1) + 1
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Write one batch; returns False when that batch was already committed."""
         if self.committed_attempt(batch_id) is not None:
@@ -48,6 +57,12 @@ class BatchLog:
         rows.write.mode("errorifexists").parquet(f"{self.batch_path(batch_id)}/attempt={uuid.uuid4().hex}")
         return True
 
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write rows as a batch of their own, for a run that is not part of a stream; returns them."""
+        batch_id = self.next_batch()
+        self.write_batch(rows, batch_id)
+        return self.read_batch(batch_id)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The committed rows of one batch."""
         attempt = self.committed_attempt(batch_id)
@@ -57,7 +72,7 @@ class BatchLog:
 
     def read(self, schema=None) -> DataFrame:
         """All committed rows, with the ``batch_id`` they came in."""
-        attempts = committed_folders(self.spark, f"{self.path}/batch_id=*/attempt=*")
+        attempts = list(self.committed_batches().values())
         if not attempts:
             raise FileNotFoundError(f"no committed batch in {self.path}")
         reader = self.spark.read.option("basePath", self.path)
@@ -88,12 +103,16 @@ class KeyedTable:
             changes = changes.withColumn(self.op_col, F.lit("+U"))
         return self.log.write_batch(changes, batch_id)
 
+    def upsert(self, changes: DataFrame) -> None:
+        """Record changes as a batch of their own, for a run that is not part of a stream."""
+        self.upsert_batch(changes, self.log.next_batch())
+
     @property
     def snapshots_path(self) -> str:
         return f"{self.log.path}/_snapshots"
 
     def _latest_snapshot(self) -> tuple[int, str] | None:
-        found = committed_folders(self.log.spark, f"{self.snapshots_path}/upto=*/attempt=*")
+        found = first_attempts(self.log.spark, f"{self.snapshots_path}/upto=*/attempt=*")
         if not found:
             return None
         upto = lambda f: int(f.rsplit("/upto=", 1)[1].split("/", 1)[0])
@@ -122,7 +141,8 @@ class KeyedTable:
     def compact(self, upto_batch: int) -> bool:
         """Fold every batch up to ``upto_batch`` into a snapshot that later reads start from.
 
-        Reads then cost the live rows plus the newer batches, not the whole history. Batches
+        Reads then cost the last change of each key plus the newer batches, not the whole history.
+        Deletes stay in the snapshot, so an older change that arrives later brings no row back. Batches
         stay in place (a replayed old batch is still recognised and skipped); a snapshot that
         already covers ``upto_batch`` is kept.
         """
@@ -135,8 +155,7 @@ class KeyedTable:
         changes = changes.drop("batch_id")
         if snap:
             changes = self.log.spark.read.parquet(snap[1]).select(*changes.columns).unionByName(changes)
-        folded = apply_keyed(changes, self.keys, self.order, self.op_col)
-        rows = folded.withColumn(self.op_col, F.lit("+I")).select(*changes.columns)
+        rows = last_changes(changes, self.keys, self.order, self.op_col).select(*changes.columns)
         target = f"{self.snapshots_path}/upto={upto_batch}/attempt={uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(target)
         return True

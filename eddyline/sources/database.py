@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,11 +48,22 @@ def catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def register_parquet_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Expose a Parquet folder as a catalog table (external: dropping it keeps the files)."""
+# Tables that jobs register for themselves live here, apart from those of the catalog's users.
+DATABASE = "eddyline"
+
+
+def register_parquet_table(spark: SparkSession, name: str, path: str, schema: StructType) -> str:
+    """Expose a Parquet path as an external catalog table; returns its qualified name.
+
+    The name carries a hash of the path, so a table is made once for each path and nothing that
+    exists is ever dropped or replaced.
+    """
+    table = f"{DATABASE}.{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return table
 
 
 def current_versions(history: DataFrame, key: str, version_col: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eddyline.sinks.files import exists
+
 
 def csv_scan(
     spark: SparkSession,
@@ -14,6 +18,7 @@ def csv_scan(
     delimiter: str = ",",
     streaming: bool = False,
     header: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read delimited text into typed columns by position, with the declared schema.
 
@@ -28,6 +33,7 @@ def csv_scan(
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .options(**options)
         .csv(path)
     )
 
@@ -48,34 +54,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _has_delimited_only(spark: SparkSession, data_dir: str, name: str) -> bool:
-    from eddyline.sinks.files import exists
-
-    base = data_dir.rstrip("/")
-    return not exists(spark, f"{base}/{name}.parquet") and exists(spark, f"{base}/{name}.csv")
-
-
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, streaming: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType,
+    streaming: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read a named feed of a data folder with its declared schema.
 
-    A feed delivered as delimited text (``<name>.csv``, a file or a folder of files, no header)
-    is read by position with the same declared schema. As a stream the folder is watched for
-    the feed's own files only (``pathGlobFilter``), so the feeds can share one landing folder.
+    ``files_per_batch`` bounds a stream's micro-batches; by default one takes every new file.
+    The feed is ``<name>.parquet`` or delimited text ``<name>.csv`` (no header, columns by
+    position), each a file or a folder of files; where both exist, their rows are read together.
     """
-    if not streaming:
-        if _has_delimited_only(spark, data_dir, name):
-            return csv_scan(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
-        return parquet_scan(spark, table_path(data_dir, name), schema)
-    return parquet_scan(
-        spark,
-        data_dir,
-        schema,
-        streaming=True,
-        pathGlobFilter=f"{name}*.parquet",
-        maxFilesPerTrigger="1",
-    )
+    base = f"{data_dir.rstrip('/')}/{name}"
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if streaming and files_per_batch else {}
+    delimited = exists(spark, f"{base}.csv")
+    parts = []
+    # A stream takes a folder or a pattern, not a file: a pattern that only the feed fits reads either.
+    if exists(spark, f"{base}.parquet") or not delimited:
+        parts.append(parquet_scan(spark, f"{base}.parque[t]" if streaming else f"{base}.parquet", schema, streaming, **options))
+    if delimited:
+        parts.append(csv_scan(spark, f"{base}.cs[v]" if streaming else f"{base}.csv", schema, streaming=streaming, **options))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def partition_stream(

@@ -59,14 +59,17 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
 
 
 def split_table(src: str, dst_dir: str, name: str, parts: int, sort_by: str | None = None) -> list[str]:
-    """Write a table as several files named ``<name>-<i>.parquet``; returns their paths."""
+    """Write a table as a folder ``<name>.parquet`` of several files, in order of time; returns their paths."""
     table = pq.read_table(src)
     if sort_by:
         table = table.sort_by(sort_by)
+    folder = os.path.join(dst_dir, f"{name}.parquet")
+    os.makedirs(folder)
     step = (table.num_rows + parts - 1) // parts
     paths = []
     for i in range(parts):
-        path = os.path.join(dst_dir, f"{name}-{i}.parquet")
+        path = os.path.join(folder, f"part-{i}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
         paths.append(path)
     return paths

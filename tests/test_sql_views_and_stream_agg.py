@@ -33,10 +33,9 @@ def test_latest_row_per_user_as_streaming_aggregation(spark, scratch_dir):
     src = os.path.join(data_root(), "odd")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
     table = KeyedTable(spark, os.path.join(scratch_dir, "latest"), keys=["user_id"], order=["event_seq"])
-    latest = keep_last_row(behavior_events(spark, feed, streaming=True), "user_id", "event_seq")
+    latest = keep_last_row(behavior_events(spark, feed, streaming=True, files_per_batch=1), "user_id", "event_seq")
     q = (
         latest.writeStream.outputMode("update")
         .foreachBatch(lambda df, b: table.upsert_batch(df.withColumn("_op", F.lit("+U")), b))

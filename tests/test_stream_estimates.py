@@ -13,10 +13,9 @@ def test_streaming_estimates_equal_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.01")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
     est = approx_count_distinct_by(
-        behavior_events(spark, feed, streaming=True), ["behavior"], "user_id", "approx_count_unique_user"
+        behavior_events(spark, feed, streaming=True, files_per_batch=1), ["behavior"], "user_id", "approx_count_unique_user"
     )
     q = (
         est.writeStream.outputMode("complete").format("memory").queryName("estimates")

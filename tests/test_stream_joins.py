@@ -29,9 +29,8 @@ def test_inner_stream_join_equals_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
-    log = topic_log(spark, feed, streaming=True)
+    split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)
+    log = topic_log(spark, feed, streaming=True, files_per_batch=1)
     orders = decode_orders_csv(log).rows.select(*topics.ORDER_COLUMNS)
     items = decode_order_items_csv(log).rows.select(*topics.ITEM_COLUMNS)
     joined = equi_join(orders, items, [("order_id", "order_id")]).select(*topics.JOINED_COLUMNS)
@@ -53,7 +52,7 @@ def _csv_messages(rows, topic):
 
 def test_interval_join_drops_rows_behind_the_watermark(spark, scratch_dir):
     feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed)
+    os.makedirs(os.path.join(feed, "topic_log.parquet"))
     # Both sides see second 1000 first, then (one batch later) 900 and 997, each with its own
     # order id. Spark drops rows behind the watermark of the previous batch, so the late rows
     # come in the third batch, after a neutral second batch.
@@ -65,10 +64,10 @@ def test_interval_join_drops_rows_behind_the_watermark(spark, scratch_dir):
     for i, (orders, items) in enumerate(steps):
         table = pa.table({k: list(a) + list(b) for (k, a), (_, b) in zip(
             _csv_messages(orders, "order_csv").items(), _csv_messages(items, "order_item_csv").items())})
-        path = os.path.join(feed, f"topic_log-{i}.parquet")
+        path = os.path.join(feed, "topic_log.parquet", f"part-{i}.parquet")
         pq.write_table(table, path)
         os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
-    log = topic_log(spark, feed, streaming=True)
+    log = topic_log(spark, feed, streaming=True, files_per_batch=1)
     orders = decode_orders_csv(log).rows.select("user_id", "order_id", "ts", "event_time")
     items = decode_order_items_csv(log).rows.select("order_id", "item_id", "ts", "event_time")
     joined = interval_join(orders, items, [("order_id", "order_id")], "event_time", "event_time", -10, 10)

@@ -31,10 +31,11 @@ def test_flagship_stream_restart_equals_batch(spark, scratch_dir):
     _copy_dims(src, feed)
     parts = split_table(os.path.join(src, "user_behavior.parquet"), staged, "user_behavior", 3)
     out = os.path.join(scratch_dir, "out")
-    os.rename(parts[0], os.path.join(feed, os.path.basename(parts[0])))
+    os.makedirs(os.path.join(feed, "user_behavior.parquet"))
+    os.rename(parts[0], os.path.join(feed, "user_behavior.parquet", os.path.basename(parts[0])))
     run_distinct_users_stream(spark, feed, out)
     for p in parts[1:]:
-        os.rename(p, os.path.join(feed, os.path.basename(p)))
+        os.rename(p, os.path.join(feed, "user_behavior.parquet", os.path.basename(p)))
     run_distinct_users_stream(spark, feed, out)  # restart from the checkpoint
     run_distinct_users_stream(spark, feed, out)  # nothing new: result unchanged
     batch = behavior.distinct_users_per_behavior(spark, src, os.path.join(scratch_dir, "batch"))
@@ -46,7 +47,7 @@ def test_eager_left_join_stream_folds_to_left_join(spark, scratch_dir):
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
     split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)
-    log = topic_log(spark, feed, streaming=True)
+    log = topic_log(spark, feed, streaming=True, files_per_batch=1)
     orders = decode_orders_csv(log, keep=["timestamp"]).rows
     items = decode_order_items_csv(log, keep=["timestamp"]).rows
     changes = eager_left_join_stream(orders, items)
@@ -70,12 +71,12 @@ def test_resumable_landing_after_stop(spark, scratch_dir):
     os.makedirs(feed)
     split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 4)
     out = os.path.join(scratch_dir, "landing")
-    stream = topic_log(spark, feed, streaming=True)
+    stream = topic_log(spark, feed, streaming=True, files_per_batch=1)
     q = land_topic_stream(spark, stream, out, available_now=False, trigger_interval="1 second")
     while q.lastProgress is None or q.lastProgress.get("numInputRows", 0) == 0:
         q.awaitTermination(1)
     q.stop()  # stopped after at least one completed batch
-    land_topic_stream(spark, topic_log(spark, feed, streaming=True), out, available_now=True)
+    land_topic_stream(spark, topic_log(spark, feed, streaming=True, files_per_batch=1), out, available_now=True)
     landed = spark.read.parquet(os.path.join(out, "messages"))
     keys = landed.groupBy("topic", "partition", "offset").count()
     assert keys.where(F.col("count") > 1).count() == 0
@@ -89,11 +90,9 @@ def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "odd")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    paths = split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
-    for i, p in enumerate(paths):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
     out = os.path.join(scratch_dir, "out")
-    run_dedup_tag_stream(spark, behavior_events(spark, feed, streaming=True), seen_rowkeys(spark, src), out, run_id=7)
+    run_dedup_tag_stream(spark, behavior_events(spark, feed, streaming=True, files_per_batch=1), seen_rowkeys(spark, src), out, run_id=7)
     streamed = spark.read.parquet(os.path.join(out, "tagged_all")).drop("batch_id", "attempt")
     batch = behavior.dedup_tag_users(spark, src, os.path.join(scratch_dir, "batch"), run_id=1)
     assert streamed.where("is_duplicate = -1").count() == batch.where("is_duplicate = -1").count()
@@ -111,11 +110,10 @@ def test_minute_landing_stream_commits_like_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "theme_click_log.parquet"), feed, "theme_click_log", 3)):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "theme_click_log.parquet"), feed, "theme_click_log", 3)
     landing = MinuteLanding(spark, os.path.join(scratch_dir, "landed"), "t_stream_landing", schemas.THEME_CLICK)
     run_minute_landing_stream(
-        clicks.theme_clicks(spark, feed, streaming=True), landing, clicks.with_minutes, os.path.join(scratch_dir, "ck")
+        clicks.theme_clicks(spark, feed, streaming=True, files_per_batch=1), landing, clicks.with_minutes, os.path.join(scratch_dir, "ck")
     )
     assert rows_of_spark(landing.landed()) == rows_of_spark(clicks.theme_clicks_minute_partitions(spark, src))
     committed = rows_of_spark(landing.committed_partitions())
@@ -129,11 +127,10 @@ def test_behavior_topic_ingest_stream_equals_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "odd")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "topic_log.parquet"), feed, "topic_log", 3)
     out = os.path.join(scratch_dir, "out")
-    run_behavior_topic_ingest(spark, topic_log(spark, feed, streaming=True), out)
-    run_behavior_topic_ingest(spark, topic_log(spark, feed, streaming=True), out)  # restart: nothing new
+    run_behavior_topic_ingest(spark, topic_log(spark, feed, streaming=True, files_per_batch=1), out)
+    run_behavior_topic_ingest(spark, topic_log(spark, feed, streaming=True, files_per_batch=1), out)  # restart: nothing new
     streamed = spark.read.parquet(os.path.join(out, "behavior_sink")).drop("batch_id", "attempt")
     batch = topics.behavior_topic_ingest(spark, src, os.path.join(scratch_dir, "batch"))
     assert rows_of_spark(streamed) == rows_of_spark(batch)
@@ -149,10 +146,9 @@ def test_first_rows_stream_is_append_only_and_equals_batch(spark, scratch_dir):
     src = os.path.join(data_root(), "odd")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3, sort_by="event_seq")):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3, sort_by="event_seq")
     out = os.path.join(scratch_dir, "out")
-    run_first_rows_stream(spark, behavior_events(spark, feed, streaming=True), out, run_id=1)
+    run_first_rows_stream(spark, behavior_events(spark, feed, streaming=True, files_per_batch=1), out, run_id=1)
     emitted = spark.read.parquet(os.path.join(out, "first")).drop("batch_id", "attempt")
     assert emitted.groupBy("rowkey").count().where("count > 1").count() == 0  # never emitted twice
     assert rows_of_spark(emitted.drop("rowkey")) == rows_of_spark(behavior.keep_first_row_per_user(spark, src))
@@ -165,10 +161,9 @@ def test_first_sightings_across_runs_stream(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    for i, p in enumerate(split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 2, sort_by="event_seq")):
-        os.utime(p, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 2, sort_by="event_seq")
     out = os.path.join(scratch_dir, "out")
-    run_first_rows_stream(spark, behavior_events(spark, feed, streaming=True), out, run_id=1, earlier_keys=seen_rowkeys(spark, src))
+    run_first_rows_stream(spark, behavior_events(spark, feed, streaming=True, files_per_batch=1), out, run_id=1, earlier_keys=seen_rowkeys(spark, src))
     emitted = spark.read.parquet(os.path.join(out, "first")).drop("batch_id", "attempt")
     batch = behavior.dedup_across_runs(spark, src, os.path.join(scratch_dir, "batch"), run_id=1)
     assert rows_of_spark(emitted) == rows_of_spark(batch)
