@@ -6,13 +6,13 @@ by itself. Frequent ones are dealt into a few classes, fewer than the n-grams th
 that two shared ones fall into one class: they are indexed as pairs within a class, which far fewer
 texts have in common than either. What meets in the index is verified on the texts.
 
-Texts with equal sets are one node from the start. In a group of near copies, members are compared
-with a few hubs instead of each other; pairs are enumerated only where hubs leave a group open.
+Texts with equal sets are one node from the start. Where a key has few nodes, their pairs are
+verified. Nodes that meet at larger keys, such as a large group of near copies, are compared in
+blocks inside tasks, which return what belongs together and no pairs.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +30,9 @@ BLOCKS = 64
 TOKEN_BITS = 50  # an n-gram's hash, below the number of its text in a slice
 TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 TEXTS = 1 << (64 - TOKEN_BITS)
-HUB_ROUNDS = 3  # before all pairs that are still open are compared
-FEW_PAIRS = 3  # pairs for each entry of the index that may be compared at once
+FEW_NODES = 64  # of a key, whose pairs are verified one by one
+BLOCK_NODES = 1000  # of a group, compared with those of another block at a time
+COLUMNS = 2048  # n-grams that a block is multiplied over at a time
 FEW_ROWS = 1_000_000  # of three numbers each, that may be broadcast
 NO_ID = (1 << 63) - 1
 SLICE_BYTES = 6 << 20
@@ -208,18 +209,49 @@ def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, salts: in
     return rows.select("a", "b", "text", "text_a").mapInArrow(check, "a long, b long")
 
 
-def open_pairs(index: DataFrame, turn: int, every: bool, percent: int) -> DataFrame:
-    """Pairs of nodes that share a key but no component yet: every one, or each key's nodes with one
-    hub, which differs from turn to turn."""
-    side = lambda s: index.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "root")))
-    if every:
-        pairs = side("a").join(side("b"), "key").filter("node_a < node_b")
-    else:
-        hub = F.min_by(F.struct("node", "size", "root"), F.xxhash64("node", F.lit(turn)))
-        hubs = index.groupBy("key").agg(hub.alias("hub"))
-        pairs = hubs.select("key", *(F.col(f"hub.{c}").alias(f"{c}_a") for c in ("node", "size", "root"))).join(side("b"), "key")
+def key_pairs(index: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes that share a key and whose sizes allow them to be similar."""
+    side = lambda s: index.select("key", F.col("node").alias(s), F.col("size").alias(f"size_{s}"))
     alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    return pairs.filter((F.col("root_a") != F.col("root_b")) & alike).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return side("a").join(side("b"), "key").filter((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+
+
+def blocks_of(index: DataFrame) -> DataFrame:
+    """Nodes that large keys tie together, with every ``block`` of two parts of their group that they
+    are to be compared in. A group that fits is one block."""
+    hubs = index.groupBy("key").agg(F.min("node").alias("a"))
+    roots = connected_components(index.join(hubs, "key").select("a", F.col("node").alias("b")))
+    sizes = roots.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
+    paired = roots.join(sizes, "root").withColumn("part", part).select("node", "root", "part", F.explode(others).alias("other"))
+    return paired.select("node", F.struct("root", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")).alias("block"))
+
+
+def linked_in_block(rows: pa.Table, n: int, percent: int) -> pa.Table:
+    """Ties each text of a block to the first one that links lead to, if that is another."""
+    sets = Shingles(rows.column("text").combine_chunks(), n)
+    count = len(sets.counts)
+    # Products of indicator columns count what two sets share; n-grams of one text alone add nothing.
+    _, column, held = np.unique(sets.tokens, return_inverse=True, return_counts=True)
+    text = sets.text[held[column] > 1]
+    _, column = np.unique(column[held[column] > 1], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((count, count), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((count, COLUMNS), np.float32)
+        has[text[low:high], column[low:high] - start] = 1
+        shared += has @ has.T
+    union = sets.counts[:, None] + sets.counts[None, :] - shared
+    root = np.arange(count)
+    for i, links in enumerate(100 * shared >= percent * union):
+        met = np.unique(root[np.append(np.flatnonzero(links), i)])
+        root[np.isin(root, met)] = met[0]
+    nodes = rows.column("node").to_numpy()
+    moved = np.flatnonzero(root != np.arange(count))
+    return pa.table({"a": pa.array(nodes[root[moved]]), "b": pa.array(nodes[moved])})
 
 
 def with_enough_keys(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -233,10 +265,9 @@ def with_enough_keys(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFr
     return both.filter(shared > classes).select("a", "b")
 
 
-def texts_of(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """One text for each node of the pairs. The rows to take are broadcast while they are few enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = needed.join(nodes.select("node", "place.*"), "node")
+def texts_of(needed: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """One text for each of the nodes. The rows to take are broadcast while they are few enough."""
+    needed = needed.distinct().join(nodes.select("node", "place.*"), "node")
     if needed.count() <= FEW_ROWS:
         needed = F.broadcast(needed)
     return rows.withColumn("id", F.coalesce("id", F.lit(NO_ID))).join(needed, ["id", "copy"]).select("node", "text")
@@ -277,28 +308,21 @@ def near_duplicate_groups(
     nodes.write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
 
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    for turn in itertools.count():
-        labelled = index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # A key of one component is settled by links, one of two nodes by their comparison.
-        state = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"))
-        state = state.filter("low < high" if turn == 0 else "low < high AND held > 2")
-        state.write.parquet(f"{path}/open/{turn}")
-        state = spark.read.parquet(f"{path}/open/{turn}")
-        held, pairs = state.agg(F.sum("held"), F.sum(F.expr("double(held) * (held - 1) / 2"))).first()
-        if not held:
-            break
-        last = turn == HUB_ROUNDS or pairs <= FEW_PAIRS * held
-        pairs = open_pairs(labelled.join(state.select("key"), "key"), turn, last, percent)
-        with_enough_keys(pairs, nodes, percent).write.parquet(f"{path}/pairs/{turn}")
-        pairs = spark.read.parquet(f"{path}/pairs/{turn}")
-        texts_of(pairs, nodes, rows).write.parquet(f"{path}/texts/{turn}")
-        verified(pairs, spark.read.parquet(f"{path}/texts/{turn}"), n, percent).write.parquet(f"{path}/links/{turn}")
-        links = links.union(spark.read.parquet(f"{path}/links/{turn}"))
-        roots = connected_components(links)
-        if last:
-            break
+    large = index.join(index.groupBy("key").count().filter(F.col("count") > FEW_NODES).select("key"), "key")
+    blocks_of(large).write.parquet(f"{path}/blocks")
+    blocks = spark.read.parquet(f"{path}/blocks")
+    with_enough_keys(key_pairs(index.join(large.select("key").distinct(), "key", "left_anti"), percent), nodes, percent).write.parquet(
+        f"{path}/pairs"
+    )
+    pairs = spark.read.parquet(f"{path}/pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(blocks.select("node"))
+    texts_of(needed, nodes, rows).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+
+    verified(pairs, texts, n, percent).write.parquet(f"{path}/links/0")
+    in_blocks = blocks.join(texts, "node").groupBy("block").applyInArrow(lambda t: linked_in_block(t, n, percent), "a long, b long")
+    in_blocks.write.parquet(f"{path}/links/1")
+    roots = connected_components(spark.read.parquet(f"{path}/links/0", f"{path}/links/1"))
 
     names = profile.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
     names = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

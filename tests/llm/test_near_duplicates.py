@@ -47,9 +47,10 @@ def corpus(rng, size):
     return list(zip(rng.sample(range(10 * size), size), texts))
 
 
-@pytest.mark.parametrize("n,percent,few", [(3, 90, 3), (5, 80, 0), (1, 70, 0)])
-def test_equals_brute_force(spark, monkeypatch, n, percent, few):
-    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few)
+@pytest.mark.parametrize("n,percent,few,block", [(3, 90, 64, 1000), (5, 80, 2, 1000), (1, 70, 4, 20)])
+def test_equals_brute_force(spark, monkeypatch, n, percent, few, block):
+    monkeypatch.setattr(near_duplicates, "FEW_NODES", few)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
     rows = corpus(random.Random(n), 400)
     df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, node int").repartition(3)
     want = brute_force(rows, n, percent)
