@@ -1,204 +1,140 @@
 """Time-partitioned Parquet landing with partition commit.
 
-Rows land under ``dt=/hr=/mi=`` folders. A partition is committed once the watermark (the
-largest event time seen, less a delay) passes the partition's minute start plus a commit
-delay: it is registered in the catalog, then marked with a ``_SUCCESS`` file. Rows that arrive
-after a commit are appended and the partition is committed again. Only partition names and the
-watermark pass through the driver; the rows stay on the executors.
+A stream lands rows under ``dt=/hr=/mi=`` folders through Spark's own file sink, whose log of
+finished batches makes a crash or restart neither lose nor double a row. A partition is committed
+once the watermark (the largest event time landed, less a delay) passes its minute's start plus a
+commit delay: it is registered in the catalog, then marked with a ``_SUCCESS`` file. Rows that
+arrive after a commit have the partition committed again. Only partition names pass through the
+driver; it moves no data file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-import uuid
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddyline.sinks.files import first_attempts, exists, glob_files, move, touch
+from eddyline.sinks.files import touch
 from eddyline.sinks.tables import BatchLog
+from eddyline.sources.database import DATABASE
 
 PARTITION_COLUMNS = ("dt", "hr", "mi")
+# Partitions that one catalog statement registers.
+REGISTER_AT_ONCE = 1000
 
 
-@dataclass
 class MinuteLanding:
-    """A landed table partitioned by day, hour and minute strings, with commit bookkeeping."""
-
-    spark: SparkSession
-    path: str
-    table: str
-    schema: StructType
-    watermark_delay_s: int = 5
-    commit_delay_s: int = 60
-    # Files written per minute partition and batch. One suits small minutes; at volume, size it
-    # so each file holds a few hundred MB, which also splits a hot minute over several tasks.
-    files_per_partition: int = 1
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_landing_state"
-
-    @property
-    def state(self) -> BatchLog:
-        """Per landed batch: the partitions it touched and their largest event time."""
-        return BatchLog(self.spark, self.state_path)
-
-    def create_table(self) -> None:
-        """Register the table (external, partitioned) in the catalog if it is missing."""
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema_with_partitions().fields
-        )
-        parts = ", ".join(PARTITION_COLUMNS)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{self.path}'"
-        )
+    """A table landed under ``path``, partitioned by day, hour and minute strings.
+
+    ``event_time`` gives a landed row's time. The catalog table's name follows from the path, so
+    every run into one folder works on the same table and the same commit records.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        event_time: Column,
+        watermark_delay_s: int = 5,
+        commit_delay_s: int = 60,
+    ):
+        self.spark, self.path, self.event_time = spark, path.rstrip("/"), event_time
+        self.watermark_delay_s, self.commit_delay_s = watermark_delay_s, commit_delay_s
+        self.schema = StructType(list(schema.fields))
+        for c in PARTITION_COLUMNS:
+            self.schema = self.schema.add(c, "string")
+        self.table = f"{DATABASE}.landed_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
+        self.commits = BatchLog(spark, f"{self.path}_commits")
 
-    def land_batch(self, rows: DataFrame, event_time: str, batch_id: int) -> list[tuple]:
-        """Append one batch and commit every partition that became due; returns the commits.
+    def land(self, rows: DataFrame, trigger_interval: str | None = None):
+        """Land a stream of rows that carry the table's columns; returns the query.
 
-        ``rows`` carries the table's columns, ``dt``/``hr``/``mi`` and the event-time column.
-        The batch is first written whole into its own staging attempt (committed or not at
-        all by Spark's write protocol), then its files are moved into the table's partition
-        folders, skipping any already moved, and finally the batch is recorded. A retry after
-        a crash anywhere in between finishes the same batch without writing a row twice, and
-        re-evaluates the commits.
+        Without an interval it lands what there is and stops. Rows are dealt over the writing tasks
+        by ranges of their minute and a hash of the row: small minutes share a task and a file each,
+        a large one, or the many rows without a time, spread over several.
         """
-        self.create_table()
-        if self.state.committed_attempt(batch_id) is None:
-            staging = f"{self.path.rstrip('/')}/_staging/batch_id={batch_id}"
-            done = first_attempts(self.spark, f"{staging}/attempt=*")
-            attempt = done[0] if done else self._stage(rows, f"{staging}/attempt={uuid.uuid4().hex}")
-            self._publish(attempt)
-            touched = rows.where(F.col("dt").isNotNull()).groupBy(*PARTITION_COLUMNS).agg(
-                F.max(event_time).alias("max_time")
-            )
-            self.state.write_batch(touched, batch_id)
-        return self.commit_due()
-
-    def _stage(self, rows: DataFrame, attempt: str) -> str:
-        data_cols = [f.name for f in self.schema.fields] + list(PARTITION_COLUMNS)
-        # Rows are hashed on the partition values (plus a deterministic salt of the row, when
-        # more than one file per partition is wanted) into an explicit number of write tasks,
-        # several per core. Adaptive execution does not coalesce an explicit count, so many
-        # small minutes are written in parallel, and a hot minute is split over
-        # ``files_per_partition`` tasks. The salt is a hash of the row, so a retried task
-        # routes every row exactly as the first attempt did.
+        columns = self.schema.fieldNames()
         tasks = self.spark.sparkContext.defaultParallelism * 4
-        keys = [F.col(c) for c in PARTITION_COLUMNS]
-        if self.files_per_partition > 1:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.lit(self.files_per_partition))
-            keys.append(salt)
-        (
-            rows.select(*data_cols)
-            .repartition(tasks, *keys)
-            .write.mode("errorifexists")
+        dealt = rows.select(*columns).repartitionByRange(tasks, *PARTITION_COLUMNS, F.xxhash64(*columns))
+        writer = (
+            dealt.writeStream.format("parquet")
             .partitionBy(*PARTITION_COLUMNS)
-            .parquet(attempt)
-        )
-        return attempt
-
-    def _publish(self, attempt: str) -> None:
-        """Move a staged attempt's data files into the table (file names are unique per job)."""
-        files = glob_files(self.spark, f"{attempt.rstrip('/')}/dt=*/hr=*/mi=*/part-*")
-        root = self.path.rstrip("/")
-        moves = [(f, root + f[f.index("/dt=", f.index("/attempt=")):]) for f in files]
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(lambda m: move(self.spark, *m), moves))
-
-    def watermark(self):
-        """Largest event time landed so far, less the watermark delay (None before any)."""
-        state = self.state.read()
-        return state.agg(
-            (F.max("max_time") - F.make_dt_interval(secs=F.lit(self.watermark_delay_s))).alias("wm")
-        ).first()["wm"]
-
-    def close_input(self) -> list[tuple]:
-        """Commit every landed partition, due or not: the end of a bounded input.
-
-        The watermark never passes the last minutes of a finished input, so they would stay
-        open; call this once the input is known to be complete.
-        """
-        return self.commit_due(all_partitions=True)
-
-    def due_partitions(self) -> DataFrame:
-        """Partitions whose minute start plus the commit delay lies before the watermark, with
-        the batch that last touched them."""
-        wm = self.watermark()
-        state = self.state.read()
-        parts = state.groupBy(*PARTITION_COLUMNS).agg(F.max("batch_id").alias("last_batch"))
-        if wm is None:
-            return parts.where(F.lit(False))
-        start = F.to_timestamp(
-            F.concat_ws(" ", "dt", F.concat_ws(":", "hr", "mi")), "yyyy-MM-dd HH:mm"
+            .option("path", self.path)
+            .option("checkpointLocation", f"{self.path}_checkpoint")
         )
-        due = F.lit(wm) > start + F.make_dt_interval(secs=F.lit(self.commit_delay_s))
-        return parts.where(due).select(*PARTITION_COLUMNS, "last_batch")
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.path.rstrip('/')}/_landing_commits"
-
-    def commit_due(self, all_partitions: bool = False) -> list[tuple]:
-        """Register and mark every due partition not committed since it last received rows.
+        if trigger_interval:
+            return writer.trigger(processingTime=trigger_interval).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
-        Pending partitions come from an anti join of the due list with the commit records, so
-        only partition names reach the driver. Registration is one catalog statement per 500
-        partitions; markers are created by a few threads; the commit records are appended as
-        one small table per round.
+    def landed(self) -> DataFrame:
+        """Every row of finished batches, committed or not, partitions as strings."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def partitions(self) -> DataFrame:
+        """Each minute partition with its ``row_count`` and whether it is ``due`` at the watermark."""
+        held = (
+            self.landed()
+            .groupBy(*PARTITION_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("row_count"), F.max(self.event_time).alias("last_time"))
+            .where(F.col("dt").isNotNull())
+        )
+        newest = held.agg(F.max("last_time")).first()[0]
+        seconds = lambda n: F.make_dt_interval(secs=F.lit(n))
+        start = F.to_timestamp(F.concat_ws(" ", "dt", F.concat_ws(":", "hr", "mi")), "yyyy-MM-dd HH:mm")
+        due = F.lit(newest) - seconds(self.watermark_delay_s) > start + seconds(self.commit_delay_s)
+        return held.select(*PARTITION_COLUMNS, "row_count", F.coalesce(due, F.lit(False)).alias("due"))
+
+    def committed(self) -> DataFrame:
+        """Committed partitions, each with the rows it had when last committed."""
+        if not self.commits.committed_batches():
+            return self.spark.createDataFrame([], "dt string, hr string, mi string, row_count bigint")
+        return self.commits.read().groupBy(*PARTITION_COLUMNS).agg(F.max("row_count").alias("row_count"))
+
+    def commit_due(self, all_partitions: bool = False) -> list[tuple[str, str, str]]:
+        """Register and mark every due partition that has rows since its last commit; returns them.
+
+        ``all_partitions`` commits the rest too: the watermark never passes the last minutes of an
+        input that has ended. A crash in between leaves the records as they were, and the next call
+        does the same partitions again, which changes nothing.
         """
-        if all_partitions:
-            due = self.state.read().groupBy(*PARTITION_COLUMNS).agg(F.max("batch_id").alias("last_batch"))
-        else:
-            due = self.due_partitions()
-        if exists(self.spark, self.commits_path):
-            done = self.spark.read.parquet(self.commits_path).select(*PARTITION_COLUMNS, "last_batch")
-            due = due.join(done, [*PARTITION_COLUMNS, "last_batch"], "left_anti")
-        pending = [(r.dt, r.hr, r.mi, r.last_batch) for r in due.collect()]
+        wanted = self.partitions().where(F.lit(all_partitions) | F.col("due")).drop("due")
+        pending = wanted.join(self.committed(), [*PARTITION_COLUMNS, "row_count"], "left_anti").collect()
         if not pending:
             return []
-        for chunk_start in range(0, len(pending), 500):
-            chunk = pending[chunk_start : chunk_start + 500]
-            specs = " ".join(
-                f"PARTITION (dt='{dt}', hr='{hr}', mi='{mi}')" for dt, hr, mi, _ in chunk
+        names = [(r.dt, r.hr, r.mi) for r in pending]
+        # A catalog that lives no longer than its session has forgotten what earlier ones committed.
+        forgotten = [] if self.spark.catalog.tableExists(self.table) else self.committed().collect()
+        self.create_table()
+        self.register([*names, *((r.dt, r.hr, r.mi) for r in forgotten)])
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda n: touch(self.spark, f"{self.path}/dt={n[0]}/hr={n[1]}/mi={n[2]}/_SUCCESS"), names))
+        self.commits.add(self.spark.createDataFrame(pending, "dt string, hr string, mi string, row_count bigint"))
+        return names
+
+    def register(self, names: list[tuple[str, str, str]]) -> None:
+        """Add partitions to the catalog table; those it has stay as they are."""
+        for i in range(0, len(names), REGISTER_AT_ONCE):
+            specs = (
+                f"PARTITION (dt='{d}', hr='{h}', mi='{m}') LOCATION '{self.path}/dt={d}/hr={h}/mi={m}'"
+                for d, h, m in names[i : i + REGISTER_AT_ONCE]
             )
-            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {specs}")
-        markers = [f"{self.path}/dt={dt}/hr={hr}/mi={mi}/_SUCCESS" for dt, hr, mi, _ in pending]
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(lambda m: touch(self.spark, m), markers))
-        round_id = max(b for *_, b in pending)
-        records = self.spark.createDataFrame(
-            pending, "dt string, hr string, mi string, last_batch bigint"
-        )
-        records.write.mode("append").parquet(f"{self.commits_path}/round={round_id}")
-        return [(dt, hr, mi) for dt, hr, mi, _ in pending]
+            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(specs)}")
 
-    def landed(self) -> DataFrame:
-        """Every landed row, read from the files (committed or not), partitions as strings."""
-        return self.spark.read.schema(self.schema_with_partitions()).parquet(self.path)
+    def create_table(self) -> None:
+        """Make the external catalog table that committed partitions are added to, if it is missing.
 
-    def schema_with_partitions(self) -> StructType:
-        s = StructType(list(self.schema.fields))
-        for c in PARTITION_COLUMNS:
-            s = s.add(c, "string")
-        return s
-
-    def committed_partitions(self) -> DataFrame:
-        """Partitions registered in the catalog, as ``dt, hr, mi`` columns."""
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.table}")
-        kv = F.split(F.col("partition"), "/")
-        return shown.select(
-            *[
-                F.regexp_extract(kv[i], r"^[^=]+=(.*)$", 1).alias(name)
-                for i, name in enumerate(PARTITION_COLUMNS)
-            ]
+        Its own folder stays empty: the landed one holds the file sink's log, and partitions that are
+        not committed yet.
+        """
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{self.path}_table'"
         )
-
-
-def partition_names(df: DataFrame, cols: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
-    """Distinct partition values of a DataFrame."""
-    return df.select(*cols).distinct()

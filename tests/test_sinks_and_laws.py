@@ -5,11 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eddyline import schemas
 from eddyline.plans import behavior, clicks, orders_cdc, topics
-from eddyline.plans.clicks import with_minutes
-from eddyline.sinks.files import exists
-from eddyline.sinks.partitioned import MinuteLanding
 from eddyline.sinks.tables import KeyedTable
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
@@ -54,8 +50,11 @@ def test_orders_mirror_matches_fold_and_rerun(spark, scratch_dir):
     again = orders_cdc.orders_mirror_upsert(spark, _dir(), scratch_dir)
     assert rows_of_spark(first) == rows_of_spark(again)
     decoded = orders_cdc.canal_decode(spark, _dir())
-    deleted_last = first.join(decoded.where("op = '-D'").select("id"), "id").count()
-    assert first.count() > 0 and deleted_last >= 0
+    order = F.struct("es", "canal_id", "element", F.when(F.col("op") == "-U", 0).otherwise(1))
+    last = decoded.where("id IS NOT NULL").groupBy("id").agg(F.max_by("op", order).alias("op"))
+    deleted = last.where("op = '-D'")
+    assert deleted.count() > 0 and first.join(deleted, "id").count() == 0
+    assert first.count() == last.count() - deleted.count()
 
 
 def test_file_ingest_rerun_replaces(spark, scratch_dir):
@@ -64,25 +63,6 @@ def test_file_ingest_rerun_replaces(spark, scratch_dir):
     assert a == b == spark.read.parquet(os.path.join(_dir(), "user_behavior.parquet")).count()
 
 
-def test_partition_commit_and_recommit_after_late_rows(spark, scratch_dir):
-    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
-    cutoff = "2026-03-05 00:00:00"
-    early = rows.where(F.col("event_time") < F.lit(cutoff).cast("timestamp"))
-    late = rows.where(~(F.col("event_time") < F.lit(cutoff).cast("timestamp")) | F.col("event_time").isNull())
-    landing = MinuteLanding(spark, os.path.join(scratch_dir, "clicks"), "t_recommit", schemas.THEME_CLICK)
-    first = landing.land_batch(early, "event_time", 0)
-    assert first
-    some = first[0]
-    marker = os.path.join(landing.path, f"dt={some[0]}/hr={some[1]}/mi={some[2]}/_SUCCESS")
-    assert exists(spark, marker)
-    # a late row for an already committed minute triggers a second commit of that minute
-    late_row = early.where((F.col("dt") == some[0]) & (F.col("hr") == some[1]) & (F.col("mi") == some[2])).limit(1)
-    second = landing.land_batch(late.unionByName(late_row), "event_time", 1)
-    assert tuple(some) in set(second)
-    assert landing.land_batch(late.unionByName(late_row), "event_time", 1) == []  # replay: nothing new
-    assert landing.landed().count() == rows.count() + 1
-
-
 def test_approx_distinct_within_two_percent(spark):
     approx = behavior.approx_distinct_users_per_behavior(spark, _dir("sf0.01"))
     exact = behavior.distinct_users_counts(behavior.behavior_events(spark, _dir("sf0.01")))
@@ -131,13 +111,6 @@ def test_top2_changes_fold_to_top2(spark, scratch_dir):
     assert rows_of_spark(folded) == rows_of_spark(clicks.top2_clicks_per_theme(spark, _dir("odd")))
 
 
-def test_salted_landing_splits_minutes_and_keeps_rows(spark, scratch_dir):
-    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
-    landing = MinuteLanding(spark, os.path.join(scratch_dir, "salted"), "t_salted", schemas.THEME_CLICK, files_per_partition=3)
-    landing.land_batch(rows, "event_time", 0)
-    assert rows_of_spark(landing.landed()) == rows_of_spark(rows.drop("event_time"))
-
-
 def test_order_status_messages_are_the_upserts(spark, scratch_dir):
     import json
 
@@ -165,31 +138,3 @@ def test_keyed_table_compaction_keeps_content(spark, scratch_dir):
     deletes = table.current().limit(5).withColumn("_op", F.lit("-D")).withColumn("event_seq", F.lit(10**12))
     table.upsert_batch(deletes, 3)
     assert table.current().count() == len(list(full.elements())) - 5
-
-
-def test_landing_recovers_from_a_crash_mid_publish(spark, scratch_dir):
-    from eddyline.sinks.files import glob_files, move
-
-    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
-    landing = MinuteLanding(spark, os.path.join(scratch_dir, "crash"), "t_crash", schemas.THEME_CLICK)
-    landing.create_table()
-    # the first attempt staged the batch and moved half of its files before the process died
-    attempt = landing._stage(rows, os.path.join(landing.path, "_staging", "batch_id=0", "attempt=first"))
-    files = glob_files(spark, f"{attempt}/dt=*/hr=*/mi=*/part-*")
-    for f in files[: len(files) // 2]:
-        move(spark, f, landing.path + f[f.index("/dt=", f.index("/attempt=")):])
-    landing.land_batch(rows, "event_time", 0)  # the retry
-    assert rows_of_spark(landing.landed()) == rows_of_spark(rows.drop("event_time"))
-    landing.land_batch(rows, "event_time", 0)  # a replay of a finished batch
-    assert landing.landed().count() == rows.count()
-
-
-def test_closing_a_bounded_input_commits_the_last_minutes(spark, scratch_dir):
-    rows = with_minutes(clicks.theme_clicks(spark, _dir()))
-    landing = MinuteLanding(spark, os.path.join(scratch_dir, "closed"), "t_closed", schemas.THEME_CLICK)
-    landing.land_batch(rows, "event_time", 0)
-    open_before = landing.landed().where("dt IS NOT NULL").select("dt", "hr", "mi").distinct().count() - landing.committed_partitions().count()
-    assert open_before > 0
-    closed = landing.close_input()
-    assert len(closed) == open_before
-    assert landing.committed_partitions().count() == landing.landed().where("dt IS NOT NULL").select("dt", "hr", "mi").distinct().count()

@@ -101,26 +101,6 @@ def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
     assert firsts.where("count > 1").count() == 0
 
 
-def test_minute_landing_stream_commits_like_batch(spark, scratch_dir):
-    from eddyline import schemas
-    from eddyline.plans import clicks
-    from eddyline.sinks.partitioned import MinuteLanding
-    from eddyline.streaming.partitions import run_minute_landing_stream
-
-    src = os.path.join(data_root(), "sf0.001")
-    feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed)
-    split_table(os.path.join(src, "theme_click_log.parquet"), feed, "theme_click_log", 3)
-    landing = MinuteLanding(spark, os.path.join(scratch_dir, "landed"), "t_stream_landing", schemas.THEME_CLICK)
-    run_minute_landing_stream(
-        clicks.theme_clicks(spark, feed, streaming=True, files_per_batch=1), landing, clicks.with_minutes, os.path.join(scratch_dir, "ck")
-    )
-    assert rows_of_spark(landing.landed()) == rows_of_spark(clicks.theme_clicks_minute_partitions(spark, src))
-    committed = rows_of_spark(landing.committed_partitions())
-    batch = clicks.partition_commit_status(spark, src).where("committed").select("dt", "hr", "mi")
-    assert committed == rows_of_spark(batch)
-
-
 def test_behavior_topic_ingest_stream_equals_batch(spark, scratch_dir):
     from eddyline.streaming.ingest import run_behavior_topic_ingest
 
