@@ -113,7 +113,7 @@ def distinct_users_per_behavior_daily(spark: SparkSession, data_dir: str) -> Dat
     prepare(spark)
     ev = behavior_events(spark, data_dir)
     day = F.to_date(epoch_seconds_to_timestamp(F.col("ts")))
-    code = F.lower(F.regexp_replace(F.col("behavior"), r"^\s+|\s+$", ""))
+    code = F.lower(F.regexp_replace(F.col("behavior"), r"(?U)^\s+|\s+$", ""))
     cleaned = ev.select(day.alias("day"), code.alias("code"), "user_id").where(
         F.col("day").isNotNull() & F.col("code").isNotNull() & (F.col("code") != "")
     )
@@ -314,6 +314,42 @@ def dedup_tag_users(
     return written.select(*EVENT_COLUMNS, "rowkey", "is_duplicate")
 
 
+def dedup_tag_users_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same tags from the behaviour files read as a stream, which a later call resumes.
+
+    Keys are remembered across batches, restarts and runs. Returns the first output.
+    """
+    from eddyline.streaming.dedup import run_dedup_tag_stream
+
+    prepare(spark)
+    out = output_dir(spark, "dedup_tag_users_stream", out_dir)
+    run_dedup_tag_stream(spark, behavior_events(spark, data_dir, streaming=True), seen_rowkeys(spark, data_dir), out, run_id=0)
+    return BatchLog(spark, f"{out}/tagged_all").read().select(*EVENT_COLUMNS, "rowkey", "is_duplicate")
+
+
+def behavior_counts_flattened_max(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running distinct users per behaviour forwarded as a flat stream, then labelled and recovered.
+
+    The flat rows carry no change kind: each count appears when it is published and again when a
+    newer one withdraws it. As a count never falls, the largest is the current one. Written to the
+    result table, whose rows are returned.
+    """
+    from eddyline.streaming.flagship import run_flat_counts_stream
+
+    prepare(spark)
+    out = output_dir(spark, "behavior_counts_flattened_max", out_dir)
+    run_flat_counts_stream(spark, data_dir, out).createOrReplaceTempView("flat_behavior_counts")
+    behavior_dim_now(spark, data_dir).createOrReplaceTempView("current_behavior_labels")
+    labelled = spark.sql(
+        """
+        SELECT l.c_name AS behavior, max(c.count_unique_user) AS count_unique_user, c.behavior AS e_name
+        FROM flat_behavior_counts c LEFT JOIN current_behavior_labels l ON c.behavior = l.e_name
+        GROUP BY l.c_name, c.behavior
+        """
+    )
+    return BatchLog(spark, f"{out}/result").add(labelled)
+
+
 def dedup_across_runs(
     spark: SparkSession,
     data_dir: str,

@@ -99,12 +99,17 @@ def decode_json_objects(messages: DataFrame, topic: str, text_schema: StructType
     if "_corrupt_record" not in schema.fieldNames():
         schema = StructType(list(schema.fields)).add("_corrupt_record", "string")
     parsed = select_topic(messages, topic).withColumn(
-        "j", F.from_json("text", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+        "j", F.from_json("text", schema, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
     )
-    bad = F.col("j").isNull() | F.col("j._corrupt_record").isNotNull()
+    # The parser stops at the object's end; text behind it shows in the last character.
+    closed = F.regexp_like("text", F.lit(r"\}\s*$"))
+    bad = F.col("j").isNull() | F.col("j._corrupt_record").isNotNull() | ~closed
     return parsed.where(~bad), _quarantine(parsed, bad)
 
 
+# A full date and time in UTC; a time alone would be taken for today's.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+
 BEHAVIOR_JSON_TEXT = StructType().add("user_id", "string").add("item_id", "string").add(
     "category_id", "string"
 ).add("behavior", "string").add("ts", "string")
@@ -124,7 +129,7 @@ def decode_behavior_json(messages: DataFrame, topic: str = "user_behavior") -> D
         to_bigint(F.col("j.item_id")).alias("item_id"),
         F.col("j.behavior").alias("behavior"),
         to_bigint(F.col("j.category_id")).alias("category_id"),
-        F.expr("try_cast(j.ts AS TIMESTAMP)").alias("ts"),
+        F.when(F.regexp_like("j.ts", F.lit(ISO_TIME)), F.col("j.ts").try_cast("timestamp")).alias("ts"),
     )
     return Decoded(rows, bad)
 

@@ -15,6 +15,7 @@ from eddyline.operators.refresh import RefreshingDimension
 from eddyline.plans.behavior import label_counts, result_table
 from eddyline.plans.common import behavior_dim_now, behavior_events
 from eddyline.session import use_rocksdb_state
+from eddyline.sinks.tables import BatchLog
 
 # The label dimension is reloaded at most this often (the database lookup cache TTL).
 LABEL_TTL_SECONDS = 10.0
@@ -68,6 +69,34 @@ def run_distinct_users_stream(
     return writer.trigger(processingTime=trigger_interval).start()
 
 
+def run_flat_counts_stream(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Forward the running counts as plain rows until the files are read; returns all rows so far.
+
+    Each published count is a row, and so is the older one that it withdraws.
+    """
+    use_rocksdb_state(spark)
+    flat = BatchLog(spark, f"{out}/flat_counts")
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("behavior", "count_unique_user")
+        if flat.committed_batches():
+            last = flat.read().groupBy("behavior").agg(F.max("count_unique_user").alias("count_unique_user"))
+            changed = rows.select(F.col("behavior").alias("changed"))
+            rows = rows.unionByName(last.join(changed, F.col("behavior").eqNullSafe(F.col("changed")), "left_semi"))
+        flat.write_batch(rows, batch_id)
+
+    query = (
+        distinct_users_stream(behavior_events(spark, data_dir, streaming=True))
+        .writeStream.outputMode("update")
+        .foreachBatch(forward)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return flat.read().drop("batch_id")
+
+
 def current_result(spark: SparkSession, out: str) -> DataFrame:
     """The flagship result table as it stands."""
     return result_table(spark, out).current().select("behavior", "count_unique_user", "e_name")
