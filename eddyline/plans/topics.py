@@ -131,14 +131,22 @@ def order_item_left_join_changes(spark: SparkSession, data_dir: str) -> DataFram
     ).select(*JOINED_COLUMNS, "_op", "_seq")
 
 
+def matched_within_ten_seconds(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with the items of theirs whose event time lies within ten seconds of their own.
+
+    Both sides keep their event time and its watermark, so a stream drops what can no longer match.
+    """
+    pairs = interval_join(
+        orders.select(*ORDER_COLUMNS, "event_time"), items.select(*ITEM_COLUMNS, "event_time"),
+        [("order_id", "order_id")], "event_time", "event_time", -10, 10,
+    )
+    return pairs.select(*JOINED_COLUMNS)
+
+
 def order_item_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders joined to items whose event time lies within ten seconds of the order's."""
     prepare(spark)
-    orders, items = _orders_and_items(spark, data_dir)
-    return interval_join(
-        orders.select(*ORDER_COLUMNS), items.select(*ITEM_COLUMNS),
-        [("order_id", "order_id")], "ts", "ts", -10, 10,
-    ).select(*JOINED_COLUMNS)
+    return matched_within_ten_seconds(*_orders_and_items(spark, data_dir))
 
 
 def items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 join with 5 s watermarks drops a row that arrives behind the watermark."""
 
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from eddyline.operators.joins import equi_join, interval_join
+from eddyline.operators.joins import equi_join
 from eddyline.plans import topics
 from eddyline.plans.common import topic_log
 from eddyline.sources.topics import decode_order_items_csv, decode_orders_csv
@@ -68,8 +69,26 @@ def test_interval_join_drops_rows_behind_the_watermark(spark, scratch_dir):
         pq.write_table(table, path)
         os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
     log = topic_log(spark, feed, streaming=True, files_per_batch=1)
-    orders = decode_orders_csv(log).rows.select("user_id", "order_id", "ts", "event_time")
-    items = decode_order_items_csv(log).rows.select("order_id", "item_id", "ts", "event_time")
-    joined = interval_join(orders, items, [("order_id", "order_id")], "event_time", "event_time", -10, 10)
+    joined = topics.matched_within_ten_seconds(decode_orders_csv(log).rows, decode_order_items_csv(log).rows)
     got = sorted(r.order_id for r in _run(joined.select("order_id", "item_id"), scratch_dir, "interval").collect())
     assert got == [1, 3, 4]
+
+
+def test_interval_stream_equals_batch_when_rows_are_in_time(spark, scratch_dir):
+    """Made-up messages, each at most four seconds behind the newest one."""
+    rng, feed = random.Random(4), os.path.join(scratch_dir, "feed")
+    os.makedirs(os.path.join(feed, "topic_log.parquet"))
+    for batch in range(5):
+        times = sorted(1000 + 20 * batch + rng.randrange(20) for _ in range(60))
+        late = lambda t: t - rng.randrange(5)
+        orders = [f"1,{rng.randrange(40)},{late(t)}" for t in times]
+        items = [f"{rng.randrange(40)},{i},{late(t)}" for i, t in enumerate(times)]
+        sides = [_csv_messages(orders, "order_csv"), _csv_messages(items, "order_item_csv")]
+        table = pa.table({k: [x for side in sides for x in list(side[k])] for k in sides[0]})
+        path = os.path.join(feed, "topic_log.parquet", f"part-{batch}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + batch * 10, 1_000_000 + batch * 10))
+    log = topic_log(spark, feed, streaming=True, files_per_batch=1)
+    joined = topics.matched_within_ten_seconds(decode_orders_csv(log).rows, decode_order_items_csv(log).rows)
+    streamed = rows_of_spark(_run(joined, scratch_dir, "in_time"))
+    assert streamed == rows_of_spark(topics.order_item_interval_join(spark, feed)) and len(streamed) > 50
