@@ -18,11 +18,12 @@ from eddyline.sources.topics import Decoded, decode_json_objects
 
 ROW_MAPS = ArrayType(MapType(StringType(), StringType()))
 
-# Only the envelope fields the decoder uses are parsed; the JSON reader skips the others.
+# Only the envelope fields the decoder uses are parsed; the JSON reader skips the others. Rows are
+# first read as text, so one of another shape is null by itself and leaves the envelope whole.
 ENVELOPE_TEXT = (
     StructType()
-    .add("data", ROW_MAPS)
-    .add("old", ROW_MAPS)
+    .add("data", StringType())
+    .add("old", StringType())
     .add("type", StringType())
     .add("es", StringType())
     .add("id", StringType())
@@ -71,8 +72,8 @@ def decode_canal(
         F.col("j.type").alias("_type"),
         F.col("j.id").try_cast("bigint").alias("canal_id"),
         F.col("j.es").try_cast("bigint").alias("es"),
-        F.col("j.data").alias("_data"),
-        F.col("j.old").alias("_old"),
+        F.from_json("j.data", ROW_MAPS).alias("_data"),
+        F.from_json("j.old", ROW_MAPS).alias("_old"),
     ).where(F.col("_type").isin("INSERT", "UPDATE", "DELETE"))
     elems = env.select(
         "*", F.posexplode(F.col("_data")).alias("element", "_after")

@@ -79,36 +79,6 @@ LANDED_CLICK = StructType(
     + [StructField(c, StringType(), True) for c in ("dt", "hr", "mi")]
 )
 
-# Nested change record as it is parsed: every leaf that may arrive quoted is read as text
-# first and converted afterwards, so a quoted number never nulls its parent.
-NESTED_CHANGE_TEXT = StructType(
-    [
-        StructField(
-            "afterColumns",
-            StructType(
-                [
-                    StructField("created", StringType()),
-                    StructField("extra", StructType([StructField("canGiving", StringType())])),
-                    StructField("parameter", ArrayType(StringType())),
-                ]
-            ),
-        ),
-        StructField("beforeColumns", StringType()),
-        StructField(
-            "tableVersion",
-            StructType(
-                [
-                    StructField("binlogFile", StringType()),
-                    StructField("binlogPosition", StringType()),
-                    StructField("version", StringType()),
-                ]
-            ),
-        ),
-        StructField("touchTime", StringType()),
-        StructField("_corrupt_record", StringType()),
-    ]
-)
-
 # Columns of the shop.orders table carried in change envelopes, in order.
 ORDER_COLUMNS = ["id", "user_id", "status", "amount", "remark", "update_time"]
 

@@ -176,25 +176,32 @@ def decode_order_items_csv(messages: DataFrame, topic: str = "order_item_csv", k
     return decode_timed_csv(messages, topic, ["order_id", "item_id", "ts"], keep=keep)
 
 
+# Parents are read as text first and parsed by themselves.
+NESTED_CHANGE_TEXT = StructType().add("afterColumns", "string").add("beforeColumns", "string").add(
+    "tableVersion", "string"
+).add("touchTime", "string")
+TABLE_VERSION_TEXT = "binlogFile string, binlogPosition string, version string"
+
+
 def decode_nested_change(messages: DataFrame, topic: str = "table_change") -> Decoded:
     """Nested change records: structs, an int array with quoted numbers, nulls at any depth.
 
     Leaves are parsed as text and converted afterwards, so ``[1, "2"]`` becomes ``[1, 2]``
-    instead of nulling the array. A missing parent gives null children.
+    instead of nulling the array. A missing parent, or one of another type, gives null children.
     """
-    from eddyline.schemas import NESTED_CHANGE_TEXT
-
     ok, bad = decode_json_objects(messages, topic, NESTED_CHANGE_TEXT)
+    after = F.from_json("j.afterColumns", "created string, extra string, parameter string")
+    ok = ok.withColumn("after", after).withColumn("version", F.from_json("j.tableVersion", TABLE_VERSION_TEXT))
     rows = ok.select(
         "partition",
         "offset",
-        F.col("j.afterColumns.created").alias("created"),
-        F.expr("try_cast(j.afterColumns.extra.canGiving AS BOOLEAN)").alias("can_giving"),
-        F.transform(F.col("j.afterColumns.parameter"), lambda x: to_int(x)).alias("parameter"),
+        F.col("after.created").alias("created"),
+        F.from_json("after.extra", "canGiving string")["canGiving"].try_cast("boolean").alias("can_giving"),
+        F.transform(F.from_json("after.parameter", "array<string>"), to_int).alias("parameter"),
         F.col("j.beforeColumns").alias("before_columns"),
-        F.col("j.tableVersion.binlogFile").alias("binlog_file"),
-        to_int(F.col("j.tableVersion.binlogPosition")).alias("binlog_position"),
-        to_int(F.col("j.tableVersion.version")).alias("version"),
+        F.col("version.binlogFile").alias("binlog_file"),
+        to_int(F.col("version.binlogPosition")).alias("binlog_position"),
+        to_int(F.col("version.version")).alias("version"),
         to_bigint(F.col("j.touchTime")).alias("touch_time"),
     )
     return Decoded(rows, bad)

@@ -2,9 +2,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from eddyline.plans import orders_cdc, reports, topics
+from eddyline.operators.cdc import decode_canal
+from eddyline.plans import orders_cdc, reports
 from eddyline.plans.common import topic_log
-from eddyline.sources.topics import decode_behavior_json
+from eddyline.sources.topics import decode_behavior_json, decode_nested_change
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
 
@@ -40,3 +41,23 @@ def test_only_whole_json_objects_are_decoded(spark):
     decoded = decode_behavior_json(spark.createDataFrame(rows, log.schema))
     assert [(r.user_id, r.ts is None) for r in decoded.rows.orderBy("offset").collect()] == [(1, False), (2, True)]
     assert [r.offset for r in decoded.quarantine.orderBy("offset").collect()] == [2, 3, 4, 5, 6]
+
+
+def messages(spark, topic, texts):
+    log = topic_log(spark, os.path.join(data_root(), "sf0.001")).limit(0)
+    return spark.createDataFrame([(None, t.encode(), topic, 0, i, None, 0) for i, t in enumerate(texts)], log.schema)
+
+
+def test_members_of_another_type_are_null_by_themselves(spark):
+    """Made-up records whose parents are not what they should be."""
+    texts = [
+        '{"afterColumns": 5, "touchTime": 1}', '{"afterColumns": {"created": "9", "parameter": "x", "extra": 1}, "touchTime": 2}',
+        '{"afterColumns": {"parameter": [1, "2", null]}, "tableVersion": [], "touchTime": 3}',
+    ]
+    decoded = decode_nested_change(messages(spark, "table_change", texts))
+    rows = decoded.rows.orderBy("offset").select("created", "parameter", "version", "touch_time").collect()
+    assert [tuple(r) for r in rows] == [(None, None, None, 1), ("9", None, None, 2), (None, [1, 2, None], None, 3)]
+    envelopes = [f'{{"type": "INSERT", "id": 1, "es": 1, "data": [{{"id": "{i}"}}], "old": {old}}}' for i, old in enumerate(['{}', '""', "null", "[null]"])]
+    changes = decode_canal(messages(spark, "canal_orders", [*envelopes, '{"type": ']), "canal_orders")
+    assert [(r.id, r._op) for r in changes.rows.orderBy("id").collect()] == [(i, "+I") for i in range(4)]
+    assert changes.quarantine.count() == 1
