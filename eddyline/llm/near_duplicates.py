@@ -30,7 +30,7 @@ BLOCKS = 64
 TOKEN_BITS = 50  # an n-gram's hash, below the number of its text in a slice
 TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 TEXTS = 1 << (64 - TOKEN_BITS)
-FEW_NODES = 64  # of a key, whose pairs are verified one by one
+FEW_NODES = 32  # of a key, whose pairs are verified one by one
 BLOCK_NODES = 1000  # of a group, compared with those of another block at a time
 COLUMNS = 2048  # n-grams that a block is multiplied over at a time
 FEW_ROWS = 1_000_000  # of three numbers each, that may be broadcast
@@ -184,12 +184,10 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, "id long, copy long, node long, size long, frequent long, keys array<long>")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int, salts: int = 32) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar. ``a`` may be in very many pairs: its text is
-    sent to as many tasks as its partners are spread over."""
-    pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(salts)))
-    hubs = pairs.select("a", "salt").distinct().join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    rows = pairs.join(texts.select(F.col("node").alias("b"), "text"), "b").join(hubs, ["a", "salt"])
+def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar."""
+    rows = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    rows = rows.join(texts.select(F.col("node").alias("b"), "text"), "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -296,8 +294,8 @@ def near_duplicate_groups(
 
     # Keep the index keys that different nodes share; a key's extremes tell.
     index = profile.select("node", "size", F.explode("keys").alias("key"))
-    shared = index.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    index.join(shared.select("key"), "key").distinct().write.parquet(f"{path}/index")
+    shared = index.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("held"))
+    index.join(shared.filter("low < high").select("key", "held"), "key").distinct().write.parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
 
     place = F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "copy")
@@ -308,12 +306,10 @@ def near_duplicate_groups(
     nodes.write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
 
-    large = index.join(index.groupBy("key").count().filter(F.col("count") > FEW_NODES).select("key"), "key")
-    blocks_of(large).write.parquet(f"{path}/blocks")
+    blocks_of(index.filter(F.col("held") > FEW_NODES)).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    with_enough_keys(key_pairs(index.join(large.select("key").distinct(), "key", "left_anti"), percent), nodes, percent).write.parquet(
-        f"{path}/pairs"
-    )
+    few = key_pairs(index.filter(F.col("held") <= FEW_NODES), percent)
+    with_enough_keys(few, nodes, percent).write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(blocks.select("node"))
     texts_of(needed, nodes, rows).write.parquet(f"{path}/texts")
