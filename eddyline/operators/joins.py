@@ -188,16 +188,17 @@ def left_join_changelog(
     is ``+I`` when its later side arrives. ``_seq`` (a struct of arrival columns and a step,
     withdrawal first) orders the changes. Folding them gives the left join.
     """
-    (lk, rk) = keys[0]
     la = F.struct(*[F.col(c) for c in left_arrival])
     ra = F.struct(*[F.col(c) for c in right_arrival])
     l = left.select(*left_cols, la.alias("_la"))
     r = suffix_clashes(left_cols, right.select(*right_cols, ra.alias("_ra")))
-    rk2 = r.columns[list(right_cols).index(rk)]
+    left_keys = [lk for lk, _ in keys]
+    right_keys = [r.columns[list(right_cols).index(rk)] for _, rk in keys]
     right_out = [c for c in r.columns if c != "_ra"]
 
-    first_match = r.groupBy(F.col(rk2).alias("_fk")).agg(F.min("_ra").alias("_first"))
-    lf = l.join(first_match, l[lk] == first_match["_fk"], "left").drop("_fk")
+    found = [f"_k{i}" for i in range(len(keys))]
+    first_match = r.groupBy(*(F.col(k).alias(f) for k, f in zip(right_keys, found))).agg(F.min("_ra").alias("_first"))
+    lf = l.join(first_match, [l[k] == first_match[f] for k, f in zip(left_keys, found)], "left").drop(*found)
 
     nulls = [F.lit(None).cast(t).alias(c) for c, t in r.select(*right_out).dtypes]
     padded_needed = F.col("_first").isNull() | (F.col("_first") > F.col("_la"))
@@ -210,7 +211,7 @@ def left_join_changelog(
         *left_cols, *nulls, F.lit("-U").alias("_op"),
         F.struct(F.col("_first").alias("at"), F.lit(0).alias("step")).alias("_seq"),
     )
-    pairs = lf.join(r, lf[lk] == r[rk2], "inner")
+    pairs = lf.join(r, [lf[a] == r[b] for a, b in zip(left_keys, right_keys)], "inner")
     replaces = F.col("_first").isNotNull() & (F.col("_first") > F.col("_la")) & (F.col("_ra") == F.col("_first"))
     at = F.greatest(F.col("_la"), F.col("_ra"))
     joined = pairs.select(
