@@ -43,11 +43,6 @@ def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     )
 
 
-def epoch_millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds to a UTC timestamp."""
-    return F.timestamp_millis(millis)
-
-
 def parse_text_time(text: Column, patterns=CLICK_TIME_PATTERNS, shape: str = CLICK_TIME_SHAPE) -> Column:
     """Text in one of the given patterns to a UTC timestamp; any other text gives null."""
     parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])

@@ -1,7 +1,6 @@
 """Declared schemas of the feeds and stores. Readers always get one of these, never inference."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     IntegerType,
     LongType,

@@ -37,20 +37,3 @@ def first_attempts(spark: SparkSession, pattern: str) -> list[str]:
         parent = str(attempt.getParent().toString())
         first[parent] = min(first.get(parent, mine), mine)
     return sorted(attempt for _, attempt in first.values())
-
-
-def glob_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a glob pattern (one listing call)."""
-    fs, p = _fs_path(spark, pattern)
-    found = fs.globStatus(p)
-    return [] if found is None else sorted(str(st.getPath().toString()) for st in found)
-
-
-def move(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a file to ``dst`` unless something is already there; returns whether it moved."""
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    if fs.exists(d):
-        return False
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))

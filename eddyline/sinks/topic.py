@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.operators.changelog import upserts_only
-from eddyline.sinks.tables import BatchLog
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -49,18 +48,3 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
         .option("topic", topic)
         .save()
     )
-
-
-def write_topic_log(messages: DataFrame, log: BatchLog, batch_id: int, topic: str, partition: Column | None = None) -> bool:
-    """Append messages to a stored topic log in Kafka's column layout, once per batch id."""
-    part = partition if partition is not None else F.lit(0)
-    return log.write_batch(
-        messages.select(
-            "key",
-            "value",
-            F.lit(topic).alias("topic"),
-            part.cast("int").alias("partition"),
-            F.current_timestamp().alias("timestamp"),
-        ),
-        batch_id,
-    )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddyline import schemas
-from eddyline.plans import behavior, clicks, orders_cdc, topics
+from eddyline.plans import behavior, orders_cdc, topics
 from eddyline.sinks.keystore import SeenKeyStore
 from eddyline.sinks.tables import BatchLog, KeyedTable
 from eddyline.sources.database import register_parquet_table
