@@ -3,7 +3,7 @@ resumable landing, order/item stream joins and lookups of decoded records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.scalars import scaled_product, scaled_product_of_array
@@ -17,6 +17,7 @@ from eddyline.operators.joins import (
 from eddyline.plans.common import output_dir, prepare, topic_log, wide_rows
 from eddyline.sinks.tables import BatchLog
 from eddyline.sources.topics import (
+    Decoded,
     decode_behavior_json,
     decode_nested_change,
     decode_order_items_csv,
@@ -42,6 +43,13 @@ def not_held(rows: DataFrame, log: BatchLog, keys: list[str]) -> DataFrame:
     return rows.join(log.read().select(*keys), keys, "left_anti") if log.committed_batches() else rows
 
 
+def rows_and_quarantine(spark: SparkSession, decoded: Decoded, job: str, out_dir: str | None) -> DataFrame:
+    """The decoded rows; undecodable messages not held yet are added to the job's quarantine."""
+    quarantine = BatchLog(spark, f"{output_dir(spark, job, out_dir)}/quarantine")
+    quarantine.add(not_held(decoded.quarantine, quarantine, POSITION))
+    return decoded.rows
+
+
 def behavior_topic_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode JSON behaviour messages, quarantine the undecodable, append rows to the sink.
 
@@ -80,16 +88,17 @@ def topic_offset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- order and item streams
 
 
-def order_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order events with event time and a 5 s watermark."""
+def order_stream_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed order events with event time and a 5 s watermark; other messages are quarantined."""
     prepare(spark)
-    return decode_orders_csv(topic_log(spark, data_dir)).rows
+    return rows_and_quarantine(spark, decode_orders_csv(topic_log(spark, data_dir)), "order_stream_parse", out_dir)
 
 
-def order_item_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order-item events with event time and a 5 s watermark."""
+def order_item_stream_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed order-item events with event time and a 5 s watermark; other messages are quarantined."""
     prepare(spark)
-    return decode_order_items_csv(topic_log(spark, data_dir)).rows
+    decoded = decode_order_items_csv(topic_log(spark, data_dir))
+    return rows_and_quarantine(spark, decoded, "order_item_stream_parse", out_dir)
 
 
 def _orders_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -167,10 +176,12 @@ def items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- nested change records
 
 
-def nested_change_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed nested change records (quoted numbers converted, nulls kept where they occur)."""
+def nested_change_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed nested change records (quoted numbers converted, nulls kept where they occur); messages
+    that are no JSON objects are quarantined."""
     prepare(spark)
-    return decode_nested_change(topic_log(spark, data_dir)).rows
+    decoded = decode_nested_change(topic_log(spark, data_dir))
+    return rows_and_quarantine(spark, decoded, "nested_change_parse", out_dir)
 
 
 def parameter_scaled_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +208,47 @@ def nested_change_wide_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- audit
+
+JSON_TOPICS = ("user_behavior", "table_change", "canal_orders")
+CSV_TOPICS = ("order_csv", "order_item_csv")
+
+
+def undecodable(topic: Column, value: Column) -> Column:
+    """Whether a message breaks its topic's format; null for topics without a known one."""
+    text = value.cast("string")
+    parsed = F.from_json(text, "_ string, _corrupt_record string", {"allowSingleQuotes": "false"})
+    whole = F.is_valid_utf8(text) & F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    fields = F.transform(F.split(text, ",", -1), lambda x: F.trim(x).try_cast("bigint").isNotNull())
+    return F.when(topic.isin(*JSON_TOPICS), ~(whole & parsed.isNotNull() & parsed["_corrupt_record"].isNull())).when(
+        topic.isin(*CSV_TOPICS), (F.size(fields) != 3) | F.array_contains(fields, False)
+    )
+
+
+def topic_feed_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per topic partition: messages, missing offsets, repeated and undecodable messages, latest time.
+
+    Messages are first counted per value, so a long partition is summed up by many tasks. Undecodable
+    ones go to the quarantine with their position.
+    """
+    prepare(spark)
+    log = topic_log(spark, data_dir)
+    quarantine = BatchLog(spark, f"{output_dir(spark, 'topic_feed_audit', out_dir)}/quarantine")
+    bad = log.where(undecodable(F.col("topic"), F.col("value"))).select("topic", *POSITION, "value")
+    quarantine.add(not_held(bad, quarantine, ["topic", *POSITION]))
+    values = log.groupBy("topic", "partition", "value").agg(
+        F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"), F.max("timestamp").alias("time")
+    )
+    values = values.withColumn("bad", undecodable(F.col("topic"), F.col("value")).cast("bigint"))
+    return values.groupBy("topic", "partition").agg(
+        F.sum("n").alias("messages"),
+        (F.max("last") - F.min("first") + 1 - F.sum("n")).alias("missing_offsets"),
+        F.sum(F.col("n") - 1).alias("repeated"),
+        F.sum(F.col("bad") * F.col("n")).alias("undecodable"),
+        F.max("time").alias("last_time"),
+    )
+
+
 # ---------------------------------------------------------------- word split
 
 

@@ -1,10 +1,12 @@
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from eddyline.operators.cdc import decode_canal
-from eddyline.plans import orders_cdc, reports
+from eddyline.plans import orders_cdc, reports, topics
 from eddyline.plans.common import topic_log
+from eddyline.sinks.tables import BatchLog
 from eddyline.sources.topics import decode_behavior_json, decode_nested_change
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
@@ -61,3 +63,18 @@ def test_members_of_another_type_are_null_by_themselves(spark):
     changes = decode_canal(messages(spark, "canal_orders", [*envelopes, '{"type": ']), "canal_orders")
     assert [(r.id, r._op) for r in changes.rows.orderBy("id").collect()] == [(i, "+I") for i in range(4)]
     assert changes.quarantine.count() == 1
+
+
+def test_topic_audit(spark, scratch_dir):
+    """Made-up messages of three topics, one of them unknown, with a gap and copies."""
+    log = topic_log(spark, os.path.join(data_root(), "sf0.001")).limit(0)
+    texts = [("user_behavior", 0, '{"a": 1}'), ("user_behavior", 1, '{"a": 1}'), ("user_behavior", 5, '{"a": 1'), ("user_behavior", 6, '{"a": 1'),
+             ("order_csv", 3, " 1, 2 ,3"), ("order_csv", 4, "1,2"), ("order_csv", 5, "1,2,x"), ("other", 0, "?")]
+    rows = [(None, text.encode(), topic, 0, offset, datetime(2026, 3, 1, 0, 0, offset), 0) for topic, offset, text in texts]
+    spark.createDataFrame(rows, log.schema).write.parquet(f"{scratch_dir}/topic_log.parquet")
+    audit = topics.topic_feed_audit(spark, scratch_dir, scratch_dir).orderBy("topic").collect()
+    assert [tuple(r)[:6] for r in audit] == [
+        ("order_csv", 0, 3, 0, 0, 2), ("other", 0, 1, 0, 0, None), ("user_behavior", 0, 4, 3, 2, 2)
+    ]
+    held = BatchLog(spark, f"{scratch_dir}/quarantine").read().groupBy("topic").count()
+    assert {r[0]: r[1] for r in held.collect()} == {"order_csv": 2, "user_behavior": 2}
