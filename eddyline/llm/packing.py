@@ -49,7 +49,7 @@ class WordTokens:
     def part(self, text: str) -> bytes:
         found = self.parts.get(text)
         if found is None:
-            if len(self.parts) > 1_000_000:
+            if len(self.parts) > 300_000:
                 self.parts = {}
             found = self.parts[text] = ids_bytes([t.id for t in self.merge(text)])
         return found
@@ -69,7 +69,7 @@ def ids_bytes(ids: list[int]) -> bytes:
 @lru_cache(maxsize=2)
 def word_tokens(tokenizer_file: str) -> Memo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return Memo(WordTokens(tokenizer_file))
+    return Memo(WordTokens(tokenizer_file), limit=300_000)
 
 
 def tokenized(texts: pa.Array, memo: Memo) -> Iterator[bytes]:
