@@ -82,7 +82,8 @@ class LicenseIndex:
         many, share = many[good], share[good]
         for key in keys:
             where = self.places(key, terms, text)
-            low = np.searchsorted(where, start[many] - SLACK)
+            own = np.searchsorted(text, text_at[many])  # the first word of the notice's text
+            low = np.searchsorted(where, np.maximum(start[many] - SLACK, own))
             inside = low < len(where)
             inside[inside] = where[low[inside]] <= start[many][inside] + len(words) + SLACK
             inside[inside] &= text[where[low[inside]]] == text_at[many][inside]

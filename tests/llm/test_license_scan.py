@@ -36,5 +36,14 @@ def test_notices_are_found_inside_text_and_need_their_key_phrases(spark):
     assert [(got[i]["labels"], got[i]["score"]) for i in (len(texts), len(texts) + 1)] == [("", 0.0)] * 2
 
 
+def test_short_notices_side_by_side_are_each_found(spark):
+    texts = ["a all rights reserved"] * 5 + ["Released under the MIT License."] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    alone = {t: scan_licenses(docs.filter(docs.text == t).limit(1)).first() for t in set(texts)}
+    got = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
+    assert all(got[i]["labels"] == alone[t]["labels"] != "" for i, t in enumerate(texts))
+    assert all(got[i]["score"] == 1.0 for i in range(len(texts)))
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
