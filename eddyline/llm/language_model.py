@@ -1,17 +1,17 @@
 """Score texts by a word n-gram model that is learned from the corpus itself.
 
-Counts of all words are exact. Words that are frequent enough form longer n-grams; those that make up
-a fixed share of all tokens become the states of an automaton. A state's arcs hold the smoothed
-probabilities of the words that often follow; every other word takes the failure arc to a shorter
-context, at the price of its backoff weight. One pass over a text from left to right carries the
-state along and adds up the logarithms.
+Every pair and triple of words that occurs twice in the training texts is part of the model, however
+large it becomes. A word's probability after its context is the discounted share of the context's
+occurrences that it follows, plus what the discounts leave, times its probability after the shorter
+context.
+
+The model is never in one place. Texts are dealt into groups; each group sends its distinct n-grams to
+shards, where those of one context meet, and gets back what the shard has learned about them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ from eddyline.session import run_dir
 
 END = int(word_hashes(pa.array([" "])).view(np.int64)[0])  # no word holds a space
 DISCOUNT = 0.5
-ORDER = 3
-# Shares of all tokens from which words and n-grams are kept in every task. They bound the number
-# kept: a million words, ten thousand words to build n-grams from, a hundred thousand n-grams each.
-COMMON, CORE, NGRAM = 1e-6, 1e-4, 1e-5
+LEAST = 2  # occurrences that make an n-gram part of the model
+# Words that make up this share of all tokens have so many followers that these are spread over all
+# shards; the share bounds the number of such words.
+COMMON = 1e-4
+GROUP_TOKENS = 1 << 20
+WORD_BITS = np.uint64((1 << 40) - 1)  # enough to tell the followers of one context apart
 
 
 def hashed_tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -34,74 +36,6 @@ def hashed_tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, words.hashes().view(np.int64)
 
 
-class Automaton:
-    """States are contexts; state 0 is the empty one. ``counts`` holds n-grams as tuples of word
-    numbers, ``log_word`` the logarithm of each word's own probability."""
-
-    def __init__(self, counts: dict[tuple[int, ...], int], log_word: list[float]):
-        followers: dict[tuple[int, ...], list[int]] = {}
-        for gram in counts:
-            if len(gram) > 1:
-                followers.setdefault(gram[:-1], []).append(gram[-1])
-        contexts = [(), *sorted((c for c in followers if c in counts), key=lambda c: (len(c), c))]
-        self.state = {c: i for i, c in enumerate(contexts)}
-        self.size = max(len(log_word), 1)
-        self.fail, self.back = [0], [0.0]  # log10 of the weight on the way down to each failure state
-        self.log_word = log_word
-        self.arcs: dict[int, tuple[float, int]] = {}
-        for context in contexts[1:]:
-            state = self.state[context]
-            self.fail.append(self.state[self.known_suffix(context[1:])])
-            total = counts[context]
-            kept = {w: (counts[(*context, w)] - DISCOUNT) / total for w in followers[context]}
-            rest = max(1 - sum(kept.values()), 1e-9)
-            self.back.append(math.log10(rest))
-            for w, share in kept.items():
-                lower = 10 ** self.log_probability(self.fail[state], w)
-                target = self.state[self.known_suffix((*context, w)[1 - ORDER :])]
-                self.arcs[state * self.size + w] = (math.log10(share + rest * lower), target)
-        # What a word outside the n-grams costs: all failure arcs down to the empty context.
-        self.down = [0.0] * len(contexts)
-        for state in range(1, len(contexts)):
-            self.down[state] = self.back[state] + self.down[self.fail[state]]
-        self.alone = [self.state.get((w,), 0) for w in range(len(log_word))]
-
-    def known_suffix(self, context: tuple[int, ...]) -> tuple[int, ...]:
-        while context not in self.state:
-            context = context[1:]
-        return context
-
-    def log_probability(self, state: int, word: int) -> float:
-        weight = 0.0
-        while state:
-            if arc := self.arcs.get(state * self.size + word):
-                return weight + arc[0]
-            weight += self.back[state]
-            state = self.fail[state]
-        return weight + self.log_word[word]
-
-    def gain(self, words: list[int], start: int) -> float:
-        """How much more likely than word by word the text is, as a log10. Words outside the n-grams are -1."""
-        arcs, fail, back, down, size, log_word = self.arcs, self.fail, self.back, self.down, self.size, self.log_word
-        state, total = self.alone[start] if start >= 0 else 0, 0.0
-        for word in words:
-            if word < 0:
-                total += down[state]
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state * size + word)
-                if arc:
-                    total += arc[0] - log_word[word]
-                    state = arc[1]
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                state = self.alone[word]
-        return total
-
-
 def learned_counts(training: DataFrame, path: str) -> DataFrame:
     """How often each word occurs (``word`` is its hash); each text's end counts as a word."""
 
@@ -125,38 +59,82 @@ def numbers_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(table[at] == hashes, at, -1)
 
 
-def frequent_ngrams(training: DataFrame, core: np.ndarray, least: float) -> dict[tuple[int, ...], int]:
-    """Counts of the n-grams of core words that occur ``least`` times or more."""
-    size, end = len(core) + 1, int(numbers_in(core, np.array([END]))[0])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, hashes = hashed_tokens(part.column("text"))
-                # An end before the first word and one after the last.
-                places = np.arange(len(words.ids)) + 2 * words.text_of() + 1
-                line = np.full(len(words.ids) + 2 * len(words), end)
-                line[places] = numbers_in(core, hashes)[words.ids]
-                text = np.repeat(np.arange(len(words)), words.counts + 2)
-                for n in range(2, ORDER + 1):
-                    span = len(line) - n + 1
-                    good = text[: max(span, 0)] == text[n - 1 :]
-                    key = np.zeros(max(span, 0), np.int64)
-                    for i in range(n):
-                        good &= line[i : i + span] >= 0
-                        key = key * size + line[i : i + span] + 1
-                    found, held = np.unique(key[good], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held)], ["gram", "n"])
-
-    counted = training.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    out = {}
-    for row in counted.filter(F.col("n") >= least).collect():  # few: each makes up a fixed share of all
-        gram, key = [], row["gram"]
-        while key:
-            key, word = divmod(key, size)
-            gram.append(word - 1)
-        out[tuple(reversed(gram))] = row["n"]
-    return out
+def packed(values: np.ndarray, size: int) -> bytes:
+    """The lowest ``size`` bytes of 64-bit values, all first bytes first, so that equal ones compress."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    out = np.zeros((len(data) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return out.view("<u8").ravel()
+
+
+class Grams:
+    """The distinct pairs and triples of words in a group of texts, in an order that does not depend on
+    the order of the texts. Each text has an end before its first word and one after its last."""
+
+    def __init__(self, texts: pa.Array, common: np.ndarray, shards: int):
+        self.words, hashes = hashed_tokens(texts)
+        n = len(self.words)
+        self.text = np.repeat(np.arange(n), self.words.counts + 2)
+        line = np.full(len(self.text), END)
+        line[np.arange(len(self.words.ids)) + 2 * self.words.text_of() + 1] = hashes[self.words.ids]
+        self.common = numbers_in(common, line)
+        line = line.view(np.uint64)
+        self.pairs = np.flatnonzero(self.text[:-1] == self.text[1:])
+        self.triples = np.flatnonzero(self.text[:-2] == self.text[2:])
+        two = mixed(mixed(line[self.triples]) + line[self.triples + 1])
+        context = np.concatenate([line[self.pairs], two])
+        word = np.concatenate([line[self.pairs + 1], line[self.triples + 2]])
+        # An n-gram's place depends on its context alone, unless that is a common word.
+        place = mixed(context)
+        number = np.append(self.common[self.pairs], np.full(len(two), -1))
+        spread = np.flatnonzero(number >= 0)
+        place[spread] = mixed(place[spread] + word[spread])
+        key = (place >> np.uint64(32) << np.uint64(32)) | (mixed(word) >> np.uint64(32))
+        key, first, self.of = np.unique(key, return_index=True, return_inverse=True)
+        self.place, self.word, self.number = place[first], word[first] & WORD_BITS, number[first]
+        shard = (key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        self.edges = np.searchsorted(shard, np.arange(shards + 1).astype(np.uint64))
+
+    def counts(self, counted: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in the texts that are ``counted``."""
+        at = np.concatenate([self.pairs, self.triples])
+        return np.bincount(self.of, counted[self.text[at]], len(self.word)).astype(np.int64)
+
+
+def learned_shares(
+    place: np.ndarray, word: np.ndarray, n: np.ndarray, number: np.ndarray, held: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each n-gram of a shard: its discounted share of its context, what all discounts of the context
+    leave, and how often the context occurs. Common words (``number`` is 0 or more) occur ``held`` times
+    and have n-grams in other shards too; the last result is the sum of the shares found here for each."""
+    order = np.lexsort([word, place])
+    place, word, n, number = place[order], word[order], n[order], number[order]
+    new_context = np.append(True, place[1:] != place[:-1])
+    new_gram = new_context | np.append(True, word[1:] != word[:-1])
+    gram, owner = np.cumsum(new_gram) - 1, np.cumsum(new_context) - 1
+    first, number = np.flatnonzero(new_gram), number[new_context]
+    count, total = np.add.reduceat(n, first), np.add.reduceat(n, np.flatnonzero(new_context))
+    shared = number >= 0
+    total[shared] = held[number[shared]]
+    share = np.where(count >= LEAST, count - DISCOUNT, 0) / np.maximum(total[owner[first]], 1)
+    kept = np.bincount(owner[first], share, len(total))
+    out = []
+    for values in (share[gram], np.maximum(1 - kept, 1e-9)[owner], total[owner]):
+        back = np.empty_like(values)
+        back[order] = values
+        out.append(back)
+    return *out, np.bincount(number[shared], kept[shared], len(held))
+
+
+def numbers32(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.float32).view(np.uint32).astype(np.uint64)
+
+
+def floats(data: bytes) -> np.ndarray:
+    return unpacked(data, 4).astype(np.uint32).view(np.float32).astype(np.float64)
 
 
 def score_texts(
@@ -166,91 +144,103 @@ def score_texts(
 
     Columns: the id, ``held_out``, ``n_tokens`` (the end included), ``n_known`` (tokens that occur in
     the training texts), ``train_tokens``, ``base_score`` (word by word, each count raised by a half)
-    and ``score`` (the automaton's). Words are split at white space with A-Z lowered. Null and empty
-    texts hold the end alone; a null ``held_out`` counts as false. Repeated rows each get a result, a
-    null id stays null, other columns are ignored, and an empty table gives an empty one.
+    and ``score`` (each word after the two before it). Words are split at white space with A-Z lowered.
+    Null and empty texts hold the end alone; a null ``held_out`` counts as false. Repeated rows each get
+    a result, a null id stays null, other columns are ignored, and an empty table gives an empty one.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language_model")
     rows = docs.select(
         F.col(id_column).alias("id"),
-        F.hash(text_column).alias("copy"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_column).alias("text"),
     )
-    training = rows.filter("NOT held_out")
-    counts = learned_counts(training, f"{path}/words")
+    counts = learned_counts(rows.filter("NOT held_out"), f"{path}/words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spread = total + 0.5 * (distinct + 1)
-    log_of = lambda n: np.log10((n + 0.5) / spread)
-
-    common = counts.filter(F.col("n") >= max(COMMON * total, 1)).orderBy("word").toArrow()
-    words, held = common.column("word").to_numpy(), common.column("n").to_numpy()
-    logs = log_of(held)
-    core = words[held >= CORE * total]
-    grams = frequent_ngrams(training, core, max(NGRAM * total, 2)) if total else {}
-    core_counts = held[held >= CORE * total]
-    grams |= {(i,): int(n) for i, n in enumerate(core_counts)}
-    model = Automaton(grams, log_of(core_counts).tolist())
-    end_core, end_common = (int(numbers_in(t, np.array([END]))[0]) for t in (core, words))
-    end_log = float(logs[end_common]) if end_common >= 0 else float(log_of(0))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, hashes = hashed_tokens(part.column("text"))
-                text, n = found.text_of(), len(found)
-                number = numbers_in(words, hashes)
-                known = (number >= 0)[found.ids]
-                each = np.where(number >= 0, logs[number], 0.0) if len(words) else np.zeros(len(hashes))
-                base = np.bincount(text, each[found.ids], n) + end_log
-                line = numbers_in(core, hashes)[found.ids]
-                gain = [model.gain([*line[a:b].tolist(), end_core], end_core) for a, b in pairwise(found.starts)]
-                # Words too rare to be kept here are looked up by a join: once for each text.
-                rare, times = np.unique(text[~known] * max(len(hashes), 1) + found.ids[~known], return_counts=True)
-                owner, word = np.divmod(rare, max(len(hashes), 1))
-                row = np.concatenate([np.arange(n), owner])
-                totals = pa.StructArray.from_arrays(
-                    [
-                        part.column("held_out"),
-                        pa.array(found.counts + 1, pa.int64()),
-                        pa.array(np.bincount(text[known], minlength=n) + int(end_common >= 0), pa.int64()),
-                        pa.array(base),
-                        pa.array(np.array(gain, np.float64)),
-                    ],
-                    ["held_out", "n_tokens", "n_known", "base", "gain"],
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id").take(pa.array(row)),
-                        part.column("copy").take(pa.array(row)),
-                        pa.array(np.concatenate([mixed(np.arange(n)).view(np.int64), hashes[word]])),
-                        pa.array(np.concatenate([np.zeros(n, np.int64), times]), pa.int32()),
-                        pa.concat_arrays([totals, pa.nulls(len(owner), totals.type)]),
-                    ],
-                    ["id", "copy", "word", "times", "totals"],
-                )
+    often = counts.filter(F.col("n") >= max(COMMON * total, 1)).orderBy("word").toArrow()
+    common, held = often.column("word").to_numpy(), often.column("n").to_numpy()
+    groups = shards = total // GROUP_TOKENS + 1
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        grams = Grams(texts.column("text").combine_chunks(), common, shards)
+        n = grams.counts(~texts.column("held_out").to_numpy())
+        sent = [(i, a, b) for i, (a, b) in enumerate(zip(grams.edges[:-1], grams.edges[1:])) if b > a]
+        return pa.table(
+            {
+                "part": pa.array([texts.column("part")[0].as_py()] * len(sent), pa.int64()),
+                "shard": pa.array([i for i, *_ in sent], pa.int64()),
+                "place": pa.array([packed(np.diff(grams.place[a:b], prepend=np.uint64(0)), 8) for _, a, b in sent], pa.binary()),
+                "word": pa.array([packed(grams.word[a:b], 5) for _, a, b in sent], pa.binary()),
+                "number": pa.array([packed(grams.number[a:b] + 1, 4) for _, a, b in sent], pa.binary()),
+                "n": pa.array([packed(n[a:b], 4) for _, a, b in sent], pa.binary()),
+            }
+        )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        places = [np.cumsum(unpacked(x, 8), dtype=np.uint64) for x in asked.column("place").to_pylist()]
+        word, number, n = (
+            np.concatenate([unpacked(x, size) for x in asked.column(c).to_pylist()]) for c, size in (("word", 5), ("number", 4), ("n", 4))
+        )
+        share, rest, times, here = learned_shares(np.concatenate(places), word, n.astype(np.int64), number.astype(np.int64) - 1, held)
+        edges = np.cumsum([0, *map(len, places)])
+        cut = lambda values, size: pa.array([packed(values[a:b], size) for a, b in zip(edges[:-1], edges[1:])] + [None], pa.binary())
+        return pa.table(
+            {
+                "part": pa.concat_arrays([asked.column("part").combine_chunks(), pa.nulls(1, pa.int64())]),
+                "shard": pa.concat_arrays([asked.column("shard").combine_chunks(), pa.nulls(1, pa.int64())]),
+                "share": cut(numbers32(share), 4),
+                "rest": cut(numbers32(rest), 4),
+                "total": cut(times, 6),
+                "common": pa.array([None] * len(places) + [here], pa.list_(pa.float64())),
+            }
+        )
+
+    asked = rows.groupBy("part").applyInArrow(ask, "part long, shard long, place binary, word binary, number binary, n binary")
+    asked.groupBy("shard").applyInArrow(
+        answer, "part long, shard long, share binary, rest binary, total binary, common array<double>"
+    ).write.parquet(f"{path}/answers")
+    answers = spark.read.parquet(f"{path}/answers")
+    left = np.ones(len(common))
+    for row in answers.select(F.posexplode("common").alias("at", "share")).groupBy("at").agg(F.sum("share").alias("share")).collect():
+        left[row["at"]] = max(1 - row["share"], 1e-9)  # one row for each common word
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = Grams(texts.column("text").combine_chunks(), common, shards)
+        answers = answers.sort_by("shard")
+        share, rest = (np.concatenate([floats(x) for x in answers.column(c).to_pylist()])[grams.of] for c in ("share", "rest"))
+        totals = np.concatenate([unpacked(x, 6) for x in answers.column("total").to_pylist()]).astype(np.int64)[grams.of]
+        pairs, text, k = grams.pairs, grams.text, len(grams.pairs)
+        # How often each word occurs is known from the pair that it begins; the last end is as frequent as the first.
+        n = np.zeros(len(text), np.int64)
+        n[pairs] = totals[:k]
+        ends = np.cumsum(grams.words.counts + 2)
+        n[ends - 1] = n[ends - grams.words.counts - 2]
+        alone = (n[pairs + 1] + 0.5) / spread
+        number = grams.common[pairs]
+        after_one = share[:k] + np.where(number >= 0, left[number] if len(left) else 1.0, rest[:k]) * alone
+        likely = np.zeros(len(text))
+        likely[pairs + 1] = after_one
+        likely[grams.triples + 2] = share[k:] + rest[k:] * likely[grams.triples + 2]
+        owner, size = text[pairs], texts.num_rows
+        return pa.table(
+            {
+                id_column: texts.column("id"),
+                "held_out": texts.column("held_out"),
+                "n_tokens": pa.array(grams.words.counts + 1, pa.int64()),
+                "n_known": pa.array(np.bincount(owner[n[pairs + 1] > 0], minlength=size), pa.int64()),
+                "train_tokens": pa.array([total] * size, pa.int64()),
+                "base_score": pa.array(np.bincount(owner, np.log10(alone), size)),
+                "score": pa.array(np.bincount(owner, np.log10(likely[pairs + 1]), size)),
+            }
+        )
 
     kind = docs.schema[id_column].dataType.simpleString()
-    totals = "struct<held_out boolean, n_tokens long, n_known long, base double, gain double>"
-    parts = rows.mapInArrow(score, f"id {kind}, copy int, word long, times int, totals {totals}")
-    n = F.coalesce("n", F.lit(0))
-    joined = parts.join(counts.filter(F.col("n") < max(COMMON * total, 1)), "word", "left")
     return (
-        joined.groupBy("id", "copy")
-        .agg(
-            F.max("totals").alias("totals"),
-            F.count("totals").alias("copies"),
-            F.sum(F.col("times") * F.log10((n + 0.5) / F.lit(float(spread)))).alias("rare"),
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        )
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-        .select(
-            F.col("id").alias(id_column),
-            "totals.held_out",
-            "totals.n_tokens",
-            (F.col("totals.n_known") + F.expr("rare_known div copies")).alias("n_known"),
-            F.lit(int(total)).cast("long").alias("train_tokens"),
-            (F.col("totals.base") + F.col("rare") / F.col("copies")).alias("base_score"),
-            (F.col("totals.base") + F.col("rare") / F.col("copies") + F.col("totals.gain")).alias("score"),
+        rows.groupBy("part")
+        .cogroup(answers.filter("part IS NOT NULL").drop("common").groupBy("part"))
+        .applyInArrow(
+            score,
+            f"`{id_column}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

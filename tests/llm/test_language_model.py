@@ -7,12 +7,82 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddyline.llm import language_model
-from eddyline.llm.language_model import Automaton, score_texts
+from eddyline.llm.language_model import DISCOUNT, score_texts
+
+ORDER = 3
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
+class Automaton:
+    """The model in one place, to compare with. States are contexts; state 0 is the empty one. ``counts`` holds n-grams as tuples of word
+    numbers, ``log_word`` the logarithm of each word's own probability."""
+
+    def __init__(self, counts: dict[tuple[int, ...], int], log_word: list[float]):
+        followers: dict[tuple[int, ...], list[int]] = {}
+        for gram in counts:
+            if len(gram) > 1:
+                followers.setdefault(gram[:-1], []).append(gram[-1])
+        contexts = [(), *sorted((c for c in followers if c in counts), key=lambda c: (len(c), c))]
+        self.state = {c: i for i, c in enumerate(contexts)}
+        self.size = max(len(log_word), 1)
+        self.fail, self.back = [0], [0.0]  # log10 of the weight on the way down to each failure state
+        self.log_word = log_word
+        self.arcs: dict[int, tuple[float, int]] = {}
+        for context in contexts[1:]:
+            state = self.state[context]
+            self.fail.append(self.state[self.known_suffix(context[1:])])
+            total = counts[context]
+            kept = {w: (counts[(*context, w)] - DISCOUNT) / total for w in followers[context]}
+            rest = max(1 - sum(kept.values()), 1e-9)
+            self.back.append(math.log10(rest))
+            for w, share in kept.items():
+                lower = 10 ** self.log_probability(self.fail[state], w)
+                target = self.state[self.known_suffix((*context, w)[1 - ORDER :])]
+                self.arcs[state * self.size + w] = (math.log10(share + rest * lower), target)
+        # What a word outside the n-grams costs: all failure arcs down to the empty context.
+        self.down = [0.0] * len(contexts)
+        for state in range(1, len(contexts)):
+            self.down[state] = self.back[state] + self.down[self.fail[state]]
+        self.alone = [self.state.get((w,), 0) for w in range(len(log_word))]
+
+    def known_suffix(self, context: tuple[int, ...]) -> tuple[int, ...]:
+        while context not in self.state:
+            context = context[1:]
+        return context
+
+    def log_probability(self, state: int, word: int) -> float:
+        weight = 0.0
+        while state:
+            if arc := self.arcs.get(state * self.size + word):
+                return weight + arc[0]
+            weight += self.back[state]
+            state = self.fail[state]
+        return weight + self.log_word[word]
+
+    def gain(self, words: list[int], start: int) -> float:
+        """How much more likely than word by word the text is, as a log10. Words outside the n-grams are -1."""
+        arcs, fail, back, down, size, log_word = self.arcs, self.fail, self.back, self.down, self.size, self.log_word
+        state, total = self.alone[start] if start >= 0 else 0, 0.0
+        for word in words:
+            if word < 0:
+                total += down[state]
+                state = 0
+                continue
+            while state:
+                arc = arcs.get(state * size + word)
+                if arc:
+                    total += arc[0] - log_word[word]
+                    state = arc[1]
+                    break
+                total += back[state]
+                state = fail[state]
+            else:
+                state = self.alone[word]
+        return total
+
+
 def tokens(text):
     return [*WORD.findall((text or "").translate(LOWER)), None]
 
@@ -68,6 +138,31 @@ def test_probabilities_of_every_state_sum_to_one():
     assert math.isclose(model.gain([7], 1), gain)
 
 
+@pytest.mark.parametrize("common", [1e-6, 0.01, 2])
+def test_every_repeated_ngram_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 2000)
+    # Between many words that occur once, a pair and a triple that occur twice are a tiny share of all.
+    rare = [" ".join(f"r{i}x{j}" for j in range(300)) for i in range(100)]
+    texts = [*made_up_texts(random.Random(3), 300), *rare, "new york city", "in new york city", "new york", None, "", ""]
+    rows = [(i, t, i % 4 == 1) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, test boolean").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in score_texts(df, F.col("test")).collect()}
+    number = {w: i for i, w in enumerate(dict.fromkeys(w for t in [None, *texts] for w in tokens(t)))}
+    lines = [[number[w] for w in [None, *tokens(t)]] for t in texts]
+    grams = Counter(
+        tuple(line[i : i + n])
+        for line, (*_, test) in zip(lines, rows) if not test
+        for n in (1, 2, 3) for i in range(n == 1, len(line) - n + 1)
+    )
+    words = [grams[(w,)] for w in range(len(number))]
+    spread = sum(words) + 0.5 * (sum(n > 0 for n in words) + 1)
+    model = Automaton({g: n for g, n in grams.items() if len(g) == 1 or n > 1}, [math.log10((n + 0.5) / spread) for n in words])
+    for i, line in enumerate(lines):
+        alone = sum(model.log_word[w] for w in line[1:])
+        assert math.isclose(got[i], alone + model.gain(line[1:], number[None]), abs_tol=1e-3)
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c"), (None, None)], "doc_id int, text string")
     got = score_texts(df, F.lit(None).cast("boolean")).orderBy("doc_id", "n_tokens").collect()
