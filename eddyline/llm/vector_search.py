@@ -2,8 +2,8 @@
 
 A tree fitted on a bounded sample deals every vector to a leaf. A query walks the tree best branch
 first, with a priority queue, and visits as many leaves as a calibration on the sample found to be
-needed for the recall asked for. Equal vectors are searched once: of each, only the smallest ids can
-be among the nearest.
+needed for the recall asked for, and more while those hold too few vectors. Equal vectors are
+searched once: of each, only the smallest ids can be among the nearest.
 """
 
 from __future__ import annotations
@@ -76,14 +76,16 @@ class ClusterTree:
                 todo += [(int(below[c]), rows[near == c]) for c in np.unique(near)]
         return out
 
-    def visits(self, queries: np.ndarray, leaves: int) -> Iterator[list[int]]:
-        """For each query its best leaves in order, found best branch first."""
+    def visits(self, queries: np.ndarray, leaves: int, held: np.ndarray | None = None, least: int = 0) -> Iterator[list[int]]:
+        """For each query its best leaves in order, found best branch first: ``leaves`` of them, and more
+        until they hold ``least`` vectors, where ``held`` has the number for each node."""
         for closeness in -(queries @ self.centres.T):
-            queue, found = [(0.0, 0)], []
-            while queue and len(found) < leaves:
+            queue, found, seen = [(0.0, 0)], [], 0
+            while queue and (len(found) < leaves or seen < least):
                 _, node = heapq.heappop(queue)
                 if not self.children[node]:
                     found.append(node)
+                    seen += 0 if held is None else held[node]
                 for child in self.children[node]:
                     heapq.heappush(queue, (closeness[child], child))
             yield found
@@ -183,13 +185,18 @@ def nearest_vectors(
         for batch in batches:
             yield batch.append_column("leaf", pa.array(tree.leaf_of(matrix(batch.column("vector")))))
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("leaves", pa.array(list(tree.visits(matrix(batch.column("vector")), leaves)), pa.list_(pa.int64())))
-
     path = run_dir(spark, "vector_search")
     distinct.mapInArrow(deal, "vector array<double>, ids array<long>, leaf long").write.parquet(path)
     held = spark.read.parquet(path)
+    sizes = np.zeros(len(tree.children), np.int64)
+    for row in held.groupBy("leaf").agg(F.sum(F.size("ids")).alias("n")).collect():  # a sample's tree has few leaves
+        sizes[row["leaf"]] = row["n"]
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            visited = list(tree.visits(matrix(batch.column("vector")), leaves, sizes, k + 1))
+            yield batch.append_column("leaves", pa.array(visited, pa.list_(pa.int64())))
+
     blocks = held.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     held = held.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks")))
     asked = (
