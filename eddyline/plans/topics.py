@@ -145,11 +145,14 @@ def matched_within_ten_seconds(orders: DataFrame, items: DataFrame) -> DataFrame
 
     Both sides keep their event time and its watermark, so a stream drops what can no longer match.
     """
-    pairs = interval_join(
+    return _timed_pairs(orders, items).select(*JOINED_COLUMNS)
+
+
+def _timed_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return interval_join(
         orders.select(*ORDER_COLUMNS, "event_time"), items.select(*ITEM_COLUMNS, "event_time"),
         [("order_id", "order_id")], "event_time", "event_time", -10, 10,
     )
-    return pairs.select(*JOINED_COLUMNS)
 
 
 def order_item_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +161,42 @@ def order_item_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched_within_ten_seconds(*_orders_and_items(spark, data_dir))
 
 
+def matches_per_minute(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Distinct orders and order items matched within ten seconds, per minute of order time.
+
+    Items are gathered per order first, so no task holds all matches of a minute.
+    """
+    by_order = (
+        _timed_pairs(orders, items).groupBy(F.window("event_time", "1 minute"), "order_id")
+        .agg(F.size(F.collect_set(F.struct("item_id"))).alias("n"))
+    )
+    return (
+        by_order.groupBy(F.window(F.window_time("window"), "1 minute").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("n").alias("order_items"))
+        .select(F.col("minute.start").alias("window_start"), "orders", "order_items")
+    )
+
+
+def matched_items_per_minute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Matched orders and items per minute, each minute emitted once by a stream when it is complete.
+
+    The stream ends with its input; the minutes that it still held open are counted from the same log.
+    """
+    prepare(spark)
+    out = output_dir(spark, "matched_items_per_minute", out_dir)
+    log = topic_log(spark, data_dir, streaming=True)
+    counted = matches_per_minute(decode_orders_csv(log).rows, decode_order_items_csv(log).rows)
+    query = (
+        counted.writeStream.format("parquet").option("path", f"{out}/minutes")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    emitted = spark.read.schema(counted.schema).parquet(f"{out}/minutes")
+    whole = matches_per_minute(*_orders_and_items(spark, data_dir))
+    return emitted.unionByName(whole.join(emitted.select("window_start"), "window_start", "left_anti"))
+
+
 def items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item messages per order id seen on the order topic, 0 for orders without items.
 
@@ -323,6 +362,15 @@ FROM orders o JOIN items i
   ON o.order_id = i.order_id AND i.ts BETWEEN o.ts - 10 AND o.ts + 10
 """
 
+MATCHED_ITEMS_PER_MINUTE_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}
+SELECT make_timestamp((o.ts - o.ts % 60) * 1000000) AS window_start,
+  count(DISTINCT o.order_id) AS orders, count(DISTINCT (o.order_id, i.item_id)) AS order_items
+FROM orders o JOIN items i
+  ON o.order_id = i.order_id AND i.ts BETWEEN o.ts - 10 AND o.ts + 10
+GROUP BY 1
+"""
+
 ITEMS_PER_ORDER_SQL = f"""
 WITH {ORDERS_CTE}, {ITEMS_CTE}
 SELECT o.order_id, count(i.order_id) AS item_messages
