@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.llm.cell_join import best_inner_products
 from eddyline.llm.decontamination import find_benchmark_passages
 from eddyline.llm.language_id import identify_languages
 from eddyline.llm.language_model import score_texts
@@ -110,6 +111,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def best_embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, in whole numbers and without approximation."""
+    return best_inner_products(table(spark, data_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: three-word shingles, 90 percent alike."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), n=3, percent=90)
