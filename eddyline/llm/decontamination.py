@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.llm.columns import words_of
 
-BLOCK_WORDS = 2_000_000  # benchmark words whose index entries are broadcast at once
-END = ""  # closes each document's words; its position is their number
+BLOCK_WORDS = 500_000  # benchmark words whose index entries are broadcast at once
+PIECE_WORDS = 128  # a document's postings carry the words of such a piece, not the whole text
+END = ""  # a mark that every document has once, so that all give a row
 
 
 def window_words(items: DataFrame, window: int) -> DataFrame:
@@ -57,26 +58,46 @@ def index_entries(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def postings(docs: DataFrame, entries: DataFrame) -> DataFrame:
+def pieces(docs: DataFrame, window: int) -> DataFrame:
+    """The documents cut into pieces of consecutive words (``own``, the first at ``start``). ``around`` holds
+    them with the words next to them that a window may reach, the first at ``base``."""
+    margin = window - 1
+    start = F.sequence(F.lit(0), F.size("words"), F.lit(PIECE_WORDS))
+
+    def piece(at: Column) -> Column:
+        base = F.greatest(at - margin, F.lit(0))
+        return F.struct(
+            at.alias("start"),
+            base.alias("base"),
+            F.slice("words", at + 1, PIECE_WORDS).alias("own"),
+            F.slice("words", base + 1, at - base + (PIECE_WORDS + margin)).alias("around"),
+        )
+
+    return docs.select("id", "copy", F.size("words").alias("length"), F.inline(F.transform(start, piece)))
+
+
+def postings(docs: DataFrame, entries: DataFrame, window: int) -> DataFrame:
     """The index joined with what it is asked: for each posting the document words (``hits``) that
     lie in an exact match around it. One posting of the end mark carries the document's length."""
     marks = F.struct(F.lit(END).alias("term"), *(F.lit(None).alias(c) for c in entries.columns[1:]))
     mark = docs.sparkSession.range(1).select(F.inline(F.array(marks)))
-    spots = docs.select("id", "copy", "words", F.posexplode(F.concat("words", F.array(F.lit(END)))).alias("position", "term"))
+    terms = F.when(F.col("start") == 0, F.concat("own", F.array(F.lit(END)))).otherwise(F.col("own"))
+    spots = pieces(docs, window).select("id", "copy", "length", "start", "base", "around", F.posexplode(terms).alias("at", "term"))
+    spots = spots.withColumn("position", F.col("start") + F.col("at"))
     found = spots.join(F.broadcast(entries.unionByName(mark)), "term")
     begin, last = F.greatest(F.col("before") - F.col("position"), F.lit(0)), F.size("passage") - F.col("size")
     starts = F.when(begin <= last, F.sequence(begin, last)).otherwise(F.array().cast("array<int>"))
     origin = F.col("position") - F.col("before")
     exact = F.filter(
         starts,
-        lambda s: F.slice("words", origin + s + 1, F.col("size")) == F.slice("passage", s + 1, F.col("size")),
+        lambda s: F.slice("around", origin + s - F.col("base") + 1, F.col("size")) == F.slice("passage", s + 1, F.col("size")),
     )
     covered = F.flatten(F.transform(exact, lambda s: F.sequence(origin + s, origin + s + F.col("size") - 1)))
     return found.select(
         "id",
         "copy",
         "item_id",
-        F.when(F.col("term") == END, F.col("position")).alias("n_words"),
+        F.when(F.col("term") == END, F.col("length")).alias("n_words"),
         "place",
         (F.col("position") - F.col("place")).alias("shift"),
         F.array_distinct(covered).alias("hits"),
@@ -105,7 +126,8 @@ def find_benchmark_passages(
     is looked up in blocks, each by a pass over the documents.
     """
     text = F.col(text_column)
-    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("copy"), words_of(text).alias("words"))
+    words = F.explode(F.array(words_of(text)))  # as a row of its own, so that Spark splits each text once
+    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("copy"), words.alias("words"))
     items = benchmark.select(
         F.col(item_id_column).cast("string").alias("item_id"), words_of(F.col(item_text_column)).alias("item_words")
     ).distinct()
@@ -115,15 +137,14 @@ def find_benchmark_passages(
     found = reduce(
         DataFrame.unionByName,
         (
-            postings(docs, index_entries(docs, items.filter(F.pmod("item_key", F.lit(blocks)) == b), window))
+            postings(docs, index_entries(docs, items.filter(F.pmod("item_key", F.lit(blocks)) == b), window), window)
             for b in range(blocks)
         ),
     )
     shifts = F.array_sort(F.collect_set(F.struct("shift", "place")))
-    aligned = F.exists(
-        F.col("shifts"),
-        lambda a: F.size(F.filter("shifts", lambda b: b["shift"].between(a["shift"], a["shift"] + slack))) >= 3,
-    )
+    # Sorted by shift, three lie close together where one and the next but one do.
+    spans = F.transform("shifts", lambda a, i: F.get("shifts", i + 2)["shift"] - a["shift"])
+    aligned = F.coalesce(F.exists(spans, lambda span: span <= slack), F.lit(False))
     by_item = found.groupBy("id", "copy", "item_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),

@@ -21,7 +21,6 @@ from eddyline.session import run_dir
 
 CELLS = 1 << 16
 LETTERS_ONLY = byte_table(LETTERS, lower=True)
-SURE_AFTER = 40  # trigrams after which more text adds no more certainty: neighbours depend on each other
 SMOOTHING = 20.0  # documents that a level above weighs against those of the level itself
 
 
@@ -134,6 +133,7 @@ def identify_languages(
     sample_rows: int = 4000,
     least_fit: float = 0.3,
     salts: int = 16,
+    sure_after: int = 40,
 ) -> DataFrame:
     """One row for each document: its id, ``language``, ``confidence``, ``declared``, ``host`` and ``keep``.
 
@@ -145,7 +145,8 @@ def identify_languages(
 
     Null and empty texts are such documents. Null ids and hosts are allowed, repeated rows each get a
     result, only the first evidence of an id counts, other columns are ignored, and an empty table
-    gives an empty one. ``salts`` spreads the documents of a large host over so many tasks.
+    gives an empty one. ``salts`` spreads the documents of a large host over so many tasks. A text's whole mean
+    counts, as evidence of ``sure_after`` trigrams at most: neighbouring trigrams depend on each other.
     """
     n = len(languages)
     path = run_dir(docs.sparkSession, "language_id")
@@ -156,8 +157,7 @@ def identify_languages(
         F.col(label_column).alias("label"),
     )
     tables = language_tables(rows, "label", languages, sample_rows)
-    text_evidence(rows.drop("label"), tables).write.parquet(path)
-    scored = docs.sparkSession.read.parquet(path)
+    scored = text_evidence(rows.drop("label"), tables)
     if evidence is None:
         scored = scored.withColumn("declared", F.lit(None).cast("string"))
     else:
@@ -169,8 +169,10 @@ def identify_languages(
                 "declared": F.substring(F.lower("page.declared"), 1, 2),
             }
         )
-    certainty = F.least(F.col("trigrams"), F.lit(SURE_AFTER))
+    certainty = F.least(F.col("trigrams"), F.lit(sure_after))
     scored = scored.withColumn("text_logs", F.transform("fit", lambda x: x * certainty)).withColumn("belief", softmax(F.col("text_logs")))
+    scored.write.parquet(path)  # all that follows reads the joined evidence several times
+    scored = docs.sparkSession.read.parquet(path)
 
     # How often each language is declared as which: declared languages are believed accordingly.
     declared = scored.filter(F.col("declared").isin(*languages)).groupBy("declared").agg(sums(n).alias("own")).collect()

@@ -68,3 +68,16 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert find_benchmark_passages(empty, empty).collect() == []
     assert result(find_benchmark_passages(docs, empty)) == [(1, 2, 0, [])]
+
+
+def test_very_long_texts(spark):
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(10))
+    million = [f"w{rng.randrange(5000)}" for _ in range(1_000_000)]
+    million[700_000:700_010] = passage.split()
+    docs = [(1, " ".join(million)), (2, "again " * 100_000), (3, passage)]
+    items = [("a", passage), ("b", "again " * 12), ("c", "nothing like it")]
+    d = spark.createDataFrame(docs, "doc_id long, text string")
+    b = spark.createDataFrame(items, "item_id string, text string")
+    want = [(1, 1_000_000, 10, ["a"]), (2, 100_000, 100_000, ["b"]), (3, 10, 10, ["a"])]
+    assert result(find_benchmark_passages(d, b)) == want
