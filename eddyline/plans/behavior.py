@@ -37,6 +37,7 @@ from eddyline.plans.common import (
 from eddyline.sinks.keystore import SeenKeyStore
 from eddyline.sinks.tables import BatchLog, KeyedTable
 from eddyline.sinks.topic import json_value
+from eddyline.sources.arrivals import arrive_in_parts, arrived
 from eddyline.sources.database import current_versions, jdbc_scan
 
 EVENT_COLUMNS = ["event_seq", "user_id", "item_id", "category_id", "behavior", "ts"]
@@ -315,7 +316,7 @@ def dedup_tag_users(
 
 
 def dedup_tag_users_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same tags from the behaviour files read as a stream, which a later call resumes.
+    """The same tags from a stream that takes the log in as it arrived, stopped and restarted between parts.
 
     Keys are remembered across batches, restarts and runs. Returns the first output.
     """
@@ -323,7 +324,12 @@ def dedup_tag_users_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
     prepare(spark)
     out = output_dir(spark, "dedup_tag_users_stream", out_dir)
-    run_dedup_tag_stream(spark, behavior_events(spark, data_dir, streaming=True), seen_rowkeys(spark, data_dir), out, run_id=0)
+    log = behavior_events(spark, data_dir)
+
+    def take_in() -> None:
+        run_dedup_tag_stream(spark, arrived(log, f"{out}/feed"), seen_rowkeys(spark, data_dir, streaming=True), out, run_id=0)
+
+    arrive_in_parts(log, "event_seq", f"{out}/feed", take_in)
     return BatchLog(spark, f"{out}/tagged_all").read().select(*EVENT_COLUMNS, "rowkey", "is_duplicate")
 
 

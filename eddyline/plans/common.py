@@ -57,8 +57,8 @@ def wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wide_rows", schemas.WIDE_ROWS)
 
 
-def seen_rowkeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "seen_rowkeys", schemas.SEEN_ROWKEYS)
+def seen_rowkeys(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "seen_rowkeys", schemas.SEEN_ROWKEYS, streaming)
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

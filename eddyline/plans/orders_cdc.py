@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eddyline.operators.aggregates import retractable_sum
 from eddyline.operators.cdc import SQL_TIME_FORMAT, decode_canal, encode_canal
 from eddyline.plans.common import output_dir, prepare, topic_log
+from eddyline.plans.topics import rows_and_quarantine
 from eddyline.schemas import ORDER_COLUMNS
 from eddyline.sinks.tables import BatchLog, KeyedTable
 from eddyline.sinks.topic import as_messages, upsert_messages
@@ -23,14 +24,18 @@ def order_changes(spark: SparkSession, data_dir: str) -> Decoded:
     return decode_canal(topic_log(spark, data_dir), CHANGE_TOPIC)
 
 
-def canal_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def canal_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Change rows: inserts, before and after images of updates, and deletes.
 
-    Malformed envelopes are skipped; ``order_changes(...).quarantine.count()`` counts them.
+    Malformed envelopes are skipped: they go to the quarantine, and :func:`skipped_envelopes` counts them.
     """
     prepare(spark)
-    rows = order_changes(spark, data_dir).rows
-    return rows.withColumnRenamed("_op", "op")
+    return rows_and_quarantine(spark, order_changes(spark, data_dir), "canal_decode", out_dir).withColumnRenamed("_op", "op")
+
+
+def skipped_envelopes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """How many malformed envelopes of each topic partition a run of :func:`canal_decode` has skipped."""
+    return BatchLog(spark, f"{out_dir}/quarantine").read().groupBy("topic", "partition").agg(F.count("*").alias("skipped"))
 
 
 def canal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +71,10 @@ def order_amount_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepare(spark)
     changes = order_changes(spark, data_dir).rows
-    once = changes.where(F.col("canal_id").isNotNull()).dropDuplicates(["canal_id", "element", "_op"])
-    unidentified = changes.where(F.col("canal_id").isNull())
+    unidentified = F.when(F.col("canal_id").isNull(), F.struct("partition", "offset"))  # counts as it is
+    once = changes.withColumn("_place", unidentified).dropDuplicates(["canal_id", "_place", "element", "_op"])
     cents = (F.col("amount") * F.lit(100)).cast("bigint")
-    return retractable_sum(once.unionByName(unidentified), ["user_id"], cents, name="amount_cents")
+    return retractable_sum(once, ["user_id"], cents, name="amount_cents")
 
 
 def order_status_topic_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

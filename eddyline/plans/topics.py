@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.scalars import scaled_product, scaled_product_of_array
+from eddyline.operators.changelog import apply_keyless
 from eddyline.operators.joins import (
     equi_join,
     interval_join,
@@ -16,12 +17,14 @@ from eddyline.operators.joins import (
 )
 from eddyline.plans.common import output_dir, prepare, topic_log, wide_rows
 from eddyline.sinks.tables import BatchLog
+from eddyline.sources.arrivals import arrive_in_parts, arrived
 from eddyline.sources.topics import (
     Decoded,
     decode_behavior_json,
     decode_nested_change,
     decode_order_items_csv,
     decode_orders_csv,
+    is_json_object,
     replay_from,
     select_topic,
 )
@@ -140,6 +143,28 @@ def order_item_left_join_changes(spark: SparkSession, data_dir: str) -> DataFram
     ).select(*JOINED_COLUMNS, "_op", "_seq")
 
 
+def order_item_left_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The eager left join from a stream that takes the messages in as they arrived, stopped and restarted
+    between parts. Its changes, folded, are the rows of :func:`order_item_left_join`."""
+    from eddyline.streaming.stateful import eager_left_join_stream
+
+    prepare(spark)
+    out = output_dir(spark, "order_item_left_join_stream", out_dir)
+    log = topic_log(spark, data_dir).where(F.col("topic").isin(*CSV_TOPICS))
+
+    def take_in() -> None:
+        feed = arrived(log, f"{out}/feed")
+        orders, items = (decode(feed, keep=["timestamp"]).rows for decode in (decode_orders_csv, decode_order_items_csv))
+        query = (
+            eager_left_join_stream(orders, items).writeStream.format("parquet").option("path", f"{out}/changes")
+            .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+
+    arrive_in_parts(log, "timestamp", f"{out}/feed", take_in)
+    return apply_keyless(spark.read.parquet(f"{out}/changes").select(*JOINED_COLUMNS, "_op"))
+
+
 def matched_within_ten_seconds(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders with the items of theirs whose event time lies within ten seconds of their own.
 
@@ -256,10 +281,8 @@ CSV_TOPICS = ("order_csv", "order_item_csv")
 def undecodable(topic: Column, value: Column) -> Column:
     """Whether a message breaks its topic's format; null for topics without a known one."""
     text = value.cast("string")
-    parsed = F.from_json(text, "_ string, _corrupt_record string", {"allowSingleQuotes": "false"})
-    whole = F.is_valid_utf8(text) & F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
     fields = F.transform(F.split(text, ",", -1), lambda x: F.trim(x).try_cast("bigint").isNotNull())
-    return F.when(topic.isin(*JSON_TOPICS), ~(whole & parsed.isNotNull() & parsed["_corrupt_record"].isNull())).when(
+    return F.when(topic.isin(*JSON_TOPICS), ~is_json_object(text)).when(
         topic.isin(*CSV_TOPICS), (F.size(fields) != 3) | F.array_contains(fields, False)
     )
 

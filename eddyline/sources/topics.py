@@ -89,22 +89,28 @@ def _quarantine(rows: DataFrame, bad: Column) -> DataFrame:
     return rows.where(bad).select(*QUARANTINE_COLUMNS)
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one valid JSON object in UTF-8, with only white space around it.
+
+    Spark's parser stops at the end of the first value. Between brackets and with a zero behind it, the
+    text gives two elements only if nothing else follows the object.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.is_valid_utf8(text) & F.regexp_like(text, F.lit(r"^\s*\{")) & (F.size(elements) == 2), F.lit(False))
+
+
 def decode_json_objects(messages: DataFrame, topic: str, text_schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Parse each message of a topic as one JSON object with a schema of text leaves.
 
     Returns the parsed rows (with a struct column ``j``) and the quarantine of messages that
-    are not a JSON object (truncated records, arrays, bare values).
+    are not a JSON object (truncated records, arrays, bare values, several objects).
     """
-    schema = text_schema
-    if "_corrupt_record" not in schema.fieldNames():
-        schema = StructType(list(schema.fields)).add("_corrupt_record", "string")
-    parsed = select_topic(messages, topic).withColumn(
-        "j", F.from_json("text", schema, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
-    )
-    # The parser stops at the object's end; text behind it shows in the last character.
-    closed = F.regexp_like("text", F.lit(r"\}\s*$"))
-    bad = F.col("j").isNull() | F.col("j._corrupt_record").isNotNull() | ~closed
-    return parsed.where(~bad), _quarantine(parsed, bad)
+    parsed = select_topic(messages, topic).withColumn("j", F.from_json("text", text_schema, STRICT_JSON))
+    good = is_json_object(F.col("text")) & F.col("j").isNotNull()
+    return parsed.where(good), _quarantine(parsed, ~good)
 
 
 # A full date and time in UTC; a time alone would be taken for today's.

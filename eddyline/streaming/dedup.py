@@ -1,10 +1,9 @@
-"""Duplicate tagging and first-sighting filtering on a stream, with the seen-key store as state.
+"""Duplicate tagging and first-sighting filtering on a stream.
 
-Each micro-batch reduces its rows to one first sequence per key (aggregated before the
-shuffle, so a hot user does not load one task), anti-joins the keys stored by earlier batches
-and runs, tags, fans the tagged rows out to both outputs from one written result, and stores
-its new keys under its own batch id. A retried batch ignores its own stored keys and rewrites
-the same output; a restart resumes from the checkpoint.
+Tagging remembers keys in the stream's own state, which starts from the keys that earlier runs stored:
+no batch reads the stored keys again. Tagged rows fan out to both outputs from one written result, and
+each batch's new keys are stored for later runs. A retried batch repeats its own tags; a restart resumes
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -12,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators.dedup import tag_duplicates, user_rowkey
+from eddyline.operators.dedup import user_rowkey
 from eddyline.sinks.keystore import SeenKeyStore
 from eddyline.sinks.tables import BatchLog
+from eddyline.streaming.stateful import tagged_stream
 
 
 def run_dedup_tag_stream(
@@ -27,23 +27,26 @@ def run_dedup_tag_stream(
 ):
     """Tag a stream of behaviour events (-1 first sighting ever, else 1) into two outputs.
 
+    ``earlier_keys`` is a stream of the keys that earlier runs stored; a restart passes it again, and only
+    files that it gained since are read.
+
     ``out/tagged_all`` receives every tagged row, ``out/tagged_new`` the -1 rows, and
     ``out/seen_keys`` the new keys with run and batch id.
     """
-    store = SeenKeyStore(spark, f"{out}/seen_keys", earlier_keys)
+    store = SeenKeyStore(spark, f"{out}/seen_keys")
     all_rows = BatchLog(spark, f"{out}/tagged_all")
     new_rows = BatchLog(spark, f"{out}/tagged_new")
 
-    def tag_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("rowkey", user_rowkey(F.col("user_id")))
-        tagged = tag_duplicates(keyed, "rowkey", "event_seq", store.keys_before(run_id, batch_id))
-        all_rows.write_batch(tagged, batch_id)
+    tagged = tagged_stream(events.withColumn("rowkey", user_rowkey(F.col("user_id"))), "rowkey", "event_seq", earlier_keys)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        all_rows.write_batch(batch, batch_id)
         written = all_rows.read_batch(batch_id)
         firsts = written.where(F.col("is_duplicate") == -1)
         new_rows.write_batch(firsts, batch_id)
         store.add(firsts.select("rowkey"), run_id, batch_id)
 
-    writer = events.writeStream.foreachBatch(tag_batch).option("checkpointLocation", f"{out}/_checkpoint")
+    writer = tagged.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{out}/_checkpoint")
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()

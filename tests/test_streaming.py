@@ -92,7 +92,7 @@ def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
     os.makedirs(feed)
     split_table(os.path.join(src, "user_behavior.parquet"), feed, "user_behavior", 3)
     out = os.path.join(scratch_dir, "out")
-    run_dedup_tag_stream(spark, behavior_events(spark, feed, streaming=True, files_per_batch=1), seen_rowkeys(spark, src), out, run_id=7)
+    run_dedup_tag_stream(spark, behavior_events(spark, feed, streaming=True, files_per_batch=1), seen_rowkeys(spark, src, streaming=True), out, run_id=7)
     streamed = spark.read.parquet(os.path.join(out, "tagged_all")).drop("batch_id", "attempt")
     batch = behavior.dedup_tag_users(spark, src, os.path.join(scratch_dir, "batch"), run_id=1)
     assert streamed.where("is_duplicate = -1").count() == batch.where("is_duplicate = -1").count()
