@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline import schemas
@@ -105,19 +105,27 @@ def result_table(spark: SparkSession, out: str) -> KeyedTable:
     return KeyedTable(spark, f"{out}/result", keys=["e_name"], order=["count_unique_user"])
 
 
-def distinct_users_per_behavior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per UTC day and cleaned behaviour code (trimmed, lower-cased).
+def clean_code(behavior: Column) -> Column:
+    """A behaviour code without white space around it, lower-cased."""
+    return F.lower(F.regexp_replace(behavior, r"(?U)^\s+|\s+$", ""))
+
+
+def daily_codes(events: DataFrame) -> DataFrame:
+    """``day`` (UTC), cleaned ``code`` and ``user_id`` of each event.
 
     Rows with a null or out-of-range ``ts`` (milliseconds sent as seconds) and rows whose code
     is null or empty after cleaning are left out.
     """
-    prepare(spark)
-    ev = behavior_events(spark, data_dir)
     day = F.to_date(epoch_seconds_to_timestamp(F.col("ts")))
-    code = F.lower(F.regexp_replace(F.col("behavior"), r"(?U)^\s+|\s+$", ""))
-    cleaned = ev.select(day.alias("day"), code.alias("code"), "user_id").where(
+    return events.select(day.alias("day"), clean_code(F.col("behavior")).alias("code"), "user_id").where(
         F.col("day").isNotNull() & F.col("code").isNotNull() & (F.col("code") != "")
     )
+
+
+def distinct_users_per_behavior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per UTC day and cleaned behaviour code (trimmed, lower-cased)."""
+    prepare(spark)
+    cleaned = daily_codes(behavior_events(spark, data_dir))
     return count_distinct_by(cleaned, ["day", "code"], "user_id", "count_unique_user")
 
 

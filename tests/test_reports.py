@@ -1,10 +1,11 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddyline.operators.cdc import decode_canal
-from eddyline.plans import orders_cdc, reports, topics
+from eddyline.plans import orders_cdc, reports, running, topics
 from eddyline.plans.common import topic_log
 from eddyline.sinks.tables import BatchLog
 from eddyline.sources.topics import decode_behavior_json, decode_nested_change
@@ -32,6 +33,14 @@ def test_open_versions_are_the_current_table(spark, scratch_dir):
     assert rows_of_spark(current) == rows_of_spark(mirror)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_status_board_sums_up_the_current_orders(spark, scratch_dir, name):
+    folder = os.path.join(data_root(), name)
+    current = reports.order_versions_history(spark, folder).where("valid_to IS NULL")
+    want = current.groupBy("status").agg(F.count("*").alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    assert rows_of_spark(running.order_status_board(spark, folder, scratch_dir)) == rows_of_spark(want)
+
+
 def test_only_whole_json_objects_are_decoded(spark):
     """Made-up messages: what is not exactly one object goes to the quarantine."""
     texts = [
