@@ -1,4 +1,4 @@
-"""Score texts by a word n-gram model that is learned from the corpus itself.
+"""Score texts by a word n-gram automaton that is learned from the corpus itself.
 
 Every pair and triple of words that occurs twice in the training texts is part of the model, however
 large it becomes. A word's probability after its context is the discounted share of the context's
@@ -6,7 +6,10 @@ occurrences that it follows, plus what the discounts leave, times its probabilit
 context.
 
 The model is never in one place. Texts are dealt into groups; each group sends its distinct n-grams to
-shards, where those of one context meet, and gets back what the shard has learned about them.
+shards, where those of one context meet, and gets back what the shard has learned about them. These
+n-grams are the states and arcs of the group's automaton: each of its texts is read once from left to
+right, along an arc where the next word was learned after the current state, and along failure arcs to
+shorter contexts where it was not.
 """
 
 from __future__ import annotations
@@ -94,6 +97,7 @@ class Grams:
         place[spread] = mixed(place[spread] + word[spread])
         key = (place >> np.uint64(32) << np.uint64(32)) | (mixed(word) >> np.uint64(32))
         key, first, self.of = np.unique(key, return_index=True, return_inverse=True)
+        self.first, self.size = first, len(key)
         self.place, self.word, self.number = place[first], word[first] & WORD_BITS, number[first]
         shard = (key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
         self.edges = np.searchsorted(shard, np.arange(shards + 1).astype(np.uint64))
@@ -104,6 +108,70 @@ class Grams:
         return np.bincount(self.of, counted[self.text[at]], len(self.word)).astype(np.int64)
 
 
+class Automaton:
+    """The part of the model that a group of texts can reach.
+
+    State 0 has no context; each word is a state, and so is each pair of words with learned followers.
+    ``arcs`` has the number of the arc that leaves a state with a word. Its ``weight`` is the log10
+    probability of the word there and its ``target`` the longest context that ends with the word. ``back``
+    is the weight of a state's failure arc, which leads to ``fail``, the context without its first word.
+    """
+
+    def __init__(self, grams: Grams, share: np.ndarray, rest: np.ndarray, alone: np.ndarray):
+        """``share`` and ``rest`` are known for each n-gram, ``alone`` (a word by itself) for each place."""
+        pairs, triples, k = grams.pairs, grams.triples, len(grams.pairs)
+        self.line = np.zeros(len(grams.text), np.int64)  # the words as numbers; ends are 0
+        self.line[np.arange(len(grams.words.ids)) + 2 * grams.words.text_of() + 1] = grams.words.ids + 1
+        words = self.words = len(grams.words.distinct) + 1
+        pair_at = np.zeros(len(self.line), np.int64)
+        pair_at[pairs] = grams.of[:k]
+        left = np.ones(1 + words + grams.size)  # what the discounts of each state's followers leave
+        left[1 + self.line[pairs]] = rest[grams.of[:k]]
+        left[1 + words + pair_at[triples]] = rest[grams.of[k:]]
+        longest = 1 + self.line
+        longest[pairs + 1] = np.where(left[1 + words + pair_at[pairs]] < 1, 1 + words + pair_at[pairs], longest[pairs + 1])
+
+        short = grams.first[grams.first < k]  # where each distinct pair, then each distinct triple, first occurs
+        long = triples[grams.first[grams.first >= k] - k]
+        after_one = np.zeros(grams.size)
+        at = pairs[short]
+        after_one[pair_at[at]] = share[pair_at[at]] + left[1 + self.line[at]] * alone[at + 1]
+        third = grams.of[k:][grams.first[grams.first >= k] - k]
+        after_two = share[third] + left[1 + words + pair_at[long]] * after_one[pair_at[long + 1]]
+        state = np.concatenate([1 + self.line[at], 1 + words + pair_at[long]])
+        end = np.concatenate([at + 1, long + 2])
+        learned = np.concatenate([share[pair_at[at]], share[third]]) > 0
+        weight = np.log10(np.concatenate([after_one[pair_at[at]], after_two]))
+        keys = state[learned] * words + self.line[end[learned]]
+        self.arcs = dict(zip(keys.tolist(), range(len(keys))))
+        self.weight, self.target = weight[learned].tolist(), longest[end[learned]].tolist()
+        self.back = np.log10(left).tolist()
+        self.fail = np.zeros(len(left), np.int64)
+        self.fail[1 + words + pair_at[pairs]] = 1 + self.line[pairs + 1]
+        self.fail = self.fail.tolist()
+        self.alone = np.zeros(words)
+        self.alone[self.line] = np.log10(alone)
+        self.alone = self.alone.tolist()
+
+    def read(self, words: list[int]) -> float:
+        """The log10 probability of the words of one text, from its start mark to its end."""
+        arcs, weight, target, back, fail, size = self.arcs, self.weight, self.target, self.back, self.fail, self.words
+        state, total = 1 + words[0], 0.0
+        for word in words[1:]:
+            arc = arcs.get(state * size + word)
+            while arc is None and state:
+                total += back[state]
+                state = fail[state]
+                arc = arcs.get(state * size + word)
+            if arc is None:
+                total += self.alone[word]
+                state = 1 + word
+            else:
+                total += weight[arc]
+                state = target[arc]
+        return total
+
+
 def learned_shares(
     place: np.ndarray, word: np.ndarray, n: np.ndarray, number: np.ndarray, held: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -216,12 +284,14 @@ def score_texts(
         n[pairs] = totals[:k]
         ends = np.cumsum(grams.words.counts + 2)
         n[ends - 1] = n[ends - grams.words.counts - 2]
-        alone = (n[pairs + 1] + 0.5) / spread
-        number = grams.common[pairs]
-        after_one = share[:k] + np.where(number >= 0, left[number] if len(left) else 1.0, rest[:k]) * alone
-        likely = np.zeros(len(text))
-        likely[pairs + 1] = after_one
-        likely[grams.triples + 2] = share[k:] + rest[k:] * likely[grams.triples + 2]
+        alone = (n + 0.5) / spread
+        if len(left):
+            rest[:k] = np.where(grams.common[pairs] >= 0, left[grams.common[pairs]], rest[:k])
+        by_gram = [np.zeros(grams.size) for _ in range(2)]
+        for values, found in zip(by_gram, (share, rest)):
+            values[grams.of] = found
+        model = Automaton(grams, *by_gram, alone)
+        likely = [model.read(model.line[end - size : end].tolist()) for end, size in zip(ends, grams.words.counts + 2)]
         owner, size = text[pairs], texts.num_rows
         return pa.table(
             {
@@ -230,8 +300,8 @@ def score_texts(
                 "n_tokens": pa.array(grams.words.counts + 1, pa.int64()),
                 "n_known": pa.array(np.bincount(owner[n[pairs + 1] > 0], minlength=size), pa.int64()),
                 "train_tokens": pa.array([total] * size, pa.int64()),
-                "base_score": pa.array(np.bincount(owner, np.log10(alone), size)),
-                "score": pa.array(np.bincount(owner, np.log10(likely[pairs + 1]), size)),
+                "base_score": pa.array(np.bincount(owner, np.log10(alone[pairs + 1]), size)),
+                "score": pa.array(likely, pa.float64()),
             }
         )
 
