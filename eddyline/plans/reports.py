@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddyline.functions.scalars import click_time, epoch_seconds_to_timestamp, pay_time
+from eddyline.functions.sql import register_functions
 from eddyline.operators.changelog import ADDS
-from eddyline.plans.common import behavior_events, prepare, purchases, theme_clicks
+from eddyline.operators.dedup import drop_redeliveries
+from eddyline.plans.behavior import clean_code
+from eddyline.plans.common import behavior_events, output_dir, prepare, purchases, register_feed_views, theme_clicks
 from eddyline.plans.orders_cdc import order_changes
-from eddyline.schemas import ORDER_COLUMNS
+from eddyline.schemas import MAX_EPOCH_SECOND, ORDER_COLUMNS
+from eddyline.sinks.tables import BatchLog
 
 
 def category_view_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,110 @@ def order_versions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_versions(order_changes(spark, data_dir).rows)
 
 
+CATEGORY_WORDS = r"""
+WITH words AS (
+    SELECT DISTINCT store.key, piece.word
+    FROM kv_store AS store, LATERAL split_words(store.value, ' ') AS piece
+    WHERE piece.word <> ''
+),
+events AS (SELECT DISTINCT event_seq, user_id, CAST(category_id AS STRING) AS key, behavior FROM user_behavior WHERE category_id IS NOT NULL),
+users AS (
+    SELECT key, user_id, count(*) AS events, bool_or(lower(regexp_replace(behavior, '(?U)^\\s+|\\s+$', '')) = 'buy') AS bought
+    FROM events GROUP BY key, user_id
+)
+SELECT word, count(DISTINCT words.key) AS categories, coalesce(sum(events), 0) AS events,
+       count(DISTINCT CASE WHEN bought THEN user_id END) AS buyers
+FROM words LEFT JOIN users ON words.key = users.key
+GROUP BY word
+"""
+
+
+def category_word_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word in category names the categories that have it, their events and their buyers.
+
+    The query is SQL text over the feeds' views and calls the library's split function by name. Events are
+    first counted per category and user, so a popular word is summed up by many tasks.
+    """
+    prepare(spark)
+    register_feed_views(spark, data_dir)
+    register_functions(spark)
+    return spark.sql(CATEGORY_WORDS)
+
+
+SESSION_GAP = 1800
+
+
+def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour events with a user and a time in epoch seconds, without redelivered copies."""
+    events = behavior_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("ts").between(0, MAX_EPOCH_SECOND))
+    return drop_redeliveries(events, ["event_seq"])
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits: runs of events with no gap above half an hour.
+
+    Events within one half hour of the clock always belong together, so they are reduced to one row per user
+    and half hour before visits are cut. A crawler thus brings no more rows to a task than anybody else.
+    """
+    prepare(spark)
+    bought = F.count(F.when(clean_code(F.col("behavior")) == "buy", 1))
+    slot = F.floor(F.col("ts") / SESSION_GAP).alias("slot")
+    items = timed_events(spark, data_dir).groupBy("user_id", slot, "item_id").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("events"), bought.alias("purchases")
+    )
+    slots = items.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy("user_id").orderBy("slot")
+    before = F.lag("last").over(by_time)
+    begins = F.when(before.isNull() | (F.col("first") - before > SESSION_GAP), F.col("first"))
+    slots = slots.withColumn("begins", begins).select(
+        "user_id", "slot", F.last("begins", ignorenulls=True).over(by_time).alias("start")
+    )
+    return items.join(slots, ["user_id", "slot"]).groupBy("user_id", "start").agg(
+        F.timestamp_seconds(F.max("last")).alias("session_end"),
+        F.sum("events").alias("events"),
+        F.countDistinct("item_id").alias("items"),
+        F.sum("purchases").alias("purchases"),
+    ).select("user_id", F.timestamp_seconds("start").alias("session_start"), "session_end", "events", "items", "purchases")
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users who first appeared on each day, how many were active again so many days later."""
+    prepare(spark)
+    timed = behavior_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("ts").between(0, MAX_EPOCH_SECOND))
+    days = timed.select("user_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).distinct()
+    days = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    counted = days.groupBy("first_day", F.datediff("day", "first_day").alias("days_after")).agg(F.count("*").alias("active_users"))
+    everyone = F.max("active_users").over(Window.partitionBy("first_day"))  # all are active on their first day
+    return counted.select("first_day", "days_after", everyone.alias("first_day_users"), "active_users")
+
+
+def behavior_events_cleaned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The behaviour log as a clean event table; events that cannot be used are quarantined with a reason.
+
+    Codes are trimmed and lower-cased, times in milliseconds recognised, and each item gets the category
+    that most of its events carry. A rerun replaces table and quarantine by its own.
+    """
+    prepare(spark)
+    out = output_dir(spark, "behavior_events_cleaned", out_dir)
+    events = drop_redeliveries(behavior_events(spark, data_dir), ["event_seq"])
+    code, ts = clean_code(F.col("behavior")), F.col("ts")
+    time = F.when(ts.between(0, MAX_EPOCH_SECOND), F.timestamp_seconds(ts)).when(
+        ts.between(MAX_EPOCH_SECOND + 1, MAX_EPOCH_SECOND * 1000 + 999), F.timestamp_millis(ts)
+    )
+    missing = [F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in ("user_id", "item_id", "behavior")]
+    reason = F.coalesce(*missing, F.when(code == "", F.lit("empty behavior")), F.when(time.isNull(), F.lit("no time")))
+    judged = BatchLog(spark, f"{out}/judged").add(events.withColumns({"reason": reason, "code": code, "event_time": time}))
+
+    votes = judged.where("item_id IS NOT NULL AND category_id IS NOT NULL").groupBy("item_id", "category_id").count()
+    usual = votes.groupBy("item_id").agg(F.max(F.struct("count", (-F.col("category_id")).alias("least"))).alias("vote"))
+    usual = usual.select("item_id", (-F.col("vote.least")).alias("category_id"))
+    BatchLog(spark, f"{out}/quarantine").add(judged.where("reason IS NOT NULL").drop("code", "event_time"))
+    clean = judged.where("reason IS NULL").drop("category_id", "behavior").withColumnRenamed("code", "behavior").join(usual, "item_id", "left")
+    return BatchLog(spark, f"{out}/events").add(
+        clean.select("event_seq", "user_id", "item_id", "behavior", "category_id", "event_time")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CATEGORY_VIEW_TO_BUY_SQL = r"""
@@ -128,3 +236,44 @@ SELECT coalesce(seen.theme_id, sold.theme_id) AS theme_id, coalesce(click_users,
        coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers
 FROM seen FULL JOIN sold ON seen.theme_id = sold.theme_id
 """
+
+CATEGORY_WORDS_SQL = r"""
+WITH words AS (SELECT DISTINCT key, unnest(string_split(value, ' ')) AS word FROM kv_store),
+events AS (SELECT DISTINCT * FROM user_behavior WHERE category_id IS NOT NULL)
+SELECT w.word, count(DISTINCT w.key) AS categories, count(e.event_seq) AS events,
+       count(DISTINCT e.user_id) FILTER (WHERE lower(regexp_replace(e.behavior, '^\s+|\s+$', '', 'g')) = 'buy') AS buyers
+FROM words w LEFT JOIN events e ON CAST(e.category_id AS VARCHAR) = w.key
+WHERE w.word <> '' GROUP BY w.word
+"""
+
+USER_SESSIONS_SQL = r"""
+WITH events AS (SELECT DISTINCT * FROM user_behavior WHERE user_id IS NOT NULL AND ts BETWEEN 0 AND 253402300799),
+gaps AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_seq) AS gap FROM events),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > 1800) OVER (PARTITION BY user_id ORDER BY ts, event_seq) AS session FROM gaps
+)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timestamp(max(ts) * 1000000) AS session_end, count(*) AS events,
+       count(DISTINCT item_id) AS items, count(*) FILTER (WHERE lower(regexp_replace(behavior, '^\s+|\s+$', '', 'g')) = 'buy') AS purchases
+FROM numbered GROUP BY user_id, session
+"""
+
+USER_RETENTION_SQL = r"""
+WITH days AS (
+    SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day
+    FROM user_behavior WHERE user_id IS NOT NULL AND ts BETWEEN 0 AND 253402300799
+),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS first_day_users FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, first_day_users, count(*) AS active_users
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY ALL
+"""
+
+CLEANED_EVENTS_SQL = r"""
+WITH events AS (SELECT DISTINCT * FROM user_behavior),
+votes AS (SELECT item_id, category_id, count(*) AS n FROM events WHERE category_id IS NOT NULL GROUP BY ALL),
+usual AS (SELECT item_id, category_id FROM votes QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY n DESC, category_id) = 1)
+SELECT event_seq, user_id, e.item_id, lower(regexp_replace(e.behavior, '^\s+|\s+$', '', 'g')) AS behavior, u.category_id,
+       make_timestamp(CASE WHEN ts <= 253402300799 THEN ts * 1000000 ELSE ts * 1000 END) AS event_time
+FROM events e LEFT JOIN usual u ON u.item_id = e.item_id
+WHERE user_id IS NOT NULL AND e.item_id IS NOT NULL AND regexp_replace(e.behavior, '^\s+|\s+$', '', 'g') <> '' AND ts BETWEEN 0 AND 253402300799999
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create (or replace) an empty marker file."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+def touch_all(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Create (or replace) empty marker files below a folder, many at a time."""
+    fs, base = _fs_path(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda name: fs.create(path(base, name), True).close(), names))
 
 
 def first_attempts(spark: SparkSession, pattern: str) -> list[str]:

@@ -11,13 +11,12 @@ driver; it moves no data file.
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eddyline.sinks.files import touch
+from eddyline.sinks.files import touch_all
 from eddyline.sinks.tables import BatchLog
 from eddyline.sources.database import DATABASE
 
@@ -49,6 +48,7 @@ class MinuteLanding:
             self.schema = self.schema.add(c, "string")
         self.table = f"{DATABASE}.landed_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
         self.commits = BatchLog(spark, f"{self.path}_commits")
+        self._counted: DataFrame | None = None
 
     def land(self, rows: DataFrame, trigger_interval: str | None = None):
         """Land a stream of rows that carry the table's columns; returns the query.
@@ -57,6 +57,7 @@ class MinuteLanding:
         by ranges of their minute and a hash of the row: small minutes share a task and a file each,
         a large one, or the many rows without a time, spread over several.
         """
+        self.forget_counts()
         columns = self.schema.fieldNames()
         tasks = self.spark.sparkContext.defaultParallelism * 4
         dealt = rows.select(*columns).repartitionByRange(tasks, *PARTITION_COLUMNS, F.xxhash64(*columns))
@@ -76,14 +77,23 @@ class MinuteLanding:
         """Every row of finished batches, committed or not, partitions as strings."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def forget_counts(self) -> None:
+        """Have the partitions counted anew, as rows land."""
+        if self._counted is not None:
+            self._counted.unpersist()
+        self._counted = None
+
+    def counts(self) -> DataFrame:
+        """Rows and latest time of each partition, counted once after a landing: a row for each partition."""
+        if self._counted is None:
+            held = self.landed().groupBy(*PARTITION_COLUMNS)
+            held = held.agg(F.count(F.lit(1)).alias("row_count"), F.max(self.event_time).alias("last_time"))
+            self._counted = held.where(F.col("dt").isNotNull()).persist()
+        return self._counted
+
     def partitions(self) -> DataFrame:
         """Each minute partition with its ``row_count`` and whether it is ``due`` at the watermark."""
-        held = (
-            self.landed()
-            .groupBy(*PARTITION_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("row_count"), F.max(self.event_time).alias("last_time"))
-            .where(F.col("dt").isNotNull())
-        )
+        held = self.counts()
         newest = held.agg(F.max("last_time")).first()[0]
         seconds = lambda n: F.make_dt_interval(secs=F.lit(n))
         start = F.to_timestamp(F.concat_ws(" ", "dt", F.concat_ws(":", "hr", "mi")), "yyyy-MM-dd HH:mm")
@@ -112,8 +122,7 @@ class MinuteLanding:
         forgotten = [] if self.spark.catalog.tableExists(self.table) else self.committed().collect()
         self.create_table()
         self.register([*names, *((r.dt, r.hr, r.mi) for r in forgotten)])
-        with ThreadPoolExecutor(max_workers=16) as pool:
-            list(pool.map(lambda n: touch(self.spark, f"{self.path}/dt={n[0]}/hr={n[1]}/mi={n[2]}/_SUCCESS"), names))
+        touch_all(self.spark, self.path, [f"dt={d}/hr={h}/mi={m}/_SUCCESS" for d, h, m in names])
         self.commits.add(self.spark.createDataFrame(pending, "dt string, hr string, mi string, row_count bigint"))
         return names
 
