@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +78,18 @@ def current_versions(history: DataFrame, key: str, version_col: str) -> DataFram
         F.max(F.struct(F.col(version_col).alias("_v"), *[F.col(c) for c in cols if c != key])).alias("_r")
     )
     return picked.select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def bucketed_table(rows: DataFrame, name: str, keys: Sequence[str], path: str) -> DataFrame:
+    """Store rows under the new folder ``path`` as a catalog table dealt into buckets by ``keys``.
+
+    Joins on the keys then leave these rows where they are and move the other side only, which pays when
+    many small batches look them up. The table's name follows from ``name`` and the folder.
+    """
+    spark = rows.sparkSession
+    table = f"{DATABASE}.{name}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))  # fewer would have Spark deal both sides anew
+    dealt = rows.repartition(buckets, *keys)  # one file for each bucket
+    dealt.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+    return spark.table(table)

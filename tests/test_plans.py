@@ -9,6 +9,7 @@ import re
 import pytest
 
 from eddyline.plans import behavior, clicks, orders_cdc, topics
+from eddyline.sources.database import bucketed_table
 from tests.conftest import data_root
 
 NATIVE = {
@@ -69,3 +70,17 @@ def test_scans_are_pruned_and_filtered(spark):
 def test_mixed_counts_do_not_expand_rows(spark, job):
     plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
     assert "Expand" not in plan
+
+
+def test_bucketed_purchases_stay_where_they_are(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    rows = clicks.theme_clicks(spark, folder)
+    bought = bucketed_table(clicks.purchases(spark, folder), "purchases", ["user_id", "item_id"], f"{scratch_dir}/purchases")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = clicks.purchases_for_clicks(rows, bought)
+        plan = _plan(joined)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert joined.count() == clicks.purchases_for_clicks(rows, clicks.purchases(spark, folder)).count()
