@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddyline.functions.scalars import epoch_seconds_to_timestamp
 from eddyline.operators.bitmaps import id_bitmaps, rolling_distinct_ids
 from eddyline.operators.cdc import decode_canal
 from eddyline.plans.behavior import clean_code, daily_codes
