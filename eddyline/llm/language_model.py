@@ -1,15 +1,14 @@
 """Score texts by a word n-gram automaton that is learned from the corpus itself.
 
-Every pair and triple of words that occurs twice in the training texts is part of the model, however
-large it becomes. A word's probability after its context is the discounted share of the context's
-occurrences that it follows, plus what the discounts leave, times its probability after the shorter
-context.
-
-The model is never in one place. Texts are dealt into groups; each group sends its distinct n-grams to
-shards, where those of one context meet, and gets back what the shard has learned about them. These
-n-grams are the states and arcs of the group's automaton: each of its texts is read once from left to
-right, along an arc where the next word was learned after the current state, and along failure arcs to
-shorter contexts where it was not.
+Every word, pair and triple of words in the training texts is part of the model, however large it
+becomes. A word's probability after a context is its share of what followed the context, where the
+probability after the shorter context counts as ``PRIOR`` further occurrences.
+
+The model is never in one place. Texts are packed into groups once, as numbers of words; each group
+sends its distinct n-grams as short sorted fingerprints to shards, where equal ones meet, and gets back
+how often each occurs in the corpus. These n-grams are the states and arcs of the group's automaton:
+each of its texts is read once from left to right, along an arc where the next word was learned after
+the current state, and along failure arcs to shorter contexts where it was not.
 """
 
 from __future__ import annotations
@@ -17,145 +16,149 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.llm.words import LOWER, Words, mixed, slices, word_hashes
 from eddyline.session import run_dir
 
-END = int(word_hashes(pa.array([" "])).view(np.int64)[0])  # no word holds a space
-DISCOUNT = 0.5
-LEAST = 2  # occurrences that make an n-gram part of the model
-# Words that make up this share of all tokens have so many followers that these are spread over all
-# shards; the share bounds the number of such words.
-COMMON = 1e-4
-GROUP_TOKENS = 1 << 20
-WORD_BITS = np.uint64((1 << 40) - 1)  # enough to tell the followers of one context apart
+END = word_hashes(pa.array([" "]))  # no word holds a space
+PRIOR = 100.0  # the best of powers of ten for texts held out
+GROUP_BYTES = 6 << 20  # text in a group, about a million words
+SHARD_TOKENS = 1 << 20
+# Fingerprints have so many bits beyond those that number all n-grams: one n-gram in 65,000 shares its own.
+SPARE_BITS = 16
 
+GROUP = "part long, ids array<{}>, held_out array<boolean>, sizes array<int>, tokens long, words binary, line binary"
+ASKED = "part long, kind string, shard long, keys binary, n binary"
+ANSWER = "part long, kind string, shard long, n binary, learned long"
 
-def hashed_tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = Words(texts, LOWER)
-    return words, words.hashes().view(np.int64)
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values without their common leading zero bytes, all first bytes first, compressed."""
+    size = max((int(values.max()).bit_length() + 7) // 8, 1) if len(values) else 1
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T)
+    return bytes([size]) + zstandard.compress(planes.tobytes(), 1)
 
-def learned_counts(training: DataFrame, path: str) -> DataFrame:
-    """How often each word occurs (``word`` is its hash); each text's end counts as a word."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, hashes = hashed_tokens(part.column("text"))
-                n = np.append(np.bincount(words.ids, minlength=len(hashes)), part.num_rows)
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(hashes, END)), pa.array(n)], ["word", "n"])
-
-    counted = training.select("text").mapInArrow(count, "word long, n long")
-    counted.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    return training.sparkSession.read.parquet(path)
-
-
-def numbers_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash in a sorted table, -1 for those that it lacks."""
-    if not len(table):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-    return np.where(table[at] == hashes, at, -1)
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<u8").ravel()
 
 
-def packed(values: np.ndarray, size: int) -> bytes:
-    """The lowest ``size`` bytes of 64-bit values, all first bytes first, so that equal ones compress."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted values as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
+
+
+def grouped_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of whole texts, one row each: the words of all texts as numbers, frequent words first."""
+    made = 0
+    for batch in batches:
+        for part in slices(batch, "text", GROUP_BYTES):
+            words = Words(part.column("text"), LOWER)
+            often = np.argsort(-np.bincount(words.ids, minlength=len(words.distinct)), kind="stable")
+            number = np.empty_like(often)
+            number[often] = np.arange(len(often))
+            every = pa.array([0, part.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([(TaskContext.get().partitionId() << 32) + made]),
+                    pa.ListArray.from_arrays(every, part.column("id")),
+                    pa.ListArray.from_arrays(every, part.column("held_out")),
+                    pa.ListArray.from_arrays(every, pa.array(words.counts, pa.int32())),
+                    pa.array([len(words.ids) + part.num_rows]),
+                    pa.array([packed(words.hashes()[often])], pa.binary()),
+                    pa.array([packed(number[words.ids])], pa.binary()),
+                ],
+                ["part", "ids", "held_out", "sizes", "tokens", "words", "line"],
+            )
+            made += 1
 
 
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    out = np.zeros((len(data) // size, 8), np.uint8)
-    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
-    return out.view("<u8").ravel()
+class Grams:
+    """The words and the distinct pairs and triples of words in a group of texts.
 
+    Each text has an end (word 0) before its first word and one after its last. ``pair_at`` and
+    ``triple_at`` have the number of the n-gram that begins at each place of ``line``.
+    """
 
-class Grams:
-    """The distinct pairs and triples of words in a group of texts, in an order that does not depend on
-    the order of the texts. Each text has an end before its first word and one after its last."""
-
-    def __init__(self, texts: pa.Array, common: np.ndarray, shards: int):
-        self.words, hashes = hashed_tokens(texts)
-        n = len(self.words)
-        self.text = np.repeat(np.arange(n), self.words.counts + 2)
-        line = np.full(len(self.text), END)
-        line[np.arange(len(self.words.ids)) + 2 * self.words.text_of() + 1] = hashes[self.words.ids]
-        self.common = numbers_in(common, line)
-        line = line.view(np.uint64)
+    def __init__(self, group: dict):
+        self.hashes = np.concatenate([END, unpacked(group["words"])])
+        self.sizes = np.array(group["sizes"], np.int64)
+        self.held_out = np.array(group["held_out"], bool)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes + 2)
+        self.line = np.zeros(len(self.text), np.int64)
+        inner = np.ones(len(self.text), bool)
+        self.ends = np.cumsum(self.sizes + 2)
+        inner[self.ends - 1] = inner[self.ends - self.sizes - 2] = False
+        self.line[inner] = unpacked(group["line"]).astype(np.int64) + 1
+        line, count = self.line, len(self.hashes)
         self.pairs = np.flatnonzero(self.text[:-1] == self.text[1:])
         self.triples = np.flatnonzero(self.text[:-2] == self.text[2:])
-        two = mixed(mixed(line[self.triples]) + line[self.triples + 1])
-        context = np.concatenate([line[self.pairs], two])
-        word = np.concatenate([line[self.pairs + 1], line[self.triples + 2]])
-        # An n-gram's place depends on its context alone, unless that is a common word.
-        place = mixed(context)
-        number = np.append(self.common[self.pairs], np.full(len(two), -1))
-        spread = np.flatnonzero(number >= 0)
-        place[spread] = mixed(place[spread] + word[spread])
-        key = (place >> np.uint64(32) << np.uint64(32)) | (mixed(word) >> np.uint64(32))
-        key, first, self.of = np.unique(key, return_index=True, return_inverse=True)
-        self.first, self.size = first, len(key)
-        self.place, self.word, self.number = place[first], word[first] & WORD_BITS, number[first]
-        shard = (key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        self.edges = np.searchsorted(shard, np.arange(shards + 1).astype(np.uint64))
-
-    def counts(self, counted: np.ndarray) -> np.ndarray:
-        """How often each n-gram occurs in the texts that are ``counted``."""
-        at = np.concatenate([self.pairs, self.triples])
-        return np.bincount(self.of, counted[self.text[at]], len(self.word)).astype(np.int64)
+        self.pair_at, self.triple_at = np.zeros((2, len(line)), np.int64)
+        self.pair_at[self.pairs], pairs = pd.factorize(line[self.pairs] * count + line[self.pairs + 1])
+        self.triple_at[self.triples], triples = pd.factorize(self.pair_at[self.triples] * count + line[self.triples + 2])
+        self.first, self.second = np.divmod(pairs, count)
+        self.start, self.third = np.divmod(triples, count)  # a triple is a pair and a word
+
+    def fingerprints(self, bits: int) -> np.ndarray:
+        """A hash for each pair, then for each triple."""
+        two = mixed(mixed(self.hashes[self.first]) + self.hashes[self.second])
+        three = mixed(mixed(two[self.start] + np.uint64(1)) + self.hashes[self.third])
+        return np.concatenate([two, three]) >> np.uint64(64 - bits)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word, and each pair and triple, occurs in the training texts of the group."""
+        counted = ~self.held_out[self.text]
+        tokens = self.pairs + 1
+        words = np.bincount(self.line[tokens], counted[tokens], len(self.hashes))
+        pairs = np.bincount(self.pair_at[self.pairs], counted[self.pairs], len(self.first))
+        triples = np.bincount(self.triple_at[self.triples], counted[self.triples], len(self.start))
+        return words.astype(np.int64), np.concatenate([pairs, triples]).astype(np.int64)
 
 
 class Automaton:
     """The part of the model that a group of texts can reach.
 
-    State 0 has no context; each word is a state, and so is each pair of words with learned followers.
-    ``arcs`` has the number of the arc that leaves a state with a word. Its ``weight`` is the log10
-    probability of the word there and its ``target`` the longest context that ends with the word. ``back``
-    is the weight of a state's failure arc, which leads to ``fail``, the context without its first word.
+    State 0 has no context; each word is a state, and so is each pair of words. ``arcs`` has the number
+    of the arc that leaves a state with a word. Its ``weight`` is the log10 probability of the word there
+    and its ``target`` the longest context that ends with the word. ``back`` is the weight of a state's
+    failure arc, which leads to ``fail``, the context without its first word.
     """
 
-    def __init__(self, grams: Grams, share: np.ndarray, rest: np.ndarray, alone: np.ndarray):
-        """``share`` and ``rest`` are known for each n-gram, ``alone`` (a word by itself) for each place."""
-        pairs, triples, k = grams.pairs, grams.triples, len(grams.pairs)
-        self.line = np.zeros(len(grams.text), np.int64)  # the words as numbers; ends are 0
-        self.line[np.arange(len(grams.words.ids)) + 2 * grams.words.text_of() + 1] = grams.words.ids + 1
-        words = self.words = len(grams.words.distinct) + 1
-        pair_at = np.zeros(len(self.line), np.int64)
-        pair_at[pairs] = grams.of[:k]
-        left = np.ones(1 + words + grams.size)  # what the discounts of each state's followers leave
-        left[1 + self.line[pairs]] = rest[grams.of[:k]]
-        left[1 + words + pair_at[triples]] = rest[grams.of[k:]]
-        longest = 1 + self.line
-        longest[pairs + 1] = np.where(left[1 + words + pair_at[pairs]] < 1, 1 + words + pair_at[pairs], longest[pairs + 1])
-
-        short = grams.first[grams.first < k]  # where each distinct pair, then each distinct triple, first occurs
-        long = triples[grams.first[grams.first >= k] - k]
-        after_one = np.zeros(grams.size)
-        at = pairs[short]
-        after_one[pair_at[at]] = share[pair_at[at]] + left[1 + self.line[at]] * alone[at + 1]
-        third = grams.of[k:][grams.first[grams.first >= k] - k]
-        after_two = share[third] + left[1 + words + pair_at[long]] * after_one[pair_at[long + 1]]
-        state = np.concatenate([1 + self.line[at], 1 + words + pair_at[long]])
-        end = np.concatenate([at + 1, long + 2])
-        learned = np.concatenate([share[pair_at[at]], share[third]]) > 0
-        weight = np.log10(np.concatenate([after_one[pair_at[at]], after_two]))
-        keys = state[learned] * words + self.line[end[learned]]
-        self.arcs = dict(zip(keys.tolist(), range(len(keys))))
-        self.weight, self.target = weight[learned].tolist(), longest[end[learned]].tolist()
-        self.back = np.log10(left).tolist()
-        self.fail = np.zeros(len(left), np.int64)
-        self.fail[1 + words + pair_at[pairs]] = 1 + self.line[pairs + 1]
-        self.fail = self.fail.tolist()
-        self.alone = np.zeros(words)
-        self.alone[self.line] = np.log10(alone)
-        self.alone = self.alone.tolist()
+    def __init__(self, grams: Grams, words: np.ndarray, longer: np.ndarray, alone: np.ndarray):
+        """``words`` and ``longer`` count each word and each pair and triple in the whole corpus; ``alone``
+        is the probability of each word without a context."""
+        self.size = size = len(words)
+        pairs, triples = longer[: len(grams.first)], longer[len(grams.first) :]
+        after_one = (pairs + PRIOR * alone[grams.second]) / (words[grams.first] + PRIOR)
+        ending = np.zeros(len(triples), np.int64)  # the pair that each triple ends with
+        ending[grams.triple_at[grams.triples]] = grams.pair_at[grams.triples + 1]
+        after_two = (triples + PRIOR * after_one[ending]) / (pairs[grams.start] + PRIOR)
+        learned = longer > 0
+        state = np.concatenate([1 + grams.first, 1 + size + grams.start])[learned]
+        word = np.concatenate([grams.second, grams.third])[learned]
+        self.arcs = dict(zip((state * size + word).tolist(), range(len(state))))
+        self.weight = np.log10(np.concatenate([after_one, after_two])[learned]).tolist()
+        self.target = (1 + size + np.concatenate([np.arange(len(pairs)), ending])[learned]).tolist()
+        self.back = np.log10(PRIOR / (np.concatenate([[0], words, pairs]) + PRIOR)).tolist()
+        self.fail = np.concatenate([np.zeros(1 + size, np.int64), 1 + grams.second]).tolist()
+        self.alone = np.log10(alone).tolist()
 
     def read(self, words: list[int]) -> float:
         """The log10 probability of the words of one text, from its start mark to its end."""
-        arcs, weight, target, back, fail, size = self.arcs, self.weight, self.target, self.back, self.fail, self.words
+        arcs, weight, target, back, fail, size = self.arcs, self.weight, self.target, self.back, self.fail, self.size
         state, total = 1 + words[0], 0.0
         for word in words[1:]:
             arc = arcs.get(state * size + word)
@@ -172,37 +175,32 @@ class Automaton:
         return total
 
 
-def learned_shares(
-    place: np.ndarray, word: np.ndarray, n: np.ndarray, number: np.ndarray, held: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each n-gram of a shard: its discounted share of its context, what all discounts of the context
-    leave, and how often the context occurs. Common words (``number`` is 0 or more) occur ``held`` times
-    and have n-grams in other shards too; the last result is the sum of the shares found here for each."""
-    order = np.lexsort([word, place])
-    place, word, n, number = place[order], word[order], n[order], number[order]
-    new_context = np.append(True, place[1:] != place[:-1])
-    new_gram = new_context | np.append(True, word[1:] != word[:-1])
-    gram, owner = np.cumsum(new_gram) - 1, np.cumsum(new_context) - 1
-    first, number = np.flatnonzero(new_gram), number[new_context]
-    count, total = np.add.reduceat(n, first), np.add.reduceat(n, np.flatnonzero(new_context))
-    shared = number >= 0
-    total[shared] = held[number[shared]]
-    share = np.where(count >= LEAST, count - DISCOUNT, 0) / np.maximum(total[owner[first]], 1)
-    kept = np.bincount(owner[first], share, len(total))
-    out = []
-    for values in (share[gram], np.maximum(1 - kept, 1e-9)[owner], total[owner]):
-        back = np.empty_like(values)
-        back[order] = values
-        out.append(back)
-    return *out, np.bincount(number[shared], kept[shared], len(held))
-
-
-def numbers32(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.float32).view(np.uint32).astype(np.uint64)
-
-
-def floats(data: bytes) -> np.ndarray:
-    return unpacked(data, 4).astype(np.uint32).view(np.float32).astype(np.float64)
+def asked_counts(part: int, kind: str, keys: np.ndarray, bits: int, n: np.ndarray, shards: int) -> Iterator[tuple]:
+    """A group's distinct n-grams for each shard that has any of them, so never more messages than n-grams."""
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    shard = (keys >> np.uint64(bits - 32)) * np.uint64(shards) >> np.uint64(32)
+    edges = np.flatnonzero(np.diff(shard)) + 1
+    for a, b in zip([0, *edges], [*edges, len(keys)]):
+        if b > a:
+            yield part, kind, int(shard[a]), packed_keys(keys[a:b]), packed(n[a:b])
+
+
+def summed_counts(asked: pa.Table) -> pa.Table:
+    """Answer every group that asked a shard with the sums over all groups, in the order that it asked."""
+    keys = [unpacked_keys(x) for x in asked.column("keys").to_pylist()]
+    n = np.concatenate([unpacked(x) for x in asked.column("n").to_pylist()])
+    edges = np.cumsum([0, *map(len, keys)])
+    number, distinct = pd.factorize(np.concatenate(keys))
+    total = np.bincount(number, n, len(distinct)).astype(np.int64)
+    n, rows = total[number], asked.num_rows
+    return pa.table(
+        {
+            **{c: asked.column(c) for c in ("part", "kind", "shard")},
+            "n": pa.array([packed(n[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()),
+            "learned": pa.array([int((total > 0).sum())] + [0] * (rows - 1), pa.int64()),
+        }
+    )
 
 
 def score_texts(
@@ -217,98 +215,67 @@ def score_texts(
     a result, a null id stays null, other columns are ignored, and an empty table gives an empty one.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "language_model")
+    kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_column).alias("text"),
     )
-    counts = learned_counts(rows.filter("NOT held_out"), f"{path}/words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # Written, so that a repeated task finds the same groups.
+    rows.mapInArrow(grouped_texts, GROUP.format(kind)).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    tokens = groups.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    shards = tokens // SHARD_TOKENS + 1
+    bits = min(max(int(2 * tokens).bit_length() + SPARE_BITS, 40), 64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.to_pylist():
+                grams = Grams(group)
+                words, longer = grams.counts()
+                for row in (
+                    *asked_counts(group["part"], "word", grams.hashes, 64, words, shards // 8 + 1),
+                    *asked_counts(group["part"], "longer", grams.fingerprints(bits), bits, longer, shards),
+                ):
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "kind", "shard", "keys", "n"])
+
+    asked = groups.select("part", "held_out", "sizes", "words", "line").mapInArrow(ask, ASKED)
+    asked.groupBy("kind", "shard").applyInArrow(summed_counts, ANSWER).write.parquet(f"{path}/answers")
+    answers = spark.read.parquet(f"{path}/answers")
+    distinct = answers.filter("kind = 'word'").agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
+    total = groups.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("t")).filter("NOT t.held_out")
+    total = total.agg(F.coalesce(F.sum(F.col("t.sizes") + F.lit(1).cast("long")), F.lit(0))).first()[0]
     spread = total + 0.5 * (distinct + 1)
-    often = counts.filter(F.col("n") >= max(COMMON * total, 1)).orderBy("word").toArrow()
-    common, held = often.column("word").to_numpy(), often.column("n").to_numpy()
-    groups = shards = total // GROUP_TOKENS + 1
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
-
-    def ask(texts: pa.Table) -> pa.Table:
-        grams = Grams(texts.column("text").combine_chunks(), common, shards)
-        n = grams.counts(~texts.column("held_out").to_numpy())
-        sent = [(i, a, b) for i, (a, b) in enumerate(zip(grams.edges[:-1], grams.edges[1:])) if b > a]
-        return pa.table(
-            {
-                "part": pa.array([texts.column("part")[0].as_py()] * len(sent), pa.int64()),
-                "shard": pa.array([i for i, *_ in sent], pa.int64()),
-                "place": pa.array([packed(np.diff(grams.place[a:b], prepend=np.uint64(0)), 8) for _, a, b in sent], pa.binary()),
-                "word": pa.array([packed(grams.word[a:b], 5) for _, a, b in sent], pa.binary()),
-                "number": pa.array([packed(grams.number[a:b] + 1, 4) for _, a, b in sent], pa.binary()),
-                "n": pa.array([packed(n[a:b], 4) for _, a, b in sent], pa.binary()),
-            }
-        )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        places = [np.cumsum(unpacked(x, 8), dtype=np.uint64) for x in asked.column("place").to_pylist()]
-        word, number, n = (
-            np.concatenate([unpacked(x, size) for x in asked.column(c).to_pylist()]) for c, size in (("word", 5), ("number", 4), ("n", 4))
-        )
-        share, rest, times, here = learned_shares(np.concatenate(places), word, n.astype(np.int64), number.astype(np.int64) - 1, held)
-        edges = np.cumsum([0, *map(len, places)])
-        cut = lambda values, size: pa.array([packed(values[a:b], size) for a, b in zip(edges[:-1], edges[1:])] + [None], pa.binary())
-        return pa.table(
-            {
-                "part": pa.concat_arrays([asked.column("part").combine_chunks(), pa.nulls(1, pa.int64())]),
-                "shard": pa.concat_arrays([asked.column("shard").combine_chunks(), pa.nulls(1, pa.int64())]),
-                "share": cut(numbers32(share), 4),
-                "rest": cut(numbers32(rest), 4),
-                "total": cut(times, 6),
-                "common": pa.array([None] * len(places) + [here], pa.list_(pa.float64())),
-            }
-        )
 
-    asked = rows.groupBy("part").applyInArrow(ask, "part long, shard long, place binary, word binary, number binary, n binary")
-    asked.groupBy("shard").applyInArrow(
-        answer, "part long, shard long, share binary, rest binary, total binary, common array<double>"
-    ).write.parquet(f"{path}/answers")
-    answers = spark.read.parquet(f"{path}/answers")
-    left = np.ones(len(common))
-    for row in answers.select(F.posexplode("common").alias("at", "share")).groupBy("at").agg(F.sum("share").alias("share")).collect():
-        left[row["at"]] = max(1 - row["share"], 1e-9)  # one row for each common word
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(texts.column("text").combine_chunks(), common, shards)
-        answers = answers.sort_by("shard")
-        share, rest = (np.concatenate([floats(x) for x in answers.column(c).to_pylist()])[grams.of] for c in ("share", "rest"))
-        totals = np.concatenate([unpacked(x, 6) for x in answers.column("total").to_pylist()]).astype(np.int64)[grams.of]
-        pairs, text, k = grams.pairs, grams.text, len(grams.pairs)
-        # How often each word occurs is known from the pair that it begins; the last end is as frequent as the first.
-        n = np.zeros(len(text), np.int64)
-        n[pairs] = totals[:k]
-        ends = np.cumsum(grams.words.counts + 2)
-        n[ends - 1] = n[ends - grams.words.counts - 2]
-        alone = (n + 0.5) / spread
-        if len(left):
-            rest[:k] = np.where(grams.common[pairs] >= 0, left[grams.common[pairs]], rest[:k])
-        by_gram = [np.zeros(grams.size) for _ in range(2)]
-        for values, found in zip(by_gram, (share, rest)):
-            values[grams.of] = found
-        model = Automaton(grams, *by_gram, alone)
-        likely = [model.read(model.line[end - size : end].tolist()) for end, size in zip(ends, grams.words.counts + 2)]
-        owner, size = text[pairs], texts.num_rows
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = group.column("ids").combine_chunks().flatten()
+        grams = Grams(group.drop_columns(["ids"]).to_pylist()[0])
+        found = {"word": [], "longer": []}
+        for row in answers.sort_by("shard").to_pylist():
+            found[row["kind"]].append(unpacked(row["n"]))
+        words, longer = np.zeros(len(grams.hashes)), np.zeros(len(grams.first) + len(grams.start))
+        words[np.argsort(grams.hashes)] = np.concatenate(found["word"])
+        longer[np.argsort(grams.fingerprints(bits))] = np.concatenate(found["longer"])
+        alone = (words + 0.5) / spread
+        model = Automaton(grams, words, longer, alone)
+        said, owner, size = grams.line[grams.pairs + 1], grams.text[grams.pairs], len(grams.sizes)
+        likely = [model.read(grams.line[end - n - 2 : end].tolist()) for end, n in zip(grams.ends, grams.sizes)]
         return pa.table(
             {
-                id_column: texts.column("id"),
-                "held_out": texts.column("held_out"),
-                "n_tokens": pa.array(grams.words.counts + 1, pa.int64()),
-                "n_known": pa.array(np.bincount(owner[n[pairs + 1] > 0], minlength=size), pa.int64()),
+                id_column: ids,
+                "held_out": pa.array(grams.held_out),
+                "n_tokens": pa.array(grams.sizes + 1, pa.int64()),
+                "n_known": pa.array(np.bincount(owner[words[said] > 0], minlength=size), pa.int64()),
                 "train_tokens": pa.array([total] * size, pa.int64()),
-                "base_score": pa.array(np.bincount(owner, np.log10(alone[pairs + 1]), size)),
+                "base_score": pa.array(np.bincount(owner, np.log10(alone)[said], size)),
                 "score": pa.array(likely, pa.float64()),
             }
         )
 
-    kind = docs.schema[id_column].dataType.simpleString()
     return (
-        rows.groupBy("part")
-        .cogroup(answers.filter("part IS NOT NULL").drop("common").groupBy("part"))
+        groups.drop("tokens")
+        .groupBy("part")
+        .cogroup(answers.drop("learned").groupBy("part"))
         .applyInArrow(
             score,
             f"`{id_column}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -7,86 +7,40 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddyline.llm import language_model
-from eddyline.llm.language_model import DISCOUNT, score_texts
-
-ORDER = 3
+from eddyline.llm.language_model import PRIOR, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-class Automaton:
-    """The model in one place, to compare with. States are contexts; state 0 is the empty one. ``counts`` holds n-grams as tuples of word
-    numbers, ``log_word`` the logarithm of each word's own probability."""
-
-    def __init__(self, counts: dict[tuple[int, ...], int], log_word: list[float]):
-        followers: dict[tuple[int, ...], list[int]] = {}
-        for gram in counts:
-            if len(gram) > 1:
-                followers.setdefault(gram[:-1], []).append(gram[-1])
-        contexts = [(), *sorted((c for c in followers if c in counts), key=lambda c: (len(c), c))]
-        self.state = {c: i for i, c in enumerate(contexts)}
-        self.size = max(len(log_word), 1)
-        self.fail, self.back = [0], [0.0]  # log10 of the weight on the way down to each failure state
-        self.log_word = log_word
-        self.arcs: dict[int, tuple[float, int]] = {}
-        for context in contexts[1:]:
-            state = self.state[context]
-            self.fail.append(self.state[self.known_suffix(context[1:])])
-            total = counts[context]
-            kept = {w: (counts[(*context, w)] - DISCOUNT) / total for w in followers[context]}
-            rest = max(1 - sum(kept.values()), 1e-9)
-            self.back.append(math.log10(rest))
-            for w, share in kept.items():
-                lower = 10 ** self.log_probability(self.fail[state], w)
-                target = self.state[self.known_suffix((*context, w)[1 - ORDER :])]
-                self.arcs[state * self.size + w] = (math.log10(share + rest * lower), target)
-        # What a word outside the n-grams costs: all failure arcs down to the empty context.
-        self.down = [0.0] * len(contexts)
-        for state in range(1, len(contexts)):
-            self.down[state] = self.back[state] + self.down[self.fail[state]]
-        self.alone = [self.state.get((w,), 0) for w in range(len(log_word))]
-
-    def known_suffix(self, context: tuple[int, ...]) -> tuple[int, ...]:
-        while context not in self.state:
-            context = context[1:]
-        return context
-
-    def log_probability(self, state: int, word: int) -> float:
-        weight = 0.0
-        while state:
-            if arc := self.arcs.get(state * self.size + word):
-                return weight + arc[0]
-            weight += self.back[state]
-            state = self.fail[state]
-        return weight + self.log_word[word]
-
-    def gain(self, words: list[int], start: int) -> float:
-        """How much more likely than word by word the text is, as a log10. Words outside the n-grams are -1."""
-        arcs, fail, back, down, size, log_word = self.arcs, self.fail, self.back, self.down, self.size, self.log_word
-        state, total = self.alone[start] if start >= 0 else 0, 0.0
-        for word in words:
-            if word < 0:
-                total += down[state]
-                state = 0
-                continue
-            while state:
-                arc = arcs.get(state * size + word)
-                if arc:
-                    total += arc[0] - log_word[word]
-                    state = arc[1]
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                state = self.alone[word]
-        return total
-
-
 def tokens(text):
     return [*WORD.findall((text or "").translate(LOWER)), None]
 
 
+class Model:
+    """The model in one place, word by word. The end of a text is None, which also stands before its first word."""
+
+    def __init__(self, texts):
+        lines = [[None, *tokens(t)] for t in texts]
+        self.grams = Counter(tuple(line[i : i + n]) for line in lines for n in (1, 2, 3) for i in range(n == 1, len(line) - n + 1))
+        self.words = Counter(t for line in lines for t in line[1:])
+        self.total = self.words.total()
+
+    def alone(self, word):
+        return (self.words[word] + 0.5) / (self.total + 0.5 * (len(self.words) + 1))
+
+    def likely(self, context, word):
+        if not context:
+            return self.alone(word)
+        after = self.words[context[0]] if len(context) == 1 else self.grams[context]
+        return (self.grams[(*context, word)] + PRIOR * self.likely(context[1:], word)) / (after + PRIOR)
+
+    def scores(self, text):
+        line = [None, *tokens(text)]
+        base = sum(math.log10(self.alone(w)) for w in line[1:])
+        return base, sum(math.log10(self.likely(tuple(line[max(i - 2, 0) : i]), line[i])) for i in range(1, len(line)))
+
+
 def made_up_texts(rng, count):
     """Chains in which each word has a few likely followers, and some words that occur once."""
     follow = {i: [rng.randrange(60) for _ in range(3)] for i in range(60)}
@@ -100,67 +54,38 @@ def made_up_texts(rng, count):
     return out
 
 
-@pytest.mark.parametrize("common", [1e-6, 0.01])
-def test_word_scores_equal_brute_force_and_context_helps(spark, monkeypatch, common):
-    monkeypatch.setattr(language_model, "COMMON", common)
-    texts = [*made_up_texts(random.Random(2), 400), None, "", "é É e"]
-    rows = [(i, t, i % 4 == 1, 0) for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, test boolean, n int").repartition(3)
+@pytest.mark.parametrize("shard", [100, 1 << 20])
+def test_scores_equal_brute_force_and_context_helps(spark, monkeypatch, shard):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard)
+    texts = [*made_up_texts(random.Random(2), 400), None, "", "", " \n", "é É e", "new york city", "in new york city", "new york"]
+    rows = [(i, t, i % 4 == 1, 0, "x") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, test boolean, part int, id string").repartition(5)
     got = {r["doc_id"]: r for r in score_texts(df, F.col("test")).collect()}
-    counts = Counter(t for _, text, test, _ in rows if not test for t in tokens(text))
-    total = counts.total()
+    model = Model([t for _, t, test, *_ in rows if not test])
     assert got.keys() == set(range(len(texts)))
-    for i, text, test, _ in rows:
-        words = tokens(text)
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
-        r = got[i]
-        assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (test, len(words), total)
-        assert r["n_known"] == sum(counts[w] > 0 for w in words)
-        assert math.isclose(r["base_score"], base, abs_tol=1e-6)
+    for i, text, test, *_ in rows:
+        words, r = tokens(text), got[i]
+        base, score = model.scores(text)
+        assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (test, len(words), model.total)
+        assert r["n_known"] == sum(model.words[w] > 0 for w in words)
+        assert math.isclose(r["base_score"], base, abs_tol=1e-9)
+        assert math.isclose(r["score"], score, abs_tol=1e-9)
     held = [r for r in got.values() if r["held_out"]]
     assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
 
 
-def test_probabilities_of_every_state_sum_to_one():
-    rng = random.Random(6)
-    line = [0]
-    for _ in range(5000):
-        line.append((line[-1] * 7 + rng.randrange(3)) % 10)
-    grams = Counter(tuple(line[i : i + n]) for n in (1, 2, 3) for i in range(len(line) - n))
-    grams = {g: c for g, c in grams.items() if len(g) == 1 or c > 20}
-    model = Automaton(grams, [math.log10(grams[(w,)] / len(line)) for w in range(10)])
-    own = sum(10**x for x in model.log_word)
-    assert len(model.state) > 20
-    for state in range(len(model.state)):
-        outside = 10 ** model.down[state] * (1 - own)
-        assert abs(sum(10 ** model.log_probability(state, w) for w in range(10)) + outside - 1) < 1e-3
-    gain = sum(model.log_probability(model.state.get((a,), 0), b) - model.log_word[b] for a, b in [(1, 7)])
-    assert math.isclose(model.gain([7], 1), gain)
-
-
-@pytest.mark.parametrize("common", [1e-6, 0.01, 2])
-def test_every_repeated_ngram_counts(spark, monkeypatch, common):
-    monkeypatch.setattr(language_model, "COMMON", common)
-    monkeypatch.setattr(language_model, "GROUP_TOKENS", 2000)
-    # Between many words that occur once, a pair and a triple that occur twice are a tiny share of all.
-    rare = [" ".join(f"r{i}x{j}" for j in range(300)) for i in range(100)]
-    texts = [*made_up_texts(random.Random(3), 300), *rare, "new york city", "in new york city", "new york", None, "", ""]
-    rows = [(i, t, i % 4 == 1) for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, test boolean").repartition(3)
-    got = {r["doc_id"]: r["score"] for r in score_texts(df, F.col("test")).collect()}
-    number = {w: i for i, w in enumerate(dict.fromkeys(w for t in [None, *texts] for w in tokens(t)))}
-    lines = [[number[w] for w in [None, *tokens(t)]] for t in texts]
-    grams = Counter(
-        tuple(line[i : i + n])
-        for line, (*_, test) in zip(lines, rows) if not test
-        for n in (1, 2, 3) for i in range(n == 1, len(line) - n + 1)
-    )
-    words = [grams[(w,)] for w in range(len(number))]
-    spread = sum(words) + 0.5 * (sum(n > 0 for n in words) + 1)
-    model = Automaton({g: n for g, n in grams.items() if len(g) == 1 or n > 1}, [math.log10((n + 0.5) / spread) for n in words])
-    for i, line in enumerate(lines):
-        alone = sum(model.log_word[w] for w in line[1:])
-        assert math.isclose(got[i], alone + model.gain(line[1:], number[None]), abs_tol=1e-3)
+def test_probabilities_after_every_context_sum_to_one():
+    texts = made_up_texts(random.Random(6), 50)
+    model = Model(texts)
+    unseen = 1 - sum(model.alone(w) for w in model.words)
+    contexts = {g[:n] for g in model.grams for n in (1, 2) if len(g) > n}
+    for context in list(contexts)[:200]:
+        below = 1.0
+        for n in range(len(context)):
+            part = context[n:]
+            after = model.words[part[0]] if len(part) == 1 else model.grams[part]
+            below *= PRIOR / (after + PRIOR)
+        assert math.isclose(sum(model.likely(context, w) for w in model.words) + below * unseen, 1)
 
 
 def test_repeated_rows_and_empty_table(spark):
@@ -170,3 +95,12 @@ def test_repeated_rows_and_empty_table(spark):
         (None, 1, 1, 9), (1, 2, 2, 9), (1, 3, 3, 9), (1, 3, 3, 9),
     ]
     assert score_texts(df.limit(0), F.lit(False)).collect() == []
+
+
+def test_a_text_of_a_million_words(spark):
+    df = spark.range(2).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == 0, F.repeat(F.lit("again and "), 500_000)).otherwise("and").alias("text")
+    )
+    long, short = score_texts(df, F.lit(False)).orderBy("doc_id").collect()
+    assert (long["n_tokens"], long["train_tokens"], short["n_known"]) == (1_000_001, 1_000_003, 2)
+    assert long["score"] > -10 > long["base_score"]
