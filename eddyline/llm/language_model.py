@@ -13,6 +13,7 @@ the current state, and along failure arcs to shorter contexts where it was not.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from eddyline.session import run_dir
 
 END = word_hashes(pa.array([" "]))  # no word holds a space
 PRIOR = 100.0  # the best of powers of ten for texts held out
-GROUP_BYTES = 6 << 20  # text in a group, about a million words
+GROUP_BYTES = 4 << 20  # text in a group, about 700,000 words
 SHARD_TOKENS = 1 << 20
 # Fingerprints have so many bits beyond those that number all n-grams: one n-gram in 65,000 shares its own.
 SPARE_BITS = 16
@@ -150,11 +151,12 @@ class Automaton:
         state = np.concatenate([1 + grams.first, 1 + size + grams.start])[learned]
         word = np.concatenate([grams.second, grams.third])[learned]
         self.arcs = dict(zip((state * size + word).tolist(), range(len(state))))
-        self.weight = np.log10(np.concatenate([after_one, after_two])[learned]).tolist()
-        self.target = (1 + size + np.concatenate([np.arange(len(pairs)), ending])[learned]).tolist()
-        self.back = np.log10(PRIOR / (np.concatenate([[0], words, pairs]) + PRIOR)).tolist()
-        self.fail = np.concatenate([np.zeros(1 + size, np.int64), 1 + grams.second]).tolist()
-        self.alone = np.log10(alone).tolist()
+        # Arrays take a quarter of the memory that lists of numbers do.
+        self.weight = array("d", np.log10(np.concatenate([after_one, after_two])[learned]).tobytes())
+        self.target = array("q", (1 + size + np.concatenate([np.arange(len(pairs)), ending])[learned]).tobytes())
+        self.back = array("d", np.log10(PRIOR / (np.concatenate([[0], words, pairs]) + PRIOR)).tobytes())
+        self.fail = array("q", np.concatenate([np.zeros(1 + size, np.int64), 1 + grams.second]).tobytes())
+        self.alone = array("d", np.log10(alone).tobytes())
 
     def read(self, words: list[int]) -> float:
         """The log10 probability of the words of one text, from its start mark to its end."""
