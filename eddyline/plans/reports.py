@@ -85,6 +85,28 @@ def order_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def recommended_items_per_user(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The items bought most by people who share purchases with a buyer, best first.
+
+    An item's score sums, over the items that the buyer has, how many users bought both; what the buyer
+    has is left out, and ties go to the smaller item id. Items are paired within each user's purchases
+    and counted before they meet the buyers, so what moves then is one row for each pair of items.
+    """
+    prepare(spark)
+    bought = purchases(spark, data_dir).select("user_id", "item_id").dropna().distinct()
+    other = bought.select("user_id", F.col("item_id").alias("other"))
+    shared = bought.join(other, "user_id").where("item_id <> other").groupBy("item_id", "other").agg(F.count("*").alias("users"))
+    offers = bought.join(shared, "item_id").select("user_id", F.col("other").alias("item_id"), "users")
+    # Owned items join the sum as rows without a count, which spares a join to leave them out.
+    owned = bought.withColumn("users", F.lit(None).cast("long"))
+    scored = offers.unionByName(owned).groupBy("user_id", "item_id").agg(
+        F.sum("users").alias("score"), F.count_if(F.col("users").isNull()).alias("owned")
+    )
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    ranked = scored.where("owned = 0").select("user_id", "item_id", "score", F.row_number().over(best).alias("rank"))
+    return ranked.where(F.col("rank") <= count)
+
+
 def order_versions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of shop.orders: each version of an order, from when until when it held."""
     prepare(spark)
@@ -197,6 +219,22 @@ def behavior_events_cleaned(spark: SparkSession, data_dir: str, out_dir: str | N
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+RECOMMENDED_ITEMS_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, item_id FROM purchase_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+shared AS (
+    SELECT a.item_id AS i, b.item_id AS j, count(*) AS users
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+),
+scored AS (
+    SELECT user_id, j AS item_id, CAST(sum(users) AS BIGINT) AS score
+    FROM bought JOIN shared ON item_id = i GROUP BY ALL
+)
+SELECT user_id, item_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+FROM scored ANTI JOIN bought USING (user_id, item_id)
+QUALIFY rank <= 10
+"""
+
 CATEGORY_VIEW_TO_BUY_SQL = r"""
 WITH events AS (
     SELECT category_id, user_id, ts, lower(regexp_replace(behavior, '^\s+|\s+$', '', 'g')) AS code
