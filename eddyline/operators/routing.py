@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def fixed_partitions(df: DataFrame, n: int, col: str = "partition") -> DataFrame:
     """Each writing task sends all its rows to one partition (its task number modulo ``n``)."""
     return df.withColumn(col, F.pmod(F.spark_partition_id(), F.lit(n)).cast("int"))
@@ -26,7 +25,8 @@ def round_robin_partitions(df: DataFrame, n: int, col: str = "partition") -> Dat
     never shuffled or gathered.
 
     The input is read twice (counts, then placement), so it must be deterministic: a file scan
-    or a checkpointed DataFrame, not the unsorted output of a shuffle.
+    or a checkpointed DataFrame, not the unsorted output of a shuffle. Where the second read finds
+    other partitions than the first, the job fails rather than lose rows or the balance.
     """
     mid = F.monotonically_increasing_id()
     tagged = df.withColumn("_rid", mid)
@@ -40,8 +40,10 @@ def round_robin_partitions(df: DataFrame, n: int, col: str = "partition") -> Dat
             F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
-    ).select("_pid", "_start")
-    placed = tagged.join(F.broadcast(offsets), "_pid")
-    return placed.withColumn(
-        col, F.pmod(F.col("_start") + F.col("_idx"), F.lit(n)).cast("int")
-    ).drop("_rid", "_pid", "_idx", "_start")
+    )
+    placed = tagged.join(F.broadcast(offsets), "_pid", "left")
+    # With as many rows as before, any change leaves some partition with more than were counted.
+    place = F.when(F.col("_idx") < F.col("_n"), F.col("_start") + F.col("_idx")).otherwise(
+        F.raise_error(F.lit("the input's partitions changed between counting and placing its rows")).cast("long")
+    )
+    return placed.withColumn(col, F.pmod(place, F.lit(n)).cast("int")).drop("_rid", "_pid", "_idx", "_start", "_n")

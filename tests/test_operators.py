@@ -1,7 +1,9 @@
 """Operators on small rows built here, including nulls, repeats and ties."""
 
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddyline.operators.aggregates import first_values, last_values, retractable_sum
@@ -106,6 +108,13 @@ def test_tag_duplicates_one_first_per_new_key(spark):
     assert got == Counter([(1, "u1", -1), (1, "u1", 1), (2, "u1", 1), (3, "u2", 1), (4, "", -1)])
 
 
+def test_round_robin_fails_when_the_input_changes_between_reads(spark):
+    drawn = F.udf(lambda: random.random() < 0.5, "boolean").asNondeterministic()
+    df = spark.range(4000, numPartitions=40).withColumn("kept", drawn()).where("kept")
+    with pytest.raises(Exception, match="changed between counting and placing"):
+        round_robin_partitions(df, 4).collect()
+
+
 def test_round_robin_is_balanced(spark):
     df = spark.range(0, 1003, numPartitions=7)
     counts = [r[1] for r in round_robin_partitions(df, 4).groupBy("partition").count().collect()]
