@@ -74,13 +74,14 @@ def hot_items_last_hour(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def views(rows: DataFrame) -> DataFrame:
         timed = F.col("ts").between(0, 253402300799) & F.col("item_id").isNotNull()
-        return once(rows).where(timed & (clean_code(F.col("behavior")) == "pv"))
+        return once(rows.where(timed & (clean_code(F.col("behavior")) == "pv")).select("event_seq", "item_id", "ts"))
 
     slot = (F.col("ts") - F.col("ts") % SLOT).alias("slot")
     stored = partials_of_feed(
         behavior_events(spark, data_dir), "event_seq", views, lambda batch: batch.groupBy(slot, "item_id").agg(F.count("*").alias("views")), out
     )
-    slots = stored.groupBy("slot", "item_id").agg(F.sum("views").alias("views"))
+    # Dealt by item, the twelve hours of each slot are summed up and ranked where they are; only the best travel.
+    slots = stored.repartition("item_id").groupBy("slot", "item_id").agg(F.sum("views").alias("views"))
     starts = F.explode(F.sequence(F.col("slot") - SLOT * (SLOTS - 1), F.col("slot"), F.lit(SLOT)))
     hours = slots.select(starts.alias("start"), "item_id", "views").groupBy("start", "item_id").agg(F.sum("views").alias("views"))
     best = Window.partitionBy("start").orderBy(F.desc("views"), "item_id")
