@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.llm.components import connected_components
@@ -30,7 +30,8 @@ BLOCKS = 64
 TOKEN_BITS = 50  # an n-gram's hash, below the number of its text in a slice
 TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 TEXTS = 1 << (64 - TOKEN_BITS)
-FEW_NODES = 32  # of a key, whose pairs are verified one by one
+FEW_NODES = 128  # of a key, whose pairs are verified one by one, in a corpus without noise
+LEAST_FREQUENT = 6  # the rank of frequent n-grams in such a corpus
 BLOCK_NODES = 1000  # of a group, compared with those of another block at a time
 COLUMNS = 2048  # n-grams that a block is multiplied over at a time
 FEW_ROWS = 1_000_000  # of three numbers each, that may be broadcast
@@ -154,9 +155,12 @@ def signatures(
     return np.concatenate(out_text), np.concatenate(out_key).view(np.int64), held
 
 
-def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each row's ``node`` (null without words), set size and index keys. A node that a slice repeats
-    gives its keys once."""
+def profiles(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, int]:
+    """Each row's ``node`` (null without words), set size and index keys; and how many nodes a key may
+    have whose pairs are verified one by one. A node that a slice repeats gives its keys once.
+
+    That number lies above what a rare n-gram can have, and so grows with the corpus: otherwise n-grams
+    that unlike texts happen to share would tie most of a large corpus into one group."""
     ranks, frequent = frequency_ranks(docs, n)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +185,8 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ["id", "copy", "node", "size", "frequent", "keys"],
             )
 
-    return docs.mapInArrow(profile, "id long, copy long, node long, size long, frequent long, keys array<long>")
+    rows = docs.mapInArrow(profile, "id long, copy long, node long, size long, frequent long, keys array<long>")
+    return rows, FEW_NODES << max(0, frequent - LEAST_FREQUENT)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -207,11 +212,21 @@ def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     return rows.select("a", "b", "text", "text_a").mapInArrow(check, "a long, b long")
 
 
-def key_pairs(index: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes that share a key and whose sizes allow them to be similar."""
-    side = lambda s: index.select("key", F.col("node").alias(s), F.col("size").alias(f"size_{s}"))
+def classes_at(size: Column, percent: int) -> Column:
+    """The classes of the band that a set of this size lies in."""
+    return 1 + F.floor(F.pow(F.lit(2), F.floor(F.log2(size) + 1e-9)) * (100 - percent) / 400)
+
+
+def key_pairs(index: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes that share enough keys and whose sizes allow them to be similar. N-grams and
+    keys that are not in this index (``unseen``) count as shared."""
+    index = index.select("key", "node").join(nodes.select("node", "size", (F.col("frequent") + F.col("large")).alias("unseen")), "node")
+    side = lambda s: index.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "unseen")))
     alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    return side("a").join(side("b"), "key").filter((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
+    met = side("a").join(side("b"), "key").filter((F.col("node_a") < F.col("node_b")) & alike)
+    least = classes_at(F.greatest("size_a", "size_b"), percent) - F.least("unseen_a", "unseen_b")
+    pairs = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("shared"), F.max(least).alias("least"))
+    return pairs.filter("shared > least").select("a", "b")
 
 
 def blocks_of(index: DataFrame) -> DataFrame:
@@ -257,10 +272,8 @@ def with_enough_keys(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFr
     the larger set's band. Shared frequent ones may not show as keys, so all of them count as shared."""
     side = lambda s: nodes.select(*(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "frequent", "keys")))
     both = pairs.join(side("a"), F.col("a") == F.col("node_a")).join(side("b"), F.col("b") == F.col("node_b"))
-    band = F.floor(F.log2(F.greatest("size_a", "size_b")) + 1e-9)
-    classes = 1 + F.floor(F.pow(F.lit(2), band) * (100 - percent) / 400)
     shared = F.size(F.array_intersect("keys_a", "keys_b")) + F.least("frequent_a", "frequent_b")
-    return both.filter(shared > classes).select("a", "b")
+    return both.filter(shared > classes_at(F.greatest("size_a", "size_b"), percent)).select("a", "b")
 
 
 def texts_of(needed: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -289,7 +302,8 @@ def near_duplicate_groups(
     rows = docs.select(
         F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text")
     )
-    profiles(rows, n, percent).write.parquet(f"{path}/profiles")
+    profile, few_nodes = profiles(rows, n, percent)
+    profile.write.parquet(f"{path}/profiles")
     profile = spark.read.parquet(f"{path}/profiles")
 
     # Keep the index keys that different nodes share; a key's extremes tell.
@@ -300,15 +314,15 @@ def near_duplicate_groups(
 
     place = F.struct(F.coalesce("id", F.lit(NO_ID)).alias("id"), "copy")
     nodes = (
-        index.groupBy("node").agg(F.collect_list("key").alias("keys"))
+        index.groupBy("node").agg(F.collect_list("key").alias("keys"), F.count_if(F.col("held") > few_nodes).alias("large"))
         .join(profile.groupBy("node").agg(F.min(place).alias("place"), F.first("size").alias("size"), F.first("frequent").alias("frequent")), "node")
     )
     nodes.write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
 
-    blocks_of(index.filter(F.col("held") > FEW_NODES)).write.parquet(f"{path}/blocks")
+    blocks_of(index.filter(F.col("held") > few_nodes)).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    few = key_pairs(index.filter(F.col("held") <= FEW_NODES), percent)
+    few = key_pairs(index.filter(F.col("held") <= few_nodes), nodes, percent)
     with_enough_keys(few, nodes, percent).write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(blocks.select("node"))

@@ -78,3 +78,16 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_shared_rare_phrases_tie_no_unlike_texts_into_groups(spark, monkeypatch):
+    """Made-up texts that each hold a few of the phrases that some fifty others hold too."""
+    rng = random.Random(8)
+    phrases = [" ".join(f"p{i}x{j}" for j in range(5)) for i in range(60)]
+    texts = [" ".join([*(f"w{i}x{j}" for j in range(40)), *rng.sample(phrases, 3)]) for i in range(1000)]
+    texts[700] = texts[3] + " end"
+    tied, blocks_of = [], near_duplicates.blocks_of
+    monkeypatch.setattr(near_duplicates, "blocks_of", lambda index: tied.append(index.count()) or blocks_of(index))
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80)
+    assert {r["doc_id"]: r["component_id"] for r in found.where("doc_id <> component_id").collect()} == {700: 3}
+    assert tied == [0]
