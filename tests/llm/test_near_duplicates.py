@@ -80,7 +80,8 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
-def test_shared_rare_phrases_tie_no_unlike_texts_into_groups(spark, monkeypatch):
+@pytest.mark.parametrize("n,percent", [(5, 80), (3, 90)])
+def test_shared_rare_phrases_tie_no_unlike_texts_into_groups(spark, monkeypatch, n, percent):
     """Made-up texts that each hold a few of the phrases that some fifty others hold too."""
     rng = random.Random(8)
     phrases = [" ".join(f"p{i}x{j}" for j in range(5)) for i in range(60)]
@@ -88,6 +89,6 @@ def test_shared_rare_phrases_tie_no_unlike_texts_into_groups(spark, monkeypatch)
     texts[700] = texts[3] + " end"
     tied, blocks_of = [], near_duplicates.blocks_of
     monkeypatch.setattr(near_duplicates, "blocks_of", lambda index: tied.append(index.count()) or blocks_of(index))
-    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80)
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), n, percent)
     assert {r["doc_id"]: r["component_id"] for r in found.where("doc_id <> component_id").collect()} == {700: 3}
     assert tied == [0]
