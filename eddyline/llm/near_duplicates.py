@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.llm.components import connected_components
-from eddyline.llm.words import LOWER, Words, mixed, run_hashes, slices
+from eddyline.llm.words import LOWER, Words, distinct, mixed, run_hashes, slices
 from eddyline.session import run_dir
 
 CELLS = 1 << 22  # counters of the frequency sketch
@@ -56,7 +56,7 @@ class Shingles:
             for i in range(size):
                 whole = mixed(whole * np.uint64(0x9E3779B97F4A7C15) + hashes[words.starts[short] + i])
             keys.append((short.astype(np.uint64) << np.uint64(TOKEN_BITS)) | (whole & TOKEN))
-        self.keys = np.unique(np.concatenate(keys))
+        self.keys = distinct(np.concatenate(keys))
         self.text = (self.keys >> np.uint64(TOKEN_BITS)).astype(np.int64)
         self.tokens = self.keys & TOKEN
         self.counts = np.bincount(self.text, minlength=len(words))

@@ -111,6 +111,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting takes a fraction of the time that np.unique's hash table does."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive 64-bit values."""
     if len(values) < length:

@@ -1,11 +1,14 @@
 import random
 import re
+import timeit
 
+import numpy as np
 import pytest
 
 from eddyline.llm import near_duplicates
 from eddyline.llm.components import connected_components
 from eddyline.llm.near_duplicates import near_duplicate_groups
+from eddyline.llm.words import distinct
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -92,3 +95,12 @@ def test_shared_rare_phrases_tie_no_unlike_texts_into_groups(spark, monkeypatch,
     found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), n, percent)
     assert {r["doc_id"]: r["component_id"] for r in found.where("doc_id <> component_id").collect()} == {700: 3}
     assert tied == [0]
+
+
+def test_distinct_values_cost_little_more_than_sorting():
+    values = np.random.default_rng(3).integers(0, 1 << 62, 1_000_000).astype(np.uint64)
+    values[::3] = values[0]
+    for some in (values, values[:1], values[:0], values[:9:3]):
+        assert distinct(some).tolist() == sorted(set(some.tolist()))
+    least = lambda f: min(timeit.repeat(lambda: f(values), number=1, repeat=7))
+    assert least(distinct) < 5 * least(np.sort)
