@@ -21,6 +21,7 @@ from eddyline.session import run_dir
 
 CELLS = 1 << 16
 LETTERS_ONLY = byte_table(LETTERS, lower=True)
+SLICE_BYTES = 2 << 20  # of text at a time; trigrams take some thirty times as much memory
 SMOOTHING = 20.0  # documents that a level above weighs against those of the level itself
 
 
@@ -48,7 +49,7 @@ def language_tables(docs: DataFrame, label: str, languages: list[str], sample_ro
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), CELLS), np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 cells, text = trigram_cells(part.column("text"))
                 label_of = pc.index_in(part.column(label), pa.array(languages)).to_numpy(zero_copy_only=False)
                 np.add.at(totals, (label_of[text].astype(np.int64), cells), 1)
@@ -73,7 +74,7 @@ def text_evidence(docs: DataFrame, tables: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 cells, text = trigram_cells(part.column("text"))
                 n = np.bincount(text, minlength=part.num_rows)
                 fit = [np.bincount(text, t[cells], part.num_rows) / np.maximum(n, 1) for t in tables]
@@ -190,8 +191,8 @@ def identify_languages(
     )
     known = (F.col("trigrams") > 0) & (F.array_max("fit") >= least_fit)
     best = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
-    return (
-        salted.join(priors, ["host", "salt"])
+    return (  # every host has a prior; a left join keeps the documents' order, whichever side is ready first
+        salted.join(priors, ["host", "salt"], "left")
         .withColumn("markup_logs", F.coalesce(F.try_element_at(by_code, F.col("declared")), none))
         .withColumn("posterior", softmax(fused))
         .select(

@@ -2,11 +2,15 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
-from eddyline.llm.language_id import SMOOTHING, identify_languages
+from eddyline.llm.language_id import CELLS, SMOOTHING, identify_languages, text_evidence
 
 WORDS = {
     "en": "the of and with there thing other weather house which their would should through".split(),
@@ -96,3 +100,23 @@ def test_odd_rows(spark, corpus):
     assert [r["language"] for r in rows if r["doc_id"] in (None, 7000)] == ["de", "fr"]
     empty = spark.createDataFrame([], KINDS)
     assert identify_languages(empty, LANGUAGES).collect() == []
+
+
+def test_memory_is_bounded_by_a_slice_of_the_batch():
+    rng = random.Random(2)
+    texts = [say(rng, LANGUAGES[i % 3], 1000) for i in range(3000)]
+
+    class Frame:
+        schema = StructType([StructField("text", StringType())])
+        mapInArrow = lambda self, score, kinds: score
+
+    score = text_evidence(Frame(), np.zeros((3, CELLS), np.float32))
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in score(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and batch.nbytes > 16 << 20
+    assert peak < 150 << 20
