@@ -43,7 +43,7 @@ def index_entries(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     rarest = Window.partitionBy("item_key", "at").orderBy("count", "term", "place")
     first = F.greatest(F.col("place") - (window - 1), F.lit(0))
     return (
-        parts.join(counts, "term")
+        parts.join(F.broadcast(counts), "term")  # left to itself, Spark may broadcast the windows' words instead
         .withColumn("rank", F.row_number().over(rarest))
         .filter("rank = 1")
         .dropDuplicates(["item_key", "place"])

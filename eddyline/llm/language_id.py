@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +60,12 @@ def language_tables(docs: DataFrame, label: str, languages: list[str], sample_ro
 
     def add(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c, np.int64) for c in rows.column("counts").to_pylist())
-        return pa.table({"language": rows.column("language")[:1], "counts": pa.array([total.tobytes()])})
+        return pa.table({"language": rows.column("language")[:1], "counts": pa.array([zstandard.compress(total.tobytes(), 1)])})
 
     schema = "language int, counts binary"
     table = np.zeros((len(languages), CELLS))
     for row in picked.select("text", label).mapInArrow(count, schema).groupBy("language").applyInArrow(add, schema).collect():
-        table[row["language"]] = np.frombuffer(row["counts"], np.int64)  # one fixed-size row a language
+        table[row["language"]] = np.frombuffer(zstandard.decompress(row["counts"]), np.int64)  # one row a language
     spread = (table + 0.5) / (table + 0.5).sum(axis=1, keepdims=True)
     return np.log(spread * CELLS).astype(np.float32)
 

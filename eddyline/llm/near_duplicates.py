@@ -93,16 +93,18 @@ def frequency_ranks(docs: DataFrame, n: int) -> tuple[np.ndarray, int]:
         total = np.zeros(CELLS // BLOCKS, np.int64)
         for packed in rows.column("counts").to_pylist():
             total += np.frombuffer(zstandard.decompress(packed), np.int64)
-        return pa.table({"block": rows.column("block")[:1], "counts": pa.array([total.tobytes()])})
-
-    schema = "block int, counts binary"
-    total = np.zeros((BLOCKS, CELLS // BLOCKS))
-    blocks = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema)
-    for row in blocks.toLocalIterator():  # a fixed number of counters, whatever the corpus
-        total[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    noise = total.mean()
-    above = np.maximum(total.ravel() - noise, 1)
-    return np.log2(above).astype(np.uint8), int(np.log2(32 + 6 * noise**0.5)) + 1
+        packed = zstandard.compress(total.tobytes(), 1)
+        return pa.table({"block": rows.column("block")[:1], "total": pa.array([int(total.sum())]), "counts": pa.array([packed])})
+
+    counts = docs.select("text").mapInArrow(count, "block int, counts binary").groupBy("block")
+    # A fixed number of counters, whatever the corpus; they stay packed but for one block at a time.
+    blocks = counts.applyInArrow(add, "block int, total long, counts binary").collect()
+    noise = sum(row["total"] for row in blocks) / CELLS
+    ranks = np.zeros((BLOCKS, CELLS // BLOCKS), np.uint8)
+    for row in blocks:
+        above = np.frombuffer(zstandard.decompress(row["counts"]), np.int64) - noise
+        ranks[row["block"]] = np.log2(np.maximum(above, 1))
+    return ranks.ravel(), int(np.log2(32 + 6 * noise**0.5)) + 1
 
 
 def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:

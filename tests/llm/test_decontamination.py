@@ -81,3 +81,14 @@ def test_very_long_texts(spark):
     b = spark.createDataFrame(items, "item_id string, text string")
     want = [(1, 1_000_000, 10, ["a"]), (2, 100_000, 100_000, ["b"]), (3, 10, 10, ["a"])]
     assert result(find_benchmark_passages(d, b)) == want
+
+
+def test_windows_of_a_small_benchmark_are_not_broadcast(spark, scratch_dir, capsys):
+    """They hold each word ten times over, so that they outgrow the benchmark file by far."""
+    spark.createDataFrame([("a", "one two three")], "item_id string, text string").write.parquet(f"{scratch_dir}/items")
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat_ws(' ', id, 'one two three', uuid()) AS text")
+    docs.write.parquet(f"{scratch_dir}/docs")
+    found = find_benchmark_passages(spark.read.parquet(f"{scratch_dir}/docs"), spark.read.parquet(f"{scratch_dir}/items"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan

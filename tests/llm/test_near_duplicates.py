@@ -1,6 +1,7 @@
 import random
 import re
 import timeit
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -104,3 +105,18 @@ def test_distinct_values_cost_little_more_than_sorting():
         assert distinct(some).tolist() == sorted(set(some.tolist()))
     least = lambda f: min(timeit.repeat(lambda: f(values), number=1, repeat=7))
     assert least(distinct) < 5 * least(np.sort)
+
+
+def test_frequency_counters_take_little_memory_where_they_are_gathered(spark):
+    docs = spark.createDataFrame([(f"common words {i % 50} stand here",) for i in range(4000)], "text string")
+    tracemalloc.start()
+    try:
+        ranks, frequent = near_duplicates.frequency_ranks(docs, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * near_duplicates.CELLS
+    # Two word pairs stand in all texts; each of a hundred others in eighty.
+    values, counts = np.unique(ranks[ranks > 0], return_counts=True)
+    assert dict(zip(values.tolist(), counts.tolist())) == {int(np.log2(80)): 100, int(np.log2(3999)): 2}
+    assert frequent == 6
