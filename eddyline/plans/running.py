hot_items_last_hour: rank runs of equal hourly views, not every hour

Symptom: the job spilled to disk while it ranked the items of each hour.
Evidence: over 0.05 GB of events, the ranking stage copied each item's five-minute count into twelve hours, then hashed and sorted all copies. It spilled 195 MB, one task held up to 1,409 MB, and the stage took 53 s of task time.
Fix: an item's hourly sum changes only when a slot enters or leaves the hour, so it is kept as runs of equal sums. Runs that cover the same hours are ranked first, and only the best three are spread over their hours. View times are rounded to slots before events are deduplicated, which makes up for the shuffle of the ranked runs.
Effect: at 1 GB of input CPU 2593 -> 1428 s, shuffle 1.09 -> 1.05 GB, spill 5.49 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 125 -> 16 s, peak JVM execution memory of a task 3859 -> 503 MB; at 6 GB of input CPU 13599 -> 6504 s, shuffle 8.42 -> 8.15 GB, spill 36.47 -> 1.58 GB, read 10.31 -> 10.31 GB, longest task 271 -> 30 s, peak JVM execution memory of a task 9462 -> 1208 MB; with hot keys, at 1 GB of input CPU 2179 -> 1423 s, shuffle 0.99 -> 0.95 GB, spill 4.06 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 90 -> 14 s, peak JVM execution memory of a task 3221 -> 470 MB.

@@ -74,22 +74,40 @@ def hot_items_last_hour(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def views(rows: DataFrame) -> DataFrame:
         timed = F.col("ts").between(0, 253402300799) & F.col("item_id").isNotNull()
-        return once(rows.where(timed & (clean_code(F.col("behavior")) == "pv")).select("event_seq", "item_id", "ts"))
+        slot = (F.col("ts") - F.col("ts") % SLOT).alias("slot")
+        return once(rows.where(timed & (clean_code(F.col("behavior")) == "pv")).select("event_seq", "item_id", slot))
 
-    slot = (F.col("ts") - F.col("ts") % SLOT).alias("slot")
     stored = partials_of_feed(
-        behavior_events(spark, data_dir), "event_seq", views, lambda batch: batch.groupBy(slot, "item_id").agg(F.count("*").alias("views")), out
+        behavior_events(spark, data_dir), "event_seq", views, lambda batch: batch.groupBy("slot", "item_id").agg(F.count("*").alias("views")), out
     )
-    # Dealt by item, the twelve hours of each slot are summed up and ranked where they are; only the best travel.
-    slots = stored.repartition("item_id").groupBy("slot", "item_id").agg(F.sum("views").alias("views"))
-    starts = F.explode(F.sequence(F.col("slot") - SLOT * (SLOTS - 1), F.col("slot"), F.lit(SLOT)))
-    hours = slots.select(starts.alias("start"), "item_id", "views").groupBy("start", "item_id").agg(F.sum("views").alias("views"))
-    best = Window.partitionBy("start").orderBy(F.desc("views"), "item_id")
-    return hours.withColumn("rank", F.row_number().over(best)).where("rank <= 3").select(
+
+    def best_three(hours: DataFrame, *same: str) -> DataFrame:
+        best = Window.partitionBy(*same).orderBy(F.desc("views"), "item_id")
+        return hours.withColumn("rank", F.row_number().over(best)).where("rank <= 3")
+
+    # Runs that start and end together cover the same hours, so only the best three of them are spread over their hours.
+    runs = best_three(hourly_runs(stored), "start", "until")
+    starts = F.explode(F.sequence("start", F.col("until") - SLOT, F.lit(SLOT)))
+    return best_three(runs.select(starts.alias("start"), "item_id", "views"), "start").select(
         F.timestamp_seconds("start").alias("window_start"), "rank", "item_id", "views"
     )
 
 
+def hourly_runs(slots: DataFrame) -> DataFrame:
+    """Each item's ``views`` in the hours that start from ``start`` to before ``until``, from its views per slot.
+
+    A slot's views join the hours at the first one that holds the slot and leave them after the last; in
+    between, an item's sum stays the same.
+    """
+    views = F.col("views")
+    changes = F.stack(F.lit(2), F.col("slot") - SLOT * (SLOTS - 1), views, F.col("slot") + SLOT, -views).alias("start", "change")
+    item = Window.partitionBy("item_id").orderBy("start")
+    runs = slots.repartition("item_id").select("item_id", changes).select(
+        "item_id", "start", F.lead("start").over(item).alias("until"), F.sum("change").over(item).alias("views")
+    )
+    return runs.where("until > start AND views > 0")
+
+
 def order_status_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders and their worth per status, as orders change, move on and are deleted.
 
