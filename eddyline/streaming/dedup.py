@@ -1,9 +1,9 @@
 """Duplicate tagging and first-sighting filtering on a stream.
 
 Tagging remembers keys in the stream's own state, which starts from the keys that earlier runs stored:
-no batch reads the stored keys again. Tagged rows fan out to both outputs from one written result, and
-each batch's new keys are stored for later runs. A retried batch repeats its own tags; a restart resumes
-from the checkpoint.
+no batch reads the stored keys again. The second output is taken from the written first one. Each batch's
+new keys, stored for later runs, are taken from the second, which holds no other rows. A retried batch
+repeats its own tags; a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -41,10 +41,8 @@ def run_dedup_tag_stream(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         all_rows.write_batch(batch, batch_id)
-        written = all_rows.read_batch(batch_id)
-        firsts = written.where(F.col("is_duplicate") == -1)
-        new_rows.write_batch(firsts, batch_id)
-        store.add(firsts.select("rowkey"), run_id, batch_id)
+        new_rows.write_batch(all_rows.read_batch(batch_id).where(F.col("is_duplicate") == -1), batch_id)
+        store.add(new_rows.read_batch(batch_id).select("rowkey"), run_id, batch_id)
 
     writer = tagged.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{out}/_checkpoint")
     if available_now:

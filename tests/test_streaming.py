@@ -101,6 +101,25 @@ def test_dedup_tag_stream_equals_batch(spark, scratch_dir):
     assert firsts.where("count > 1").count() == 0
 
 
+def test_stored_keys_are_read_from_the_first_sightings(spark, scratch_dir, monkeypatch):
+    """Rows are made up for the test; the second batch holds no new key."""
+    from eddyline.sinks.keystore import SeenKeyStore
+    from eddyline.streaming.dedup import run_dedup_tag_stream
+
+    read, add = [], SeenKeyStore.add
+    monkeypatch.setattr(SeenKeyStore, "add", lambda store, keys, *batch: read.extend(keys.inputFiles()) or add(store, keys, *batch))
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    kinds = "event_seq long, user_id long"
+    for rows in ([(0, 5), (0, 5), (1, None), (2, 6), (3, None)], [(4, 6), (5, None)], [(6, 7), (7, 5)]):
+        spark.createDataFrame(rows, kinds).write.mode("append").parquet(feed)
+        run_dedup_tag_stream(spark, spark.readStream.schema(kinds).parquet(feed), None, out, run_id=1)
+    firsts = spark.read.parquet(os.path.join(out, "tagged_new")).select("event_seq", "rowkey").collect()
+    assert sorted(tuple(r) for r in firsts) == [(0, "5"), (1, ""), (2, "6"), (6, "7")]
+    stored = SeenKeyStore(spark, f"{out}/seen_keys").stored().select("batch_id", "rowkey").collect()
+    assert sorted(tuple(r) for r in stored) == [(0, ""), (0, "5"), (0, "6"), (2, "7")]
+    assert read and all("/tagged_new/" in path for path in read)
+
+
 def test_behavior_topic_ingest_stream_equals_batch(spark, scratch_dir):
     from eddyline.streaming.ingest import run_behavior_topic_ingest
 
